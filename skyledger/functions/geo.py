@@ -50,6 +50,14 @@ def bearing_deg(start: Point, end: Point) -> Column:
     return F.degrees(F.atan2(F.sin(east) * F.cos(lat2), northward))
 
 
+def along_and_across_km(start: Point, end: Point, point: Point) -> tuple[Column, Column]:
+    """How far ``point`` lies along the great circle from ``start`` to ``end``, and to its right."""
+    arc = distance_km(start, point) / EARTH_RADIUS_KM
+    angle = F.radians(bearing_deg(start, point) - bearing_deg(start, end))
+    along = F.atan2(F.sin(arc) * F.cos(angle), F.cos(arc))
+    return EARTH_RADIUS_KM * along, EARTH_RADIUS_KM * F.asin(F.sin(arc) * F.sin(angle))
+
+
 def turn_deg(heading: ColumnOrName, new_heading: ColumnOrName) -> Column:
     """The turn between two headings, from -180 up to but excluding 180; right is positive."""
     return F.pmod(as_column(new_heading) - as_column(heading) + 180, F.lit(360)) - 180

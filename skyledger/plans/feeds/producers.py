@@ -11,30 +11,24 @@ from skyledger.ingest.snapshots import SNAPSHOT_ORDER, snapshot_messages
 from skyledger.schemas import FULL_MESSAGE, MESSAGE, without
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import read_api_snapshots, read_csv_lines
-from skyledger.sources.topic import Topic, topic_at
+from skyledger.sources.topic import Topic, publish
 from skyledger.storage.workspace import run_folder
 
 logger = logging.getLogger(__name__)
 
 
-def publish_snapshots(spark: SparkSession, snapshots: str, topic_location: str) -> Topic:
+def publish_snapshots(spark: SparkSession, snapshots: str, topic: str) -> Topic:
     """Publish each record of every usable poll. Failed and unreadable polls publish nothing."""
-    messages = snapshot_messages(read_api_snapshots(spark, snapshots))
-    topic = topic_at(topic_location, messages.schema, SNAPSHOT_ORDER)
-    topic.write(messages)
-    return topic
+    return publish(snapshot_messages(read_api_snapshots(spark, snapshots)), topic, SNAPSHOT_ORDER)
 
 
-def publish_csv_files(spark: SparkSession, files: str, topic_location: str, faults: str) -> Topic:
+def publish_csv_files(spark: SparkSession, files: str, topic: str, faults: str) -> Topic:
     """Publish the records of flight CSV files, and append refused and stopped files to ``faults``."""
     flight_files = FlightFiles(read_csv_lines(spark, files))
     flight_files.faults.write.mode("append").parquet(faults)
     if faulty := flight_files.faults.count():
         logger.warning("%d flight files were refused or stopped; see %s", faulty, faults)
-    messages = flight_files.messages()
-    topic = topic_at(topic_location, messages.schema, CSV_ORDER)
-    topic.write(messages)
-    return topic
+    return publish(flight_files.messages(), topic, CSV_ORDER)
 
 
 def publish_api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from skyledger.operators import latest
 from skyledger.schemas import CSV_RECORD, FULL_MESSAGE
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.replay import table_as_topic
-from skyledger.sources.topic import FolderTopic
+from skyledger.sources.topic import publish
 from skyledger.storage.workspace import run_folder, write_and_read
 from skyledger.streaming.runner import append_to_folder, finish
 
@@ -66,8 +66,9 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive published to a new topic, as a consumer then reads it."""
     reports = Dataset(spark, data_dir).reports().withColumnRenamed("received_at", "sent_at")
-    topic, envelope = FolderTopic(run_folder(spark, "topic")), ["seq", "sent_at"]
-    topic.write(messages.encode_messages(messages.reshape_flights(reports, envelope), envelope))
+    envelope = ["seq", "sent_at"]
+    encoded = messages.encode_messages(messages.reshape_flights(reports, envelope), envelope)
+    topic = publish(encoded, run_folder(spark, "topic"), order=("seq",))
     return flatten_points(messages.decode_messages(topic.read(spark), FULL_MESSAGE))
 
 

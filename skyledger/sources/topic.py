@@ -1,5 +1,6 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
+import json
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import ENVELOPE
+from skyledger.storage.filesystem import Folder
+
+_KAFKA = "kafka://"
+_DESCRIPTION = "_topic.json"
 
 
 @dataclass(frozen=True)
@@ -24,7 +29,8 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe, starting with the files that are already there."""
-        reader = spark.readStream.schema(self.schema)
+        # By default, Spark ignores files that are a week older than the newest it has seen.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.path)
@@ -61,11 +67,31 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def topic_at(
-    location: str, schema: StructType = ENVELOPE, order: tuple[str, ...] = ("seq",)
-) -> Topic:
-    """The topic ``kafka://servers/name``, or else the folder with that schema and order."""
-    if location.startswith("kafka://"):
-        servers, _, name = location.removeprefix("kafka://").partition("/")
+def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic ``kafka://servers/name``, or else that in the folder ``location``.
+
+    A folder that ``publish`` did not make must hold ``seq``, ``sent_at`` and ``value``.
+    """
+    if location.startswith(_KAFKA):
+        servers, _, name = location.removeprefix(_KAFKA).partition("/")
         return KafkaTopic(servers, name)
-    return FolderTopic(location, schema, order)
+    folder = Folder(spark, location)
+    if not folder.has(_DESCRIPTION):
+        return FolderTopic(location)
+    described = json.loads(folder.read_text(_DESCRIPTION))
+    return FolderTopic(location, StructType.fromDDL(described["schema"]), tuple(described["order"]))
+
+
+def publish(messages: DataFrame, location: str, order: tuple[str, ...]) -> Topic:
+    """Publish ``value`` and its ``order`` columns. A folder takes messages of one kind only."""
+    spark = messages.sparkSession
+    if not location.startswith(_KAFKA):
+        folder = Folder(spark, location)
+        description = json.dumps({"schema": messages.schema.simpleString(), "order": order})
+        if not folder.has(_DESCRIPTION):
+            folder.write_text(_DESCRIPTION, description)
+        if folder.read_text(_DESCRIPTION) != description:
+            raise ValueError(f"{location} holds messages from another kind of producer")
+    topic = open_topic(spark, location)
+    topic.write(messages)
+    return topic
