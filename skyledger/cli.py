@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -15,9 +16,12 @@ from skyledger.plans.serving.export import export_documents
 from skyledger.plans.serving.refresh import reenrich, refresh, served_rows
 from skyledger.sources.files import read_airports
 from skyledger.sources.topic import open_topic
+from skyledger.storage.search_index import SearchIndex, index_mapping
 from skyledger.storage.table import StoredTable
-from skyledger.streaming.current_state import run_current_state
+from skyledger.streaming.current_state import run_current_state, start_current_state
 from skyledger.streaming.end_to_end import csv_files_to_table, snapshots_to_table
+from skyledger.streaming.producer import follow_snapshots
+from skyledger.streaming.runner import finish
 
 OPTIONS = {
     "snapshots": "JSON snapshot files, or a .parquet table of polls",
@@ -26,6 +30,8 @@ OPTIONS = {
     "topic": "a folder of messages, or kafka://servers/name",
     "faults": "folder for the report of refused and stopped files",
     "table": "folder of the table of current aircraft",
+    "nodes": "host:port of the search index's nodes",
+    "index": "name of the search index",
     "progress": "folder in which the stream saves its progress",
     "every": "keep running, with a batch at this interval, such as '10 seconds'",
     "archive": "Parquet table of archived reports",
@@ -42,6 +48,21 @@ def stream(
     run_current_state(spark, open_topic(spark, topic), airport_file, table, progress, every)
 
 
+def stream_to_index(
+    spark: SparkSession,
+    topic: str,
+    airport_file: str,
+    nodes: str,
+    index: str,
+    progress: str,
+    every: str | None = None,
+) -> None:
+    """Keep one search index document per aircraft up to date from a topic."""
+    source, airports = open_topic(spark, topic), pinned_airport_lookup(read_airports(spark, airport_file))
+    messages, target = source.read_stream(spark), SearchIndex(nodes, index)
+    finish(start_current_state(messages, airports, target, progress, source.order, every=every))
+
+
 def wipe(spark: SparkSession, table: str) -> None:
     """Empty the table of current aircraft. A stream that feeds it keeps its progress."""
     stored = StoredTable(spark, table)
@@ -83,8 +104,10 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str | None = None)
 # A command's options are the parameters of its function, after the session.
 COMMANDS: dict[str, Callable] = {
     "publish-snapshots": publish_snapshots,
+    "follow-snapshots": follow_snapshots,
     "publish-csv": publish_csv_files,
     "stream": stream,
+    "stream-to-index": stream_to_index,
     "snapshots-to-table": snapshots_to_table,
     "csv-to-table": csv_files_to_table,
     "wipe": wipe,
@@ -103,15 +126,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     if command == "list":
         for name, function in all_queries().items():
             print(f"{name}: {_summary(function)}")
-        return
-    spark = SparkSession.builder.appName(f"skyledger {command}").getOrCreate()
-    COMMANDS[command](spark, **arguments)
+    elif command == "index-mapping":
+        print(json.dumps(index_mapping(), indent=2))
+    else:
+        COMMANDS[command](SparkSession.builder.appName(f"skyledger {command}").getOrCreate(), **arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Flight data jobs for Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the queries and what they return.")
+    commands.add_parser("index-mapping", help="Print the mapping with which to create a search index.")
     for command, function in COMMANDS.items():
         options = commands.add_parser(command, help=_summary(function), description=_summary(function))
         for parameter in list(inspect.signature(function).parameters.values())[1:]:

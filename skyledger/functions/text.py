@@ -4,7 +4,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
@@ -43,20 +43,15 @@ def ascii_upper(text: ColumnOrName) -> Column:
 
 
 def split_cells(line: ColumnOrName) -> Column:
-    """The cells of a CSV line of any width, quotes still on."""
-    line = as_column(line)
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The text of each cell of a CSV line of any width. Cells may be quoted, inner quotes doubled."""
 
+    def unquote(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
 
-def unquote(cell: Column) -> Column:
-    """The text of a CSV cell; null if it is empty, quoted or not."""
-    inner = cell.substr(F.lit(2), F.length(cell) - 2)
-    return (
-        F.when(cell.isin("", '""'), None)
-        .when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(cell)
-    )
+    line = as_column(line)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(quoted_cells, unquote)).otherwise(F.split(line, ","))
 
 
 def is_json_object(text: ColumnOrName) -> Column:
@@ -66,20 +61,35 @@ def is_json_object(text: ColumnOrName) -> Column:
     Here it has to skip over the text without a fault to reach a marker placed after it.
     """
     text = as_column(text)
-    framed = F.concat(F.lit('{"text":'), text, F.lit(',"reached_end":true}'))
     well_formed = (
         F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
         & F.is_valid_utf8(text)
-        & F.from_json(framed, "reached_end boolean", STRICT_JSON)["reached_end"]
+        & F.from_json(_framed(text), "reached_end boolean", STRICT_JSON)["reached_end"]
     )
     return F.coalesce(well_formed, F.lit(False))
 
 
-def parse_json_object(text: ColumnOrName, schema: DataType) -> Column:
-    """The fields of a JSON object, or null for other text. A mistyped field alone becomes null."""
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT_JSON))
+def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
+    """The fields of a JSON object, or null for other text. A mistyped field alone becomes null.
+
+    Flawless text is read once. Only after a fault does ``is_json_object`` read it again, to tell a
+    mistyped field from broken syntax.
+    """
+    text = as_column(text)
+
+    def accepted(frame: Column) -> Column:
+        flawless = frame["_fault"].isNull() & frame["reached_end"] & F.is_valid_utf8(text)
+        return F.when(flawless | is_json_object(text), frame["text"])
+
+    frame_schema = StructType().add("text", schema).add("reached_end", "boolean").add("_fault", "string")
+    parsed = F.from_json(_framed(text), frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_fault"})
+    return F.transform(F.array(parsed), accepted)[0]
 
 
 def to_json_with_nulls(*fields: ColumnOrName) -> Column:
     """One line of JSON with a key for every field, null or not."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+
+
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit('{"text":'), text, F.lit(',"reached_end":true}'))

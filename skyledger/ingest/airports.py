@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import Point, on_globe
 from skyledger.functions.text import parse_decimal
-from skyledger.ingest.csv_lines import read_cells, read_headers
+from skyledger.ingest.csv_lines import CsvLines
 from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.operators.latest import latest_per_key
 from skyledger.storage.workspace import materialize
@@ -16,8 +16,7 @@ AIRPORT_HEADER = ("iata", "Name", "country_code", "lat", "lon")
 
 def airport_cells(lines: DataFrame) -> DataFrame:
     """The ``line_no`` and five text cells of each data line of one airport CSV file."""
-    lines = lines.withColumn("file_id", F.lit(0))
-    cells = read_cells(lines, read_headers(lines, AIRPORT_HEADER), AIRPORT_HEADER)
+    cells = CsvLines(lines.withColumn("file_id", F.lit(0)), AIRPORT_HEADER).cells()
     return cells.select("line_no", *(F.col(name).alias(name.lower()) for name in AIRPORT_HEADER))
 
 

@@ -1,56 +1,70 @@
 """CSV files held as rows of ``file_id``, ``line_no`` and ``line``, read by header name.
 
-Spark's CSV reader applies one header to all files, whereas each of these has its own. The headers
-are joined to the lines, so lines are parsed where they lie, however large their file.
+Spark's CSV reader applies one header to all files, whereas each of these has its own. A file's
+header is joined to its lines block by block, so that even when the headers are too many to
+broadcast, no join key holds more than a block of a huge file.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
-from skyledger.functions.text import split_cells, unquote
+from skyledger.functions.text import split_cells
 from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
+LINES_PER_BLOCK = 100_000
 
-def read_headers(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per file, about its first line.
 
-    ``header_no`` is that line's number, ``places`` gives each name's cell, counted from 0, and
-    ``missing`` lists the names it lacks. Of two columns with one name, the later counts.
+class CsvLines:
+    """The columns ``names`` of CSV files whose first line is their header.
+
+    Of two columns with one name, the later counts.
     """
 
-    def place(name: Column) -> Column:
-        from_end = F.nullifzero(F.array_position(F.reverse("titles"), name))
-        return (F.size("titles") - from_end).cast("int")
-
-    wanted = F.lit(list(names))
-    titles = F.transform(split_cells(F.min_by("line", "line_no")), unquote)
-    return materialize(
-        lines.groupBy("file_id")
-        .agg(F.min("line_no").alias("header_no"), titles.alias("titles"))
-        .select(
-            "file_id",
-            "header_no",
-            F.transform(wanted, place).alias("places"),
-            F.filter(wanted, lambda name: place(name).isNull()).alias("missing"),
+    def __init__(self, lines: DataFrame, names: Sequence[str]):
+        def place(name: Column) -> Column:
+            from_end = F.nullifzero(F.array_position(F.reverse("titles"), name))
+            return (F.size("titles") - from_end).cast("int")
+
+        self._names = names
+        self._lines = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        self._blocks = materialize(
+            self._lines.groupBy("file_id", "block")
+            .agg(F.min(F.struct("line_no", "line")).alias("first"))
+            .withColumn("header", F.min("first").over(Window.partitionBy("file_id")))
+            .withColumn("titles", split_cells("header.line"))
+            .select(
+                "file_id",
+                "block",
+                (F.col("first") == F.col("header")).alias("is_first"),
+                F.col("header.line_no").alias("header_no"),
+                F.transform(F.lit(list(names)), place).alias("places"),
+                F.filter(F.lit(list(names)), lambda name: place(name).isNull()).alias("missing"),
+            )
         )
-    )
 
+    def headers(self) -> DataFrame:
+        """One row per file: its header's line number ``header_no`` and the names ``missing`` in it."""
+        return self._blocks.where("is_first").select("file_id", "header_no", "missing")
 
-def read_cells(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The named cells as text, for each non-empty data line of the files in ``headers``.
+    def cells(self, stops: DataFrame | None = None) -> DataFrame:
+        """The named cells of each non-empty data line, as text.
 
-    Empty cells, cells beyond the end of a line and names that the header lacks give null.
-    """
-    picked = F.transform("places", lambda place: unquote(F.get("cells", place)))
-    return (
-        lines.where(F.col("line") != "")
-        .join(broadcast_if_small(headers.select("file_id", "header_no", "places")), "file_id")
-        .where(F.col("line_no") > F.col("header_no"))
-        .select("file_id", "line_no", "places", evaluated_once(split_cells("line")).alias("cells"))
-        .select("file_id", "line_no", evaluated_once(picked).alias("picked"))
-        .selectExpr("file_id", "line_no", *(f"picked[{i}] AS `{n}`" for i, n in enumerate(names)))
-    )
+        Empty cells, cells beyond the end of a line and names that the header lacks give null. A
+        file that has a row of ``file_id`` and ``line_no`` in ``stops`` ends before that line.
+        """
+        blocks = self._blocks.select("file_id", "block", "header_no", "places")
+        wanted = (F.col("line") != "") & (F.col("line_no") > F.col("header_no"))
+        if stops is not None:
+            blocks = blocks.join(stops.selectExpr("file_id", "line_no AS stop_no"), "file_id", "left")
+            wanted &= F.col("stop_no").isNull() | (F.col("line_no") < F.col("stop_no"))
+        picked = (f"nullif(get(cells, places[{i}]), '') AS `{name}`" for i, name in enumerate(self._names))
+        return (
+            self._lines.join(broadcast_if_small(blocks), ["file_id", "block"])
+            .where(wanted)
+            .select("file_id", "line_no", "places", evaluated_once(split_cells("line")).alias("cells"))
+            .selectExpr("file_id", "line_no", *picked)
+        )

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StringType, StructField, StructType
 
 from skyledger.functions.text import empty_to_null, parse_decimal, parse_integer
-from skyledger.ingest.csv_lines import read_cells, read_headers
+from skyledger.ingest.csv_lines import CsvLines
 from skyledger.ingest.messages import encode_messages, reshape_flights
-from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.schemas import CSV_RECORD
 from skyledger.storage.workspace import materialize
 
@@ -49,7 +48,7 @@ def _convert(field: StructField) -> Column:
     raise TypeError(f"{field.name} must be text or a number, not {field.dataType.simpleString()}")
 
 
-class FlightFiles:
+class FlightFiles(CsvLines):
     """Flight CSV files, given as rows of ``file_id``, ``line_no`` and ``line``.
 
     A file whose header lacks a field is refused whole. Any other file is published up to its first
@@ -57,28 +56,22 @@ class FlightFiles:
     """
 
     def __init__(self, lines: DataFrame):
-        self.headers = read_headers(lines, CSV_RECORD.names)
-        self.cells = read_cells(lines, self.headers, CSV_RECORD.names)
+        super().__init__(lines, CSV_RECORD.names)
 
-    @cached_property
     def records(self) -> DataFrame:
         """Every record of every file. Bad numbers are null and named in ``bad_columns``."""
-        return cast_columns(self.cells, CSV_RECORD, on_error="null")
+        return cast_columns(self.cells(), CSV_RECORD, on_error="null")
 
     @cached_property
     def faults(self) -> DataFrame:
-        """One row per refused or stopped file: ``verdict``, ``line_no`` and ``columns``."""
-        refused = self.headers.where(F.size("missing") > 0).select(
-            "file_id",
-            F.col("header_no").alias("line_no"),
-            F.lit("refused").alias("verdict"),
-            F.col("missing").alias("columns"),
-        )
-        stopped = self.records.where(F.size("bad_columns") > 0).select(
-            *CSV_ORDER, F.lit("stopped").alias("verdict"), F.col("bad_columns").alias("columns")
-        )
+        """One row per refused or stopped file: ``line_no``, ``verdict`` and the ``columns`` at fault."""
+        lacking = self.headers().where(F.size("missing") > 0)
+        bad = self.records().where(F.size("bad_columns") > 0)
+        refused = lacking.select("file_id", "header_no", F.lit("refused"), "missing")
+        stopped = bad.select("file_id", "line_no", F.lit("stopped"), "bad_columns")
         return materialize(
-            refused.unionByName(stopped)
+            refused.union(stopped)
+            .toDF("file_id", "line_no", "verdict", "columns")
             .groupBy("file_id")
             .agg(F.min(F.struct("line_no", "verdict", "columns")).alias("first"))
             .select("file_id", "first.*")
@@ -86,12 +79,7 @@ class FlightFiles:
 
     def publishable(self) -> DataFrame:
         """The records that come before their file's first fault."""
-        stops = broadcast_if_small(self.faults.select("file_id", F.col("line_no").alias("stop")))
-        return (
-            self.records.join(stops, "file_id", "left")
-            .where(F.col("stop").isNull() | (F.col("line_no") < F.col("stop")))
-            .drop("stop", "bad_columns")
-        )
+        return cast_columns(self.cells(stops=self.faults), CSV_RECORD)
 
     def messages(self) -> DataFrame:
         """One message per publishable record."""

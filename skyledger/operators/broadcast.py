@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.storage.workspace import materialize
+
 MAX_BYTES_SETTING = "spark.skyledger.broadcast.maxBytes"
 DEFAULT_MAX_BYTES = 64 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` with a broadcast hint if they measure small enough, else unchanged.
+    """``rows`` as the lookup side of a join: with a broadcast hint if they measure small enough.
 
-    Without the hint the join shuffles, and adaptive execution splits its hot partitions. The
-    measure is the length of the rows as JSON, and it runs their plan once: materialize a costly
-    plan first. The hint carries over to projections and filters of the result.
+    Larger ones are written out and shuffled like any table, which lets adaptive execution split
+    the hot partitions of the other side. The measure is the length of the rows as JSON, and it
+    runs their plan once, so materialize a costly plan first. The hint carries over to projections
+    and filters of the result.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return F.broadcast(rows) if (size or 0) <= limit else materialize(rows)

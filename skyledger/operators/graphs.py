@@ -5,16 +5,19 @@ degree is never gathered in one place. Several steps run as one job, after which
 written to shared storage. All loops run to convergence.
 """
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
-HOPS_PER_CONTRACTION = 4
+HOPS_PER_CONTRACTION = 3
 RELAXATIONS_PER_JOB = 5
-RANK_STEPS_PER_JOB = 12
+RANK_STEPS_PER_JOB = 8
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         components = names.join(merged, "component", "left").select(
             "node", F.coalesce("merged_into", "component").alias("component")
         )
-    return components
+    return materialize(components) if passes else components
 
 
 def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
@@ -55,7 +58,8 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     own = F.struct(F.xxhash64("source", F.lit(seed)).alias("hash"), F.col("source").alias("name"))
     lowest = reach.groupBy("node").agg(F.min(own).alias("lowest"))
     for _ in range(HOPS_PER_CONTRACTION - 1):
-        offers = reach.join(lowest.withColumnRenamed("node", "source"), "source")
+        # Adaptive execution splits a hub's edges only if the other side is not an aggregate.
+        offers = reach.join(materialize(lowest).withColumnRenamed("node", "source"), "source")
         lowest = offers.groupBy("node").agg(F.min("lowest").alias("lowest"))
     return lowest.select("node", F.col("lowest.name").alias("component"))
 
@@ -90,27 +94,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """The PageRank ``score`` of each ``node``, following edges in proportion to their ``weight``.
 
     Jumps, also those from dead ends, land on every node alike. They only scale the result, so the
-    loop solves ``visits = 1 + damping * inflow`` and normalises. It ends when a step moves the
-    scores by less than ``tolerance`` in total.
+    loop solves ``visits = 1 + damping * inflow`` and normalises. It ends when a step changes the
+    visits by less than the share ``tolerance``. Each job starts from an extrapolation of the steps
+    of the one before, for as long as that beats the pace that plain steps guarantee.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    moves = materialize(
-        edges.join(outflow, "source")
-        .select(F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share"))
-        .union(nodes.selectExpr("node", "node", "0D"))
-    )
-    state = moves.where("share = 0").selectExpr("node", "1D AS visits")
-    step = (
-        (1 + damping * F.sum(F.col("visits") * F.col("share"))).alias("visits"),
-        F.max(F.when(F.col("share") == 0, F.col("visits"))).alias("before"),
-    )
-    change = math.inf
-    while change > tolerance:
-        for _ in range(RANK_STEPS_PER_JOB):
-            state = state.join(moves, "node").groupBy(F.col("target").alias("node")).agg(*step)
+    followed = edges.join(materialize(outflow), "source").selectExpr("source", "target", "weight / outflow")
+    moves = followed.union(nodes.selectExpr("node", "node", "0D")).toDF("node", "target", "share")
+    moves = broadcast_if_small(materialize(moves))
+
+    trail = [f"visits{step}" for step in range(RANK_STEPS_PER_JOB + 1)]
+    state, start = nodes, F.lit(1 / (1 - damping))
+    change, extrapolating = math.inf, True
+    while True:
+        state = state.select("node", start.alias(trail[0]))
+        for step in range(1, len(trail)):
+            # A node's move to itself carries no visits, but its earlier values.
+            earlier = (f"max({name}) FILTER (WHERE share = 0) AS {name}" for name in trail[:step])
+            visits = f"1 + {damping}D * sum({trail[step - 1]} * share) AS {trail[step]}"
+            arrivals = state.join(moves, "node").groupBy(F.col("target").alias("node"))
+            state = arrivals.agg(*map(F.expr, earlier), F.expr(visits))
         state = materialize(state)
-        total, total_before = state.agg(F.sum("visits"), F.sum("before")).first()
-        moved = F.abs(F.col("visits") / total - F.col("before") / total_before)
-        change = state.agg(F.sum(moved)).first()[0] or 0.0
-    return state.select("node", (F.col("visits") / total).alias("score"))
+
+        last, change_before = F.col(trail[-1]), change
+        total, change = state.agg(F.sum(last), F.sum(F.abs(last - F.col(trail[-2])))).first()
+        if total is None or change <= tolerance * total:
+            return state.select("node", (last / total).alias("score"))
+        extrapolating &= change <= change_before * damping**RANK_STEPS_PER_JOB
+        start = _extrapolated(state, trail) if extrapolating else last
+
+
+def _extrapolated(state: DataFrame, trail: list[str]) -> Column:
+    """The weighted mean of the iterates whose changes cancel best (reduced rank extrapolation)."""
+    changes = [f"({after} - {before})" for before, after in itertools.pairwise(trail)]
+    sums = state.selectExpr(*(f"sum({a} * {b})" for a in changes for b in changes)).first()
+    products = np.reshape(sums, (len(changes), len(changes)))
+    weights = np.linalg.solve(products + 1e-13 * np.diag(np.diag(products)), np.ones(len(changes)))
+    return sum(weight * F.col(name) for weight, name in zip((weights / weights.sum()).tolist(), trail[1:]))

@@ -1,8 +1,9 @@
 """The exact nearest site to every position, however far away it is.
 
-For each cell of a latitude and longitude grid, an index lists the few sites that are nearest to
-some point of the cell. A position joins its own cell and measures only those. The index depends on
-the sites alone, so positions are neither shuffled nor multiplied.
+The globe is divided into cells, large where sites are sparse and small where they crowd. An index
+lists for each cell the few sites that are nearest to some point of it. A position joins its own
+cell and measures only those. The index depends on the sites alone, so it can usually be broadcast,
+and then no position is shuffled.
 """
 
 import math
@@ -15,8 +16,12 @@ from skyledger.functions.geo import Point, distance_km, unit_vector
 from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
-# The index is refined through these cell sizes in degrees; each divides the one before.
-CELL_DEGREES = (36.0, 6.0, 1.5)
+# The sizes of cells in degrees; each divides the one before. A cell is split while it has more
+# than FEW_SITES candidates, and the smallest cells keep however many they have.
+CELL_DEGREES = tuple(45 / 4**level for level in range(5))
+FEW_SITES = 8
+
+_CELL = ["_size", "_south", "_west"]
 _ROUNDING_MARGIN = 1e-12
 
 
@@ -33,49 +38,55 @@ def join_nearest(rows: DataFrame, point: Point, sites: DataFrame) -> DataFrame:
         km = distance_km(point, Point.inside(site))
         return F.struct(km.alias("km"), *(site[name].alias(name) for name in details))
 
+    # Of the nested cells around a position, exactly one is in the index.
+    cells = F.array(*(_cell_number(F.lit(size), lat, lon) for size in CELL_DEGREES))
     nearest = evaluated_once(F.array_min(F.transform("_sites", measured)))
     return (
-        rows.withColumns({"_row": _cell(lat + 90, 180), "_col": _cell(lon + 180, 360)})
-        .join(broadcast_if_small(materialize(_candidate_index(sites))), ["_row", "_col"])
+        rows.withColumn("_cell", F.explode(cells))
+        .join(broadcast_if_small(materialize(_candidate_index(sites))), "_cell")
         .select(*rows.columns, nearest.alias("nearest"))
     )
 
 
-def _cell(offset_degrees: Column, extent_degrees: int) -> Column:
-    size = CELL_DEGREES[-1]
-    return F.least(F.floor(offset_degrees / size), F.lit(round(extent_degrees / size) - 1)).cast("int")
+def _cell_number(size: Column, lat: Column, lon: Column) -> Column:
+    """A number for the cell of that size around a position, different from that of any other cell."""
+    rows = (180 / size).cast("long")
+    row = F.least(F.floor((lat + 90) / size), rows - 1)
+    column = F.least(F.floor((lon + 180) / size), 2 * rows - 1)
+    return 2 * rows * (rows + row) + column
 
 
 def _candidate_index(sites: DataFrame) -> DataFrame:
-    """Split the globe level by level; a cell only considers the candidates of its parent."""
-    x, y, z = unit_vector(Point("lat", "lon"))
-    candidates = sites.select(F.struct("*").alias("site"), x.alias("x"), y.alias("y"), z.alias("z"))
-    candidates = candidates.withColumns({"_row": F.lit(0), "_col": F.lit(0)})
-    extent = {"_row": 180.0, "_col": 360.0}
+    """Split the two hemispheres level by level; a cell only considers its parent's candidates."""
+    vector = (axis.alias(name) for axis, name in zip(unit_vector(Point("lat", "lon")), "xyz"))
+    candidates = sites.select(F.struct("*").alias("site"), *vector).selectExpr(
+        "*", "180D AS _size", "-90D AS _south", "explode(array(-180D, 0D)) AS _west", "true AS crowded"
+    )
     for size in CELL_DEGREES:
-        for axis, parent_size in extent.items():
-            parts = round(parent_size / size)
-            first = F.col(axis) * parts
-            candidates = candidates.withColumn(axis, F.explode(F.sequence(first, first + parts - 1)))
-        candidates = _drop_beaten(candidates, size)
-        extent = dict.fromkeys(extent, size)
-    return candidates.groupBy("_row", "_col").agg(F.collect_list("site").alias("_sites"))
+        parts = F.when(F.col("crowded"), F.col("_size") / size).otherwise(1).cast("int")
+        for edge in ("_south", "_west"):
+            candidates = candidates.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            candidates = candidates.withColumn(edge, F.col(edge) + F.col("part") * size)
+        candidates = candidates.withColumn("_size", F.when(F.col("crowded"), size).otherwise(F.col("_size")))
+        candidates = _drop_beaten(candidates)
+    cell = _cell_number(*map(F.col, _CELL)).alias("_cell")
+    return candidates.groupBy(_CELL).agg(cell, F.collect_list("site").alias("_sites")).drop(*_CELL)
 
 
-def _drop_beaten(candidates: DataFrame, size: float) -> DataFrame:
+def _drop_beaten(candidates: DataFrame) -> DataFrame:
     """Drop the sites that the one nearest to a cell's centre beats everywhere in the cell.
 
     The points equally far from two sites form a great circle. A site is beaten if the centre is
     farther from that circle than from any point of its own cell.
     """
-    centre = Point((F.col("_row") + 0.5) * size - 90, (F.col("_col") + 0.5) * size - 180)
-    closeness = sum(F.col(axis) * along for axis, along in zip("xyz", unit_vector(centre)))
-    best = F.max_by(F.struct("closeness", "x", "y", "z"), "closeness")
-    chord = F.sqrt(sum(F.pow(F.col(f"best.{axis}") - F.col(axis), 2) for axis in "xyz"))
-    sine_of_radius = math.sin(math.radians(size) / math.sqrt(2))
+    size, same_cell = F.col("_size"), Window.partitionBy(_CELL)
+    centre = unit_vector(Point(F.col("_south") + size / 2, F.col("_west") + size / 2))
+    closeness = sum(F.col(axis) * along for axis, along in zip("xyz", centre))
+    chord = F.expr("sqrt(pow(best.x - x, 2) + pow(best.y - y, 2) + pow(best.z - z, 2))")
+    cell_radius = F.radians(size) / math.sqrt(2)
     return (
         candidates.withColumn("closeness", closeness)
-        .withColumn("best", best.over(Window.partitionBy("_row", "_col")))
-        .where(F.col("best.closeness") - F.col("closeness") <= chord * sine_of_radius + _ROUNDING_MARGIN)
-        .drop("closeness", "best")
+        .withColumn("best", F.max(F.struct("closeness", "x", "y", "z")).over(same_cell))
+        .where(F.expr("best.closeness - closeness") <= chord * F.sin(cell_radius) + _ROUNDING_MARGIN)
+        .withColumn("crowded", F.count("*").over(same_cell) > FEW_SITES)
     )

@@ -9,12 +9,14 @@ whole key, to carry values across the cuts. The results equal those of the plain
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Mergeable, as_column
+from skyledger.storage.workspace import materialize
 
 MIN_CHUNKS, MAX_CHUNKS = 32, 8192
 _CHUNK = "_chunk"
@@ -31,12 +33,12 @@ class Sequences:
     @classmethod
     def by_width(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int
-    ) -> "Sequences":
+    ) -> Self:
         """Chunks of a fixed width: at most ``width`` rows if the order is a unique integer."""
         return cls(rows.withColumn(_CHUNK, F.floor(F.col(order[0]) / width)), keys, order)
 
     @classmethod
-    def by_quantile(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sequences":
+    def by_quantile(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Chunks that each hold an equal share of all rows, for an order with no natural unit.
 
         Finding the cuts takes one extra pass over the first order column.
@@ -53,8 +55,12 @@ class Sequences:
         """The rows with the columns added so far."""
         return self.chunked.drop(_CHUNK)
 
-    def with_neighbours(self, previous: Sequence[str] = (), next: Sequence[str] = ()) -> "Sequences":
-        """Add the structs ``previous`` and ``next``: the named columns of the adjacent rows.
+    def materialized(self) -> Self:
+        """The same, computed once. Each calculation reads its input twice, so put this between two."""
+        return replace(self, chunked=materialize(self.chunked))
+
+    def with_neighbours(self, previous: Sequence[str] = (), following: Sequence[str] = ()) -> Self:
+        """Add the structs ``previous`` and ``following``: the named columns of the adjacent rows.
 
         A struct is null at its end of a sequence, and is left out if it names no column.
         """
@@ -62,7 +68,7 @@ class Sequences:
         across = Window.partitionBy(*self.keys).orderBy(*self.order)
         sides = [
             (name, shift(F.struct(*columns)))
-            for name, shift, columns in (("previous", F.lag, previous), ("next", F.lead, next))
+            for name, shift, columns in (("previous", F.lag, previous), ("following", F.lead, following))
             if columns
         ]
         at_cut = F.lag(_CHUNK).over(within).isNull() | F.lead(_CHUNK).over(within).isNull()
@@ -79,7 +85,7 @@ class Sequences:
         running: Mapping[str, Mergeable],
         overall: Mapping[str, Mergeable] | None = None,
         backwards: bool = False,
-    ) -> "Sequences":
+    ) -> Self:
         """Add aggregates up to and including each row, and over its whole sequence.
 
         With ``backwards`` the running ones cover the row and those after it. Each chunk receives a

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, distance_km, interpolate
+from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
-MAX_POINTS_PER_TASK = 100_000
+MAX_POINTS_PER_TASK = 250_000
 
 # Executors receive this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,6 +47,7 @@ def simplify(
         long = materialize(_long_stretches(pending, stretch, time, point, max_points_per_task))
         if long.isEmpty():
             break
+        long = broadcast_if_small(long)
         short.append(pending.join(long, stretch, "left_anti"))
         pending = materialize(_split(pending.join(long, stretch), stretch, time, point, tolerance_km))
 
@@ -93,7 +95,7 @@ def _split(
     first_half = F.when(cut.isNull(), ~inner).otherwise(now <= cut)
     halves = F.array(F.when(first_half, F.col("_stretch")), F.when(now >= cut, cut.cast("string")))
     return (
-        points.join(cuts, stretch, "left")
+        points.join(broadcast_if_small(materialize(cuts)), stretch, "left")
         .withColumn("_stretch", F.explode(F.array_compact(halves)))
         .drop("_cut", "_time0", "_time1", "_lat0", "_lat1", "_lon0", "_lon1")
     )

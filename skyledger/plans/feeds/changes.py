@@ -29,8 +29,9 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "appeared").when(new.isNull(), "vanished").otherwise("changed")
     poll = ["snapshot_id", "poller_id"]
+    both_sides = F.posexplode(F.array("previous.response", "response")).alias("side", "records")
     return (
-        paired.rows.select(*poll, F.posexplode(F.array("previous.response", "response")).alias("side", "records"))
+        paired.rows.select(*poll, both_sides)
         .select(*poll, "side", F.posexplode("records").alias("record_no", "record"))
         .select(*poll, "side", "record_no", "record.*")
         .dropna(subset="reg_number")

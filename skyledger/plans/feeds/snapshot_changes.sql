@@ -1,6 +1,7 @@
 -- The differences between each usable poll and its poller's one before.
 WITH usable AS (
-  SELECT snapshot_id, poller_id, lag(snapshot_id) OVER (PARTITION BY poller_id ORDER BY snapshot_id) AS before_id
+  SELECT snapshot_id, poller_id,
+    lag(snapshot_id) OVER (PARTITION BY poller_id ORDER BY snapshot_id) AS before_id
   FROM $polls WHERE response IS NOT NULL
 ), seen AS (
   SELECT snapshot_id, reg_number, {'lat': lat, 'lng': lng, 'alt': alt, 'status': status} AS fields

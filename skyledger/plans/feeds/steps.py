@@ -8,10 +8,8 @@ from skyledger.ingest.enrich import flatten_points
 from skyledger.operators import latest
 from skyledger.schemas import CSV_RECORD, FULL_MESSAGE
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import table_as_topic
 from skyledger.sources.topic import publish
 from skyledger.storage.workspace import run_folder, write_and_read
-from skyledger.streaming.runner import append_to_folder, finish
 
 
 def read_api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +19,7 @@ def read_api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of all flight CSV files as text, each file read by its own header."""
-    return flight_csv.FlightFiles(Dataset(spark, data_dir).flight_csv_lines()).cells
+    return flight_csv.FlightFiles(Dataset(spark, data_dir).flight_csv_lines()).cells()
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +29,7 @@ def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_flight_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record, salvaged: bad numbers become null and are counted in ``bad_cells``."""
-    records = flight_csv.FlightFiles(Dataset(spark, data_dir).flight_csv_lines()).records
+    records = flight_csv.FlightFiles(Dataset(spark, data_dir).flight_csv_lines()).records()
     bad_cells = F.size("bad_columns").alias("bad_cells")
     return records.select(*flight_csv.CSV_ORDER, *CSV_RECORD.names, bad_cells)
 
@@ -72,17 +70,6 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_points(messages.decode_messages(topic.read(spark), FULL_MESSAGE))
 
 
-def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that a subscriber receives from the topic: each delivery's size and checksum."""
-    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_messages"))
-    receipts = topic.read_stream(spark).select(
-        "seq", "sent_at", F.octet_length("value").alias("value_bytes"), F.md5("value").alias("value_md5")
-    )
-    out = run_folder(spark, "receipts")
-    finish(append_to_folder(receipts, f"{out}/receipts", f"{out}/progress", every=None))
-    return spark.read.parquet(f"{out}/receipts")
-
-
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message parsed into the declared fields; what cannot be read is null."""
     return flatten_points(messages.decode_messages(Dataset(spark, data_dir).messages().drop("sent_at")))

@@ -60,18 +60,20 @@ def route_corridors(reports: DataFrame, airports: DataFrame) -> DataFrame:
     legs = materialize(assign_corridors(points))
     corridor, offset_km = [*ROUTE, "hill"], F.col("bow") * F.col("direct_km")
     sizes = legs.groupBy(*corridor, "direct_km").agg(
-        F.count("*").alias("legs"), F.avg(offset_km).alias("offset_km"), F.stddev_pop(offset_km).alias("width_km")
+        F.count("*").alias("legs"),
+        F.avg(offset_km).alias("offset_km"),
+        F.stddev_pop(offset_km).alias("width_km"),
     )
 
     # Positions are averaged as vectors, so that a line may cross longitude 180.
     x, y, z = map(F.avg, unit_vector(POSITION))
-    centre = F.struct(F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon"))
+    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
     on_arch = F.abs(F.col("offset") - F.col("bow") * arch()) <= MAX_STRAY
     waypoints = (
         points.join(legs.drop("direct_km"), LEG)
         .where((F.col("progress") > 0) & (F.col("progress") < 1) & on_arch)
         .groupBy(*corridor, F.floor(F.col("progress") * WAYPOINTS).alias("number"))
-        .agg(centre.alias("centre"))
+        .agg(F.struct(lat.alias("lat"), lon.alias("lon")).alias("centre"))
         .groupBy(corridor)
         .agg(F.sort_array(F.collect_list(F.struct("number", "centre")))["centre"].alias("waypoints"))
     )
@@ -99,4 +101,5 @@ def _line_string(first: Column, between: Column, last: Column) -> Column:
     def text(point: Column) -> Column:
         return F.format_string("%.4f %.4f", point["lon"], point["lat"])
 
-    return F.format_string("LINESTRING (%s)", F.concat_ws(", ", text(first), F.transform(between, text), text(last)))
+    points = F.concat_ws(", ", text(first), F.transform(between, text), text(last))
+    return F.format_string("LINESTRING (%s)", points)

@@ -44,7 +44,9 @@ def train(cases: DataFrame, airports: DataFrame, path: str) -> None:
     ).join(destinations, "candidate", "left_semi")
     routes = links.groupBy("dep_iata", "candidate").agg(F.log(F.sum("weight")).alias("prior"))
     routes = join_airport(routes, located(airports), "dep_iata", "origin")
-    join_airport(routes, located(airports), "candidate", "target").write.parquet(f"{path}/routes")
+    routes = join_airport(routes, located(airports), "candidate", "target")
+    course = bearing_deg(Point.inside("origin"), Point.inside("target"))
+    routes.withColumn("course", course).write.parquet(f"{path}/routes")
     links.select("dep_iata", "candidate", "airline_iata").distinct().write.parquet(f"{path}/airlines")
 
     is_true = F.col("candidate") == F.col("arr_iata")
@@ -100,7 +102,7 @@ def _clues() -> list[Column]:
 
     origin, target = Point.inside("origin"), Point.inside("target")
     off_heading = F.abs(turn_deg("dir", bearing_deg(POSITION, target)))
-    off_course = F.abs(turn_deg(bearing_deg(origin, POSITION), bearing_deg(origin, target)))
+    off_course = F.abs(turn_deg(bearing_deg(origin, POSITION), "course"))
     v_speed, height = plausible("v_speed"), F.floor(F.zeroifnull(plausible("alt")) / 2000)
     phase = F.when(v_speed < -1, 2 + height).when(v_speed > 1, 1).otherwise(0)
     direction = 16 * octave(off_heading) + octave(off_course)

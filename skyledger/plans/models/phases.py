@@ -2,13 +2,16 @@
 
 import json
 import math
+import operator
+from functools import reduce
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.models.plausible import PLAUSIBLE, plausible
+from skyledger.functions.columns import evaluated_once
+from skyledger.plans.models.plausible import PLAUSIBLE
 from skyledger.sources.dataset import Dataset
 from skyledger.storage.filesystem import Folder
 from skyledger.storage.workspace import materialize, run_folder
@@ -24,7 +27,8 @@ _MODEL_FILE = "phases.json"
 
 def phase_readings(reports: DataFrame) -> DataFrame:
     """The ``seq`` and the three readings of the reports in which all three are plausible."""
-    return reports.select("seq", *(plausible(name).alias(name) for name in READINGS)).dropna()
+    in_range = (F.col(name).between(*bounds) for name, bounds in PLAUSIBLE.items())
+    return reports.where(reduce(operator.and_, in_range)).select("seq", *READINGS)
 
 
 def train(readings: DataFrame, path: str, phases: int = PHASES) -> None:
@@ -51,9 +55,14 @@ def label(readings: DataFrame, path: str) -> DataFrame:
     """Add ``phase``: the number of the nearest centre saved at ``path``."""
     saved = json.loads(Folder(readings.sparkSession, path).read_text(_MODEL_FILE))
     point = _scaled(saved["scales"])
-    squared = [sum((axis - at) ** 2 for axis, at in zip(point, centre)) for centre in saved["centres"]]
-    distances = F.array(*squared).cast("array<double>")
-    return readings.withColumn("phase", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+    def measured(phase: int, centre: list[float]) -> Column:
+        squared = sum((axis - at) * (axis - at) for axis, at in zip(point, centre))
+        return F.struct(squared.alias("squared"), F.lit(phase).alias("phase"))
+
+    distances = F.array(*(measured(*numbered) for numbered in enumerate(saved["centres"])))
+    nearest = F.array_min(distances.cast("array<struct<squared: double, phase: int>>"))
+    return readings.withColumn("phase", evaluated_once(nearest["phase"]))
 
 
 def cluster_flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.ingest.airports import airport_lookup
@@ -20,8 +20,8 @@ MIN_SPREAD = {"path": 0.02, "length": 0.03, "altitude": 500.0, "speed": 40.0}
 # A route's own norm and that of all routes of its length count equally at this many other legs.
 EQUAL_WEIGHT_LEGS = 8
 
-# The distance between the 10th and the 90th percentile of a normal distribution, in deviations.
-_INTERDECILE = 2.563
+# How many standard deviations the 90th percentile of a normal distribution lies from its median.
+_DECILE_DEVIATIONS = 1.2816
 
 
 def leg_traits(reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -38,27 +38,36 @@ def leg_traits(reports: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def route_norms(traits: DataFrame) -> DataFrame:
-    """The ``usual`` value and the ``spread`` of each trait on each route.
+    """The ``usual`` value of each trait on each route, and its spread ``below`` and ``above`` that.
 
-    Medians and percentiles keep the unusual legs from shaping their own norm. A route with few legs
-    leans on all routes whose length is within about a fifth of its own.
+    Medians and percentiles keep the unusual legs from shaping their own norm, and a spread for each
+    side keeps a route's second corridor or aircraft type from looking odd. A route with few legs
+    leans on all routes of about its length.
     """
 
-    def norm(keys: Sequence[str], prefix: str) -> DataFrame:
+    def norm(keys: Sequence[str], name: str) -> DataFrame:
         low, median, high = (F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)[i] for i in range(3))
-        return classed.groupBy(*keys, "length_class", "trait").agg(
-            F.count("*").alias(f"{prefix}_legs"),
-            median.alias(f"{prefix}_usual"),
-            ((high - low) / _INTERDECILE).alias(f"{prefix}_spread"),
+        figures = F.struct(
+            F.count("*").alias("legs"),
+            median.alias("usual"),
+            ((median - low) / _DECILE_DEVIATIONS).alias("below"),
+            ((high - median) / _DECILE_DEVIATIONS).alias("above"),
         )
+        return classed.groupBy(*keys, "length_class", "trait").agg(figures.alias(name))
+
+    def blended(figure: str) -> Column:
+        own = (F.col("route.legs") - 1) / (F.col("route.legs") - 1 + EQUAL_WEIGHT_LEGS)
+        return own * F.col("route")[figure] + (1 - own) * F.col("similar")[figure]
 
     classed = traits.withColumn("length_class", F.floor(2 * F.log2("direct_km")))
-    own = (F.col("route_legs") - 1) / (F.col("route_legs") - 1 + EQUAL_WEIGHT_LEGS)
-    usual, spread = (own * F.col(f"route_{n}") + (1 - own) * F.col(f"class_{n}") for n in ("usual", "spread"))
     least = F.map_from_arrays(F.lit(list(MIN_SPREAD)), F.lit(list(MIN_SPREAD.values())))[F.col("trait")]
-    both = norm(ROUTE, "route").join(norm([], "class"), ["length_class", "trait"])
+    both = norm(ROUTE, "route").join(norm([], "similar"), ["length_class", "trait"])
     return both.select(
-        *ROUTE, "trait", "route_legs", usual.alias("usual"), F.greatest(spread, least).alias("spread")
+        *ROUTE,
+        "trait",
+        F.col("route.legs").alias("route_legs"),
+        blended("usual").alias("usual"),
+        *(F.greatest(blended(side), least).alias(side) for side in ("below", "above")),
     )
 
 
@@ -67,7 +76,7 @@ def rank_legs(traits: DataFrame, norms: DataFrame) -> DataFrame:
 
     ``reason`` names that trait, and the ``_z`` columns give each trait's signed deviation.
     """
-    z = (F.col("value") - F.col("usual")) / F.col("spread")
+    z = F.expr("(value - usual) / if(value < usual, below, above)")
     scored = materialize(
         traits.join(norms, [*ROUTE, "trait"])
         .groupBy(*LEG, "end_s")

@@ -10,6 +10,7 @@ WITH RECURSIVE routes AS (
   SELECT r.airline_iata, r.iata, l.other
   FROM reached r JOIN links l ON l.airline_iata = r.airline_iata AND l.iata = r.other
 )
-SELECT airline_iata, iata, min(other) AS component, count(*) AS component_size, count(links.other) AS neighbours
+SELECT airline_iata, iata, min(other) AS component, count(*) AS component_size,
+  count(links.other) AS neighbours
 FROM reached LEFT JOIN links USING (airline_iata, iata, other)
 GROUP BY airline_iata, iata

@@ -31,7 +31,7 @@ def identity_groups(reports: DataFrame) -> DataFrame:
     own = links.where("source.is_reg").groupBy(F.col("source").alias("node")).count()
     return (
         own.join(members, "node")
-        .join(groups, "component")
+        .join(materialize(groups), "component")
         .selectExpr("node.name AS reg_number", "group_reg", "group_regs", "group_hexes", "count AS own_hexes")
     )
 

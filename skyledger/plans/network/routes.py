@@ -42,7 +42,7 @@ def routes_from_hubs(reports: DataFrame, airports: DataFrame, hubs: int = 10) ->
 
 def airline_islands(reports: DataFrame) -> DataFrame:
     """For each airline and airport, the part of the airline's network that the airport is in."""
-    linking = reports.where("airline_iata <> '' AND dep_iata <> '' AND arr_iata <> '' AND dep_iata <> arr_iata")
+    linking = reports.where("'' NOT IN (airline_iata, dep_iata, arr_iata) AND dep_iata <> arr_iata")
     ends = (F.struct("airline_iata", F.col(code).alias("iata")) for code in ROUTE)
     links = materialize(both_ways(linking.select(*ends).toDF("source", "target")))
     degrees = links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("neighbours"))
@@ -52,7 +52,7 @@ def airline_islands(reports: DataFrame) -> DataFrame:
     )
     return (
         members.join(degrees, "node")
-        .join(islands, "component")
+        .join(materialize(islands), "component")
         .select("node.*", F.col("smallest").alias("component"), "component_size", "neighbours")
     )
 

@@ -26,13 +26,13 @@ IDENTITY = ("hex", "aircraft_icao")
 def file_verdicts(files: FlightFiles) -> DataFrame:
     """One row per flight file: its records, missing fields and bad lines, and the verdict."""
     bad = F.size("bad_columns") > 0
-    counts = files.records.groupBy("file_id").agg(
+    counts = files.records().groupBy("file_id").agg(
         F.count("*").alias("records"),
         F.count_if(bad).alias("bad_lines"),
         F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
     )
     verdict = F.when(F.size("missing") > 0, "refused").when(F.col("bad_lines") > 0, "stopped")
-    return files.headers.join(counts, "file_id", "left").select(
+    return files.headers().join(counts, "file_id", "left").select(
         "file_id",
         F.zeroifnull("records").alias("records"),
         F.array_join(F.sort_array("missing"), ",").alias("missing_fields"),

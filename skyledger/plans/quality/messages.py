@@ -15,7 +15,7 @@ _DECIDING_FIELDS = only(MESSAGE, "position", "hex", "reg_number", "dep_iata", "a
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def judge_messages(messages: DataFrame, airports: DataFrame) -> DataFrame:
+def screen_messages(messages: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``reason``: the first check of the main job that a message fails, or null if none.
 
     The decoded fields and the airports on which the verdict rests are added too.
@@ -47,7 +47,7 @@ def hourly_funnel(messages: DataFrame, airports: DataFrame) -> DataFrame:
         "airport_missed": enriched & (F.col("dep_airport").isNull() | F.col("arr_airport").isNull()),
     }
     return (
-        judge_messages(messages, airports)
+        screen_messages(messages, airports)
         .withColumns(stages | {"hour_start": utc_hour_start("sent_at")})
         .groupBy("seq", "hour_start", *stages)
         .agg(F.count("*").alias("copies"))

@@ -11,7 +11,6 @@ from skyledger.ingest.enrich import flatten_points
 from skyledger.plans.serving.refresh import served_rows
 from skyledger.sources.dataset import Dataset
 from skyledger.storage.workspace import materialize
-from skyledger.streaming.current_state import stream_current_state
 
 
 class Panel(NamedTuple):
@@ -78,11 +77,6 @@ def panel_data(aircraft: DataFrame, panels: Sequence[Panel] = PANELS) -> DataFra
     )
 
 
-def saved_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data of every panel in ``PANELS``, over the table that the main job keeps."""
-    return panel_data(stream_current_state(spark, data_dir))
-
-
 def live_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current aircraft by flight type, status, flag, airline, aircraft type and airport."""
     data = Dataset(spark, data_dir)

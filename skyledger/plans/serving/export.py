@@ -26,11 +26,11 @@ def index_documents(served: DataFrame) -> DataFrame:
 
 def export_documents(served: DataFrame, out: str) -> DataFrame:
     """Write ``out/documents``, with ``reg_number`` as ``id``, and ``out/refused``; return both."""
-    judged = materialize(index_documents(served))
+    screened = materialize(index_documents(served))
     bookkeeping = [name for name in served.columns if name not in SERVED.names]
-    accepted = judged.where("refusal IS NULL").selectExpr("reg_number AS id", *bookkeeping, "document")
+    accepted = screened.where("refusal IS NULL").selectExpr("reg_number AS id", *bookkeeping, "document")
     documents = write_and_read(accepted, f"{out}/documents").withColumnRenamed("id", "reg_number")
-    refused = write_and_read(judged.where("refusal IS NOT NULL").drop("document"), f"{out}/refused")
+    refused = write_and_read(screened.where("refusal IS NOT NULL").drop("document"), f"{out}/refused")
     both = documents.unionByName(refused, allowMissingColumns=True)
     return both.select("reg_number", *bookkeeping, "refusal", "document")
 

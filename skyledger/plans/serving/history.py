@@ -81,13 +81,14 @@ def _versions(rows: DataFrame) -> DataFrame:
     changed = ~F.col("previous").eqNullSafe(F.struct(*STATE))
     return (
         Sequences.by_quantile(rows, ["reg_number"], ["first_seq"])
-        .with_neighbours(previous=STATE, next=["valid_from"])
+        .with_neighbours(previous=STATE, following=["valid_from"])
+        .materialized()
         .with_totals(running={"version_no": (F.sum, F.coalesce("version_no", changed.cast("long")))})
         .rows.groupBy("reg_number", "version_no", *STATE)
         .agg(
             F.min("first_seq").alias("first_seq"),
             F.min_by("valid_from", "first_seq").alias("valid_from"),
-            F.max_by("next.valid_from", "first_seq").alias("valid_to"),
+            F.max_by("following.valid_from", "first_seq").alias("valid_to"),
             F.sum("reports").alias("reports"),
         )
         .withColumn("closed", F.col("valid_to").isNotNull())

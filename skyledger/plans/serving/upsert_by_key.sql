@@ -7,4 +7,5 @@ WITH offers AS (
 )
 SELECT r.*, inserted_on, writes
 FROM $latest_per_key r
-JOIN (SELECT reg_number, min(day) AS inserted_on, count(*) AS writes FROM taken GROUP BY ALL) USING (reg_number)
+JOIN (SELECT reg_number, min(day) AS inserted_on, count(*) AS writes FROM taken GROUP BY ALL)
+  USING (reg_number)

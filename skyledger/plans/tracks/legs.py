@@ -41,8 +41,15 @@ def build_legs(reports: DataFrame) -> DataFrame:
         "landed_s": (F.min, F.when(F.col("status") == LANDED, F.col("updated"))),
         "max_alt": (F.max, "alt"),
     }
-    points = one_per_second(positioned(reports), keys)
-    legs = summarize_runs(points, keys, "updated", MAX_GAP_S, ["lat", "lng"], measures, {"track_km": flown_km})
+    legs = summarize_runs(
+        one_per_second(positioned(reports), keys),
+        keys,
+        "updated",
+        MAX_GAP_S,
+        carry=["lat", "lng"],
+        measures=measures,
+        step_sums={"track_km": flown_km},
+    )
     return legs.drop("first", "last")
 
 

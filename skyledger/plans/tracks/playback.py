@@ -16,15 +16,15 @@ def resample(reports: DataFrame, every_s: int = 60, max_gap_s: int = 900) -> Dat
 
     A point yields the ticks from its own time up to, but not including, that of the next point.
     """
-    gap_s, offset_s = F.try_subtract("next.updated", "updated"), F.col("offset_s")
+    gap_s, offset_s = F.try_subtract("following.updated", "updated"), F.col("offset_s")
     first_offset = F.pmod(-F.pmod("updated", F.lit(every_s)), F.lit(every_s))
     last_offset = F.when(gap_s <= max_gap_s, gap_s - 1).otherwise(0)
     observed, share = offset_s == 0, offset_s / gap_s
-    lat, lng = interpolate(POSITION, Point.inside("next", "lng"), share)
-    between = {"lat": lat, "lng": lng, "alt": F.col("alt") + (F.col("next.alt") - F.col("alt")) * share}
+    lat, lng = interpolate(POSITION, Point.inside("following", "lng"), share)
+    between = {"lat": lat, "lng": lng, "alt": F.col("alt") + (F.col("following.alt") - F.col("alt")) * share}
     return (
         tracks(reports, "alt")
-        .with_neighbours(next=[*FIX, "alt"])
+        .with_neighbours(following=[*FIX, "alt"])
         .rows.where(first_offset <= last_offset)
         .withColumn("offset_s", F.explode(F.sequence(first_offset, last_offset, F.lit(every_s))))
         .select(

@@ -19,11 +19,11 @@ def daily_utilization(reports: DataFrame) -> DataFrame:
 
     Only plausible steps between two airborne points count, on the day on which they begin.
     """
-    step = Step(F.struct(*FIX), "next")
-    airborne = (F.col("status") == EN_ROUTE) & (F.col("next.status") == EN_ROUTE)
+    step = Step(F.struct(*FIX), "following")
+    airborne = (F.col("status") == EN_ROUTE) & (F.col("following.status") == EN_ROUTE)
     return (
         tracks(reports, "status")
-        .with_neighbours(next=[*FIX, "status"])
+        .with_neighbours(following=[*FIX, "status"])
         .rows.where(airborne & (step.seconds <= MAX_FLOWN_STEP_S) & (step.kmh <= MAX_SPEED_KMH))
         .groupBy("reg_number", floor_to("updated", DAY_S).alias("day_s"))
         .agg(
@@ -37,10 +37,10 @@ def daily_utilization(reports: DataFrame) -> DataFrame:
 def spikes(reports: DataFrame) -> DataFrame:
     """The track points that could neither have been reached nor left at a possible speed."""
     here = F.struct(*FIX)
-    speeds = (Step("previous", here).kmh.alias("in_kmh"), Step(here, "next").kmh.alias("out_kmh"))
+    speeds = (Step("previous", here).kmh.alias("in_kmh"), Step(here, "following").kmh.alias("out_kmh"))
     return (
         tracks(reports, "seq")
-        .with_neighbours(previous=FIX, next=FIX)
+        .with_neighbours(previous=FIX, following=FIX)
         .rows.select("seq", *FLIGHT, *FIX, *speeds)
         .where((F.col("in_kmh") > MAX_SPEED_KMH) & (F.col("out_kmh") > MAX_SPEED_KMH))
     )
@@ -51,11 +51,11 @@ def silent_cells(reports: DataFrame) -> DataFrame:
 
     A pause longer than ``MAX_SILENCE_S`` is taken for another flight and does not count.
     """
-    seconds = F.try_subtract("next.updated", "updated")
+    seconds = F.try_subtract("following.updated", "updated")
     is_gap = seconds > MAX_REGULAR_STEP_S
     return (
         tracks(reports, "status")
-        .with_neighbours(next=["updated"])
+        .with_neighbours(following=["updated"])
         .rows.where((F.col("status") == EN_ROUTE) & (seconds <= MAX_SILENCE_S))
         .groupBy(F.floor("lat").cast("int").alias("cell_lat"), F.floor("lng").cast("int").alias("cell_lon"))
         .agg(

@@ -45,9 +45,9 @@ def arrivals_board(reports: DataFrame, airports: DataFrame, places: int = 10) ->
 def tag_nearest_airport(reports: DataFrame, airports: DataFrame) -> DataFrame:
     """Each position's nearest airport, its distance, and whether the flight has filed it."""
     sites = located(airports).select("iata", "country_code", "lat", "lon")
-    return join_nearest(positioned(reports), POSITION, sites).select(
-        "seq", "nearest.iata", "nearest.country_code", "nearest.km", _is_filed("nearest.iata").alias("on_plan")
-    )
+    tagged = join_nearest(positioned(reports), POSITION, sites)
+    on_plan = _is_filed("nearest.iata").alias("on_plan")
+    return tagged.select("seq", "nearest.iata", "nearest.country_code", "nearest.km", on_plan)
 
 
 def vicinity_traffic(reports: DataFrame, airports: DataFrame, radius_km: float = VICINITY_KM) -> DataFrame:
@@ -56,7 +56,11 @@ def vicinity_traffic(reports: DataFrame, airports: DataFrame, radius_km: float =
     return (
         _near_airports(positioned(reports), airports, radius_km)
         .groupBy("iata", utc_hour_start("received_at").alias("hour_start"), "reg_number")
-        .agg(F.count("*").alias("reports"), F.max(_is_filed("iata")).alias("filed"), F.min("alt").alias("alt"))
+        .agg(
+            F.count("*").alias("reports"),
+            F.max(_is_filed("iata")).alias("filed"),
+            F.min("alt").alias("alt"),
+        )
         .groupBy("iata", "hour_start")
         .agg(
             F.sum("reports").alias("reports"),

@@ -7,7 +7,8 @@ WITH routes AS (
   GROUP BY ALL
 )
 SELECT airline_iata,
-  CAST(row_number() OVER (PARTITION BY airline_iata ORDER BY flights DESC, dep_iata, arr_iata) AS INT) AS place,
+  CAST(row_number() OVER (PARTITION BY airline_iata
+    ORDER BY flights DESC, dep_iata, arr_iata) AS INT) AS place,
   dep_iata, arr_iata, departure, arrival, flights,
   flights / sum(flights) OVER (PARTITION BY airline_iata) AS share
 FROM routes

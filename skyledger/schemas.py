@@ -72,6 +72,9 @@ RECORD = struct_of(
     }
 )
 
+# A row of the archive.
+REPORT = StructType([*struct_of({"seq": LongType(), "received_at": TimestampType()}), *RECORD])
+
 # The columns of a flight CSV file.
 CSV_RECORD = without(RECORD, "v_speed", "updated")
 

@@ -12,14 +12,15 @@ from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
 
-def read_api_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """One row per poll, with ``snapshot_id``, ``http_status`` and ``body``.
+def read_api_snapshots(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """One row per poll, with ``snapshot_id``, ``http_status`` and ``body``; at once or as a stream.
 
     A raw file is the body of one poll that was answered with status 200.
     """
+    reader = spark.readStream if stream else spark.read
     if _is_table(path):
-        return spark.read.parquet(path)
-    return spark.read.text(path, wholetext=True).select(
+        return reader.schema("snapshot_id bigint, http_status int, body string").parquet(path)
+    return reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("snapshot_id"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("body"),

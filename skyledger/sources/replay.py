@@ -1,7 +1,8 @@
 """Stored tables read as streams, to run a streaming job over history."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,18 +11,22 @@ from skyledger.sources.topic import FolderTopic
 from skyledger.storage.workspace import scratch_folder
 
 DEFAULT_BATCHES = 3
+MAX_ROWS_PER_COPIED_FILE = 60_000
 
 
-def table_as_topic(spark: SparkSession, path: str, batches: int = DEFAULT_BATCHES) -> FolderTopic:
+def table_as_topic(
+    spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = DEFAULT_BATCHES
+) -> FolderTopic:
     """A topic that delivers a Parquet table in about ``batches`` batches, in no particular order.
 
     A table with enough files is streamed where it lies; only one with too few is copied.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.parquet(path).select(*columns)
     files = len(table.inputFiles())
     if files < batches:
         path = scratch_folder(spark) / "rows"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_COPIED_FILE)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
     return FolderTopic(path, table.schema, files_per_batch=math.ceil(files / batches))
 
@@ -36,7 +41,7 @@ class Replay:
         self.topic = FolderTopic(self._folder / "delivered/*", rows.schema)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> "Replay":
+    def in_order(cls, rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> Self:
         """About equal instalments, each wholly later in the numeric ``order`` than the last."""
         shares = [cut / batches for cut in range(1, batches + 1)]
         cuts = rows.agg(F.percentile_approx(order, shares, 100 * batches)).first()[0] or []

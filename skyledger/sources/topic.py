@@ -1,8 +1,10 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,35 +48,42 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic of keyless messages. Spark's Kafka connector must be on the class path."""
+    """A Kafka topic of keyless messages. Spark's Kafka connector must be on the class path.
+
+    ``options`` go to the connector, for example ``startingOffsets`` or ``maxOffsetsPerTrigger``.
+    """
 
     servers: str
     name: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
     order: ClassVar[tuple[str, ...]] = ("sent_at", "partition", "offset")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Subscribe. A job without saved progress starts at the latest offsets."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-        records = spark.readStream.format("kafka").options(**options).load()
+        """Subscribe. By default, a job without saved progress starts at the latest offsets."""
+        records = spark.readStream.format(self.connector).options(**self._settings("subscribe")).load()
         return records.select(F.col("timestamp").alias("sent_at"), "partition", "offset", "value")
 
     def write(self, messages: DataFrame) -> None:
-        """Publish one message per row. Tasks send in parallel, so rows keep no order."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        messages.select("value").write.format("kafka").options(**options).save()
+        """Publish one message per row. Tasks send in parallel, so the rows of a call keep no order."""
+        writer = messages.select("value").write.format(self.connector).mode("append")
+        writer.options(**self._settings("topic")).save()
+
+    def _settings(self, name_option: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, name_option: self.name, **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
-    """The topic ``kafka://servers/name``, or else that in the folder ``location``.
+    """The topic ``kafka://servers/name?option=value``, or else that in the folder ``location``.
 
     A folder that ``publish`` did not make must hold ``seq``, ``sent_at`` and ``value``.
     """
     if location.startswith(_KAFKA):
-        servers, _, name = location.removeprefix(_KAFKA).partition("/")
-        return KafkaTopic(servers, name)
+        url = urlsplit(location)
+        return KafkaTopic(url.netloc, url.path.lstrip("/"), dict(parse_qsl(url.query)))
     folder = Folder(spark, location)
     if not folder.has(_DESCRIPTION):
         return FolderTopic(location)

@@ -25,6 +25,10 @@ class Folder:
         """Whether the folder holds an entry at that relative path."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry of the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match ``pattern``."""
         depth = pattern.count("/") + 1

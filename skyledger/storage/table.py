@@ -64,7 +64,9 @@ class StoredTable:
         newer rows whenever it holds for an older one.
         """
         manifest = self._manifest()
-        parts = [part if where is None else part.where(where) for part in self._parts(manifest)]
+        parts = [self._scan(manifest, part) for part in manifest.parts] or [self._scan(manifest)]
+        if where is not None:
+            parts = [part.where(where) for part in parts]
         return parts[0] if len(parts) == 1 else _merge(parts, manifest.key, manifest.order)
 
     def reset(self, schema: StructType) -> None:
@@ -91,12 +93,22 @@ class StoredTable:
         stored = StructType.fromJson(manifest.schema)
         if dict(rows.dtypes) != {each.name: each.dataType.simpleString() for each in stored}:
             raise ValueError(f"cannot upsert {rows.dtypes} into {stored.simpleString()}")
-        rows = rows.select(*stored.names)
-        if len(manifest.parts) < MAX_PARTS:
-            kept, added = manifest.parts, latest_per_key(rows, key, order)
-        else:
-            kept, added = [], _merge([*self._parts(manifest), rows], key, order)
-        self._commit(_Manifest(manifest.schema, kept, key, order, properties), added)
+        settled = self._settled_parts(manifest.parts)
+        rewritten = [self._scan(manifest, part) for part in manifest.parts[len(settled) :]]
+        added = _merge([*rewritten, rows.select(*stored.names)], key, order)
+        self._commit(_Manifest(manifest.schema, settled, key, order, properties), added)
+
+    def _settled_parts(self, parts: list[str]) -> list[str]:
+        """The parts that an upsert leaves alone: all, until there are too many.
+
+        Even then an old part stays if it outweighs all newer ones together, so a large table is
+        not rewritten for the sake of a few small batches.
+        """
+        if len(parts) < MAX_PARTS:
+            return parts
+        sizes = [self._folder.size(part) for part in parts]
+        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+        return parts[: next(outweighed, MAX_PARTS - 2)]
 
     def _versions(self) -> list[str]:
         return self._folder.glob("v[0-9]*")
@@ -111,9 +123,9 @@ class StoredTable:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         return _Manifest(**json.loads(self._folder.read_text(f"{version}/{_MANIFEST}")))
 
-    def _parts(self, manifest: _Manifest) -> list[DataFrame]:
+    def _scan(self, manifest: _Manifest, *parts: str) -> DataFrame:
         reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
-        return [reader.parquet(self._folder / v) for v in manifest.parts] or [reader.parquet()]
+        return reader.parquet(*(self._folder / part for part in parts))
 
     def _commit(self, manifest: _Manifest, rows: DataFrame | None) -> None:
         number = max((int(version[1:]) for version in self._versions()), default=0) + 1

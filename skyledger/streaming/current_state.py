@@ -10,11 +10,13 @@ from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import enrich_flights, flatten_points, to_serving_schema
 from skyledger.ingest.messages import decode_messages
 from skyledger.operators.latest import on_last_day
+from skyledger.plans.serving.dashboard import panel_data
 from skyledger.plans.serving.refresh import refresh, served_rows
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import read_airports
 from skyledger.sources.replay import Replay, table_as_topic
 from skyledger.sources.topic import Topic
+from skyledger.storage.search_index import SearchIndex
 from skyledger.storage.table import StoredTable
 from skyledger.storage.workspace import run_folder
 from skyledger.streaming.runner import finish, for_each_batch
@@ -25,7 +27,7 @@ _BEFORE_LAST_DAY, _LAST_DAY = 1, 2
 def start_current_state(
     messages: DataFrame,
     airports: DataFrame,
-    table: StoredTable,
+    table: StoredTable | SearchIndex,
     progress: str,
     order: Sequence[str] = ("seq",),
     labels: Sequence[str] = (),
@@ -39,7 +41,8 @@ def start_current_state(
     """
     flights = enrich_flights(decode_messages(messages), airports)
     served = to_serving_schema(flights, keep=[*order, *labels])
-    table.create_if_missing(served.schema)
+    if isinstance(table, StoredTable):
+        table.create_if_missing(served.schema)
     return for_each_batch(served, lambda rows: table.upsert(rows, ["reg_number"], order), progress, every)
 
 
@@ -108,6 +111,11 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_points(table.read())
 
 
+def saved_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data of every panel of the dashboard, over the table that the main job keeps."""
+    return panel_data(stream_current_state(spark, data_dir))
+
+
 def _last_day_apart(messages: DataFrame) -> Replay:
     last_day = on_last_day(messages, "sent_at")
     return Replay(messages, F.when(last_day, _LAST_DAY).otherwise(_BEFORE_LAST_DAY))

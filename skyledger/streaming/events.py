@@ -10,13 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, TimestampType
 
 from skyledger.functions.columns import floor_to
 from skyledger.functions.times import HOUR_S, MICROS_PER_S, utc_day, whole_seconds
 from skyledger.operators.asof import join_next_event
 from skyledger.operators.sequences import Sequences
-from skyledger.schemas import EN_ROUTE, FLIGHT, LANDED, ROUTE, SCHEDULED
+from skyledger.schemas import EN_ROUTE, FLIGHT, LANDED, REPORT, ROUTE, SCHEDULED, only, with_types
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.replay import Replay
 from skyledger.storage.daily import DailyLog
@@ -26,18 +26,29 @@ from skyledger.streaming.runner import cached, finish, once_per_ordered_batch
 
 SILENCE_US = 20 * 60 * MICROS_PER_S
 LONGEST_TRIP_US = 18 * HOUR_S * MICROS_PER_S
-
-STATUS_EVENT = (
-    "seq bigint, reg_number string, received_at timestamp, flight_icao string, old_status string, "
-    "status string, event string, previous_seq bigint, day date"
+_HEARD_US = "unix_micros(received_at) AS heard_us"
+
+STATUS_EVENT = with_types(
+    only(REPORT, "seq", "reg_number", "received_at", "flight_icao"),
+    old_status=StringType(),
+    status=StringType(),
+    event=StringType(),
+    previous_seq=LongType(),
+    day=DateType(),
 )
-ALERT = (
-    "seq bigint, reg_number string, flight_icao string, alert_at timestamp, "
-    "lat double, lng double, alt double, day date"
+ALERT = with_types(
+    only(REPORT, "seq", *FLIGHT),
+    alert_at=TimestampType(),
+    lat=DoubleType(),
+    lng=DoubleType(),
+    alt=DoubleType(),
+    day=DateType(),
 )
-PAIR = (
-    "scheduled_seq bigint, reg_number string, flight_icao string, dep_iata string, arr_iata string, "
-    "landed_seq bigint, elapsed_s bigint, precedence array<bigint>"
+PAIR = with_types(
+    only(REPORT, "seq", *FLIGHT, *ROUTE),
+    landed_seq=LongType(),
+    elapsed_s=LongType(),
+    precedence=ArrayType(LongType()),
 )
 
 
@@ -78,9 +89,7 @@ def start_lost_contact(
     The clock is the latest arrival of any report, so an alert does not wait for the aircraft to be
     heard again. ``state`` holds the last reports that may still turn into alerts.
     """
-    heard = reports.selectExpr(
-        "unix_micros(received_at) AS heard_us", "seq", "reg_number", "flight_icao", "status", "lat", "lng", "alt"
-    )
+    heard = reports.selectExpr(_HEARD_US, "seq", *FLIGHT, "status", "lat", "lng", "alt")
     state.create_if_missing(heard.schema)
     in_order = Window.partitionBy("reg_number").orderBy("slot")
     alert_at = F.timestamp_micros(F.col("heard_us") + SILENCE_US)
@@ -116,13 +125,13 @@ def start_departure_pairs(
     on_ground = (
         reports.where(F.col("status").isin(SCHEDULED, LANDED))
         .dropna(subset=FLIGHT)
-        .selectExpr("unix_micros(received_at) AS heard_us", "seq", *FLIGHT, *ROUTE, "status")
+        .selectExpr(_HEARD_US, "seq", *FLIGHT, *ROUTE, "status")
     )
     state.create_if_missing(on_ground.schema)
-    pairs.create_if_missing(StructType.fromDDL(PAIR))
+    pairs.create_if_missing(PAIR)
     landed_us, landed_seq = F.col("event.heard_us"), F.col("event.seq")
     described = [
-        F.col("seq").alias("scheduled_seq"),
+        "seq",
         *FLIGHT,
         *ROUTE,
         landed_seq.alias("landed_seq"),
@@ -138,7 +147,7 @@ def start_departure_pairs(
         )
         still_open = F.coalesce(landed_us, F.col("heard_us") + LONGEST_TRIP_US) >= stamp["clock"]
         with cached(matched):
-            pairs.upsert(matched.select(*described), ["scheduled_seq"], ["precedence"])
+            pairs.upsert(matched.select(*described), ["seq"], ["precedence"])
             state.replace(matched.where(still_open).select(*on_ground.columns), **stamp)
 
     return once_per_ordered_batch(on_ground, "heard_us", state, match, progress, every)
@@ -147,7 +156,7 @@ def start_departure_pairs(
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every take-off, landing and other change of status, in the order in which reports arrived."""
     out = run_folder(spark, "status-changes")
-    events = DailyLog(spark, f"{out}/events", "day", StructType.fromDDL(STATUS_EVENT))
+    events = DailyLog(spark, f"{out}/events", "day", STATUS_EVENT)
     state = StoredTable(spark, f"{out}/state")
     needed = ["seq", "received_at", "reg_number", "flight_icao", "status"]
     replay = Replay.in_order(Dataset(spark, data_dir).reports().select(needed), F.col("seq"))
@@ -159,7 +168,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airborne report after which its aircraft went unheard for more than twenty minutes."""
     out = run_folder(spark, "lost-contact")
-    alerts = DailyLog(spark, f"{out}/alerts", "day", StructType.fromDDL(ALERT))
+    alerts = DailyLog(spark, f"{out}/alerts", "day", ALERT)
     state = StoredTable(spark, f"{out}/state")
     needed = ["seq", "received_at", "reg_number", "flight_icao", "status", "lat", "lng", "alt"]
     reports = Dataset(spark, data_dir).reports().select(needed)
@@ -178,4 +187,4 @@ def stream_departure_arrival_pairs(spark: SparkSession, data_dir: str) -> DataFr
     replay = Replay.in_order(reports, F.unix_seconds("received_at"))
     for _ in replay.deliveries():
         finish(start_departure_pairs(replay.topic.read_stream(spark), pairs, state, f"{out}/progress"))
-    return pairs.read().drop("precedence")
+    return pairs.read().drop("precedence").withColumnRenamed("seq", "scheduled_seq")

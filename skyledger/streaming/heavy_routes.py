@@ -46,7 +46,7 @@ def heavy_routes(summary: StoredTable) -> DataFrame:
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest routes of the report stream, with their estimated numbers of reports."""
     out = run_folder(spark, "heavy-routes")
-    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"))
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"), ROUTE)
     summary = StoredTable(spark, f"{out}/summary")
     finish(start_heavy_routes(topic.read_stream(spark), summary, f"{out}/progress"))
     return heavy_routes(summary)

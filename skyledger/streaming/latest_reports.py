@@ -14,6 +14,8 @@ from skyledger.storage.workspace import run_folder
 from skyledger.streaming.report_time import MAX_AHEAD_S
 from skyledger.streaming.runner import finish, for_each_batch
 
+_COUNTED = ["reg_number", "seq", "airline_iata", "status", "speed"]
+
 
 def start_state_by_report_time(
     messages: DataFrame, table: StoredTable, progress: str, every: str | None = None
@@ -57,8 +59,7 @@ def start_live_counts(
         aircraft.upsert(rows, ["reg_number"], ["seq"])
         counts.replace(count(aircraft.read()))
 
-    placed = reports.dropna(subset=["lat", "lng"])
-    placed = placed.select("reg_number", "seq", "airline_iata", "status", "speed")
+    placed = reports.dropna(subset=["lat", "lng"]).select(_COUNTED)
     counts.create_if_missing(count(placed).schema)
     return for_each_batch(placed, store, progress, every)
 
@@ -75,7 +76,7 @@ def stream_state_by_report_time(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of aircraft for each airline and current status, once all reports are in."""
     out = run_folder(spark, "live-counts")
-    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"))
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"), [*_COUNTED, "lat", "lng"])
     aircraft, counts = StoredTable(spark, f"{out}/aircraft"), StoredTable(spark, f"{out}/counts")
     finish(start_live_counts(topic.read_stream(spark), aircraft, counts, f"{out}/progress"))
     return counts.read()

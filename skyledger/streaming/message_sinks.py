@@ -9,7 +9,7 @@ from skyledger.functions.times import utc_day, utc_hour_of_day
 from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import enrich_flights, flatten_points, is_complete
 from skyledger.ingest.messages import decode_messages
-from skyledger.plans.quality.messages import judge_messages
+from skyledger.plans.quality.messages import screen_messages
 from skyledger.schemas import ENVELOPE, MESSAGE, with_types
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.replay import Replay, table_as_topic
@@ -55,8 +55,8 @@ def start_quarantine(
             refused.append_new(rows.where(F.col("reason").isNotNull()))
             accepted.append_new(rows.where(F.col("reason").isNull()))
 
-    judged = judge_messages(messages, airports).withColumn("sent_day", utc_day("sent_at"))
-    return for_each_batch(judged.select(*REFUSED.names), store, progress, every)
+    screened = screen_messages(messages, airports).withColumn("sent_day", utc_day("sent_at"))
+    return for_each_batch(screened.select(*REFUSED.names), store, progress, every)
 
 
 def summarize_archive(archived: DataFrame) -> DataFrame:
@@ -71,6 +71,17 @@ def summarize_archive(archived: DataFrame) -> DataFrame:
     )
 
 
+def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that a subscriber receives from the topic: each delivery's size and checksum."""
+    out = run_folder(spark, "receipts")
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_messages"))
+    receipts = topic.read_stream(spark).selectExpr(
+        "seq", "sent_at", "octet_length(value) AS value_bytes", "md5(value) AS value_md5"
+    )
+    finish(append_to_folder(receipts, f"{out}/receipts", f"{out}/progress", every=None))
+    return spark.read.parquet(f"{out}/receipts")
+
+
 def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its airports and flight type, for consumers of single reports."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "enriched")

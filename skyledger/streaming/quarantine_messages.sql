@@ -5,5 +5,5 @@ SELECT DISTINCT * FROM (
       WHEN NOT has_position THEN 'no_position' WHEN bad_airport THEN 'bad_airport'
       WHEN reg_number IS NULL THEN 'no_reg_number' END AS reason,
     reg_number, coalesce(octet_length(value), 0) AS value_bytes
-  FROM $judged_messages)
+  FROM $screened_messages)
 WHERE reason IS NOT NULL

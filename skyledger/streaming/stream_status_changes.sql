@@ -1,6 +1,7 @@
 -- The reports whose status differs from their aircraft's one before.
 SELECT seq, reg_number, received_at, flight_icao, old_status, status,
-  CASE old_status || '>' || status WHEN 'scheduled>en-route' THEN 'takeoff' WHEN 'landed>en-route' THEN 'takeoff'
+  CASE old_status || '>' || status
+    WHEN 'scheduled>en-route' THEN 'takeoff' WHEN 'landed>en-route' THEN 'takeoff'
     WHEN 'en-route>landed' THEN 'landing' ELSE 'other' END AS event,
   previous_seq
 FROM (

@@ -22,7 +22,9 @@ from skyledger.streaming.report_time import MAX_AHEAD_S, is_timely
 from skyledger.streaming.runner import append_to_folder, finish, for_each_batch
 
 MAX_DELAY_S = HOUR_S
-DEFAULT_DISORDER_S = HOUR_S
+
+# A replay is in arrival order, so any allowance for disorder loses nothing.
+REPLAY_DISORDER_S = 60
 
 
 def start_traffic_windows(
@@ -31,7 +33,7 @@ def start_traffic_windows(
     table: StoredTable,
     untimely_path: str,
     progress: str,
-    max_disorder_s: int | None = DEFAULT_DISORDER_S,
+    max_disorder_s: int | None = None,
     every: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Count timely reports by flight type and quarter hour; append the others to a side folder."""
@@ -57,7 +59,7 @@ def start_inbound_windows(
     reports: DataFrame,
     table: StoredTable,
     progress: str,
-    max_disorder_s: int | None = DEFAULT_DISORDER_S,
+    max_disorder_s: int | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Count the reports and different aircraft bound for each airport in sliding hours.
@@ -85,8 +87,8 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     airports, table = pinned_airport_lookup(data.airports()), StoredTable(spark, f"{out}/windows")
     replay = Replay.in_order(data.reports(), F.unix_seconds("received_at"))
     for _ in replay.deliveries():
-        reports = replay.topic.read_stream(spark)
-        finish(*start_traffic_windows(reports, airports, table, f"{out}/untimely", f"{out}/progress"))
+        stream, untimely, progress = replay.topic.read_stream(spark), f"{out}/untimely", f"{out}/progress"
+        finish(*start_traffic_windows(stream, airports, table, untimely, progress, REPLAY_DISORDER_S))
     return table.read()
 
 
@@ -97,7 +99,8 @@ def stream_inbound_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Dataset(spark, data_dir).reports().select("received_at", "status", "arr_iata", "reg_number")
     replay = Replay.in_order(reports, F.unix_seconds("received_at"))
     for _ in replay.deliveries():
-        finish(start_inbound_windows(replay.topic.read_stream(spark), table, f"{out}/progress"))
+        stream = replay.topic.read_stream(spark)
+        finish(start_inbound_windows(stream, table, f"{out}/progress", REPLAY_DISORDER_S))
     return table.read()
 
 

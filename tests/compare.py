@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with those of DuckDB and of plain Python."""
 
 import datetime
 import math
@@ -44,11 +44,25 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, types and rows as the statement gives. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return actual.num_rows
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start to run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def great_circle_km(start: tuple[float, float], end: tuple[float, float]) -> float:
+    """The distance between two (lat, lon) pairs, in plain Python."""
+    north, east = math.radians(end[0] - start[0]), math.radians(end[1] - start[1])
+    narrowing = math.cos(math.radians(start[0])) * math.cos(math.radians(end[0]))
+    haversine = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
+    return 2 * 6371 * math.asin(math.sqrt(min(1, haversine)))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
