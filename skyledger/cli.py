@@ -18,7 +18,7 @@ from skyledger.sources.files import read_airports
 from skyledger.sources.topic import open_topic
 from skyledger.storage.search_index import SearchIndex, index_mapping
 from skyledger.storage.table import StoredTable
-from skyledger.streaming.current_state import run_current_state, start_current_state
+from skyledger.streaming.current_state import run_current_state, start_indexing
 from skyledger.streaming.end_to_end import csv_files_to_table, snapshots_to_table
 from skyledger.streaming.producer import follow_snapshots
 from skyledger.streaming.runner import finish
@@ -60,14 +60,12 @@ def stream_to_index(
     """Keep one search index document per aircraft up to date from a topic."""
     source, airports = open_topic(spark, topic), pinned_airport_lookup(read_airports(spark, airport_file))
     messages, target = source.read_stream(spark), SearchIndex(nodes, index)
-    finish(start_current_state(messages, airports, target, progress, source.order, every=every))
+    finish(start_indexing(messages, airports, target, progress, source.order, every=every))
 
 
 def wipe(spark: SparkSession, table: str) -> None:
     """Empty the table of current aircraft. A stream that feeds it keeps its progress."""
-    stored = StoredTable(spark, table)
-    if stored.exists():
-        stored.reset(stored.read().schema)
+    refresh(StoredTable(spark, table))
 
 
 def rebuild(spark: SparkSession, archive: str, airport_file: str, table: str) -> None:

@@ -1,9 +1,10 @@
 """Helpers for writing column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -17,8 +18,13 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def floor_to(number: ColumnOrName, step: int) -> Column:
-    """An integer rounded down to a multiple of ``step``, exactly and for negative values too."""
-    return as_column(number) - F.pmod(number, F.lit(step))
+    """An integer rounded down to a multiple of ``step``, exactly; null if that would overflow."""
+    return F.try_subtract(number, F.pmod(number, F.lit(step)))
+
+
+def nulls_for_absent(schema: StructType, present: Sequence[str]) -> dict[str, Column]:
+    """A typed null for each field of ``schema`` that is not among the ``present`` columns."""
+    return {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
 
 
 def evaluated_once(expression: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.columns import nulls_for_absent
 from skyledger.functions.text import parse_json_object, to_json_with_nulls
 from skyledger.schemas import MESSAGE, RECORD
 
@@ -16,10 +17,9 @@ def reshape_flights(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``lat`` and ``lng`` become ``position``, which is never null itself. Absent fields become null
     and unknown ones are dropped.
     """
-    absent = {f.name: F.lit(None).cast(f.dataType) for f in RECORD if f.name not in records.columns}
     position = F.struct("lat", F.col("lng").alias("lon")).alias("position")
     fields = [position if name == "lat" else name for name in RECORD.names if name != "lng"]
-    return records.withColumns(absent).select(*keep, *fields)
+    return records.withColumns(nulls_for_absent(RECORD, records.columns)).select(*keep, *fields)
 
 
 def encode_messages(flights: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -38,7 +38,11 @@ def drop_copies(rows: DataFrame, identity: str) -> DataFrame:
     return latest_per_key(rows, [identity], [identity], keep_null_keys=True)
 
 
+def last_day(rows: DataFrame, timestamp: str) -> Column:
+    """The last UTC day that occurs in ``rows``, as a constant. Finding it takes one pass."""
+    return F.lit(rows.agg(utc_day(F.max(timestamp))).first()[0]).cast("date")
+
+
 def on_last_day(rows: DataFrame, timestamp: str) -> Column:
-    """A test for the last UTC day that occurs in ``rows``. Finding that day takes one pass."""
-    last_day = rows.agg(utc_day(F.max(timestamp))).first()[0]
-    return utc_day(timestamp) == F.lit(last_day).cast("date")
+    """Whether a row falls on the ``last_day`` of ``rows``."""
+    return utc_day(timestamp) == last_day(rows, timestamp)

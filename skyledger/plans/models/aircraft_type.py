@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.latest import on_last_day, top_per_key
+from skyledger.functions.times import utc_day
+from skyledger.operators.latest import last_day, top_per_key
 from skyledger.plans.models.plausible import plausible
 from skyledger.schemas import EN_ROUTE
 from skyledger.sources.dataset import Dataset
@@ -62,8 +63,8 @@ def predict_aircraft_type(spark: SparkSession, data_dir: str) -> DataFrame:
     The prediction is null only if no earlier aircraft has a type to learn from.
     """
     reports = Dataset(spark, data_dir).reports()
-    aircraft = materialize(flying_habits(reports).withColumnRenamed("first_heard", "received_at"))
-    teaches = F.col("label").isNotNull() & ~on_last_day(reports, "received_at")
+    aircraft = materialize(flying_habits(reports))
+    teaches = F.col("label").isNotNull() & (utc_day("first_heard") < last_day(reports, "received_at"))
     examples, others = aircraft.where(teaches), aircraft.where(~teaches)
     if examples.isEmpty():
         return others.select("reg_number", "label", F.lit(None).cast("string").alias("predicted"))

@@ -6,6 +6,8 @@ is then weighed by clues such as whether the aircraft points at it. What a clue
 by counting how often true and false candidates show it.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ from skyledger.storage.workspace import materialize, run_folder, write_and_read
 # How much a flight says about the way back, compared with a flight on that way itself.
 RETURN_WEIGHT = 0.5
 
+# In logarithms of odds: the worth of a clue never seen, and of the airline having flown the route.
+UNSEEN_CLUE_WORTH = -3.0
+SAME_AIRLINE_WORTH = 1.0
+
+# A clue is a pair of grades, each below this number. The highest grade means "not known".
+GRADES = 16
+
 _OBSERVED = ["seq", "dep_iata", "airline_iata", "lat", "lng", "alt", "dir", "v_speed"]
 
 
@@ -50,7 +59,7 @@ def train(cases: DataFrame, airports: DataFrame, path: str) -> None:
     links.select("dep_iata", "candidate", "airline_iata").distinct().write.parquet(f"{path}/airlines")
 
     is_true = F.col("candidate") == F.col("arr_iata")
-    odds = (F.count_if(is_true) + 0.05) / (F.count_if(~is_true) + 1)
+    odds = (F.count_if(is_true) + math.exp(UNSEEN_CLUE_WORTH)) / (F.count_if(~is_true) + 1)
     shown = _with_candidates(examples, path).withColumn("clue", F.explode(F.array(*_clues())))
     shown.groupBy("clue").agg(F.log(odds).alias("worth")).write.parquet(f"{path}/clues")
 
@@ -61,11 +70,12 @@ def predict(cases: DataFrame, path: str) -> DataFrame:
     An origin that the model has never seen gets the commonest destination.
     """
     spark = cases.sparkSession
-    # There are at most a few thousand clue numbers, whatever the size of the data.
-    worths = spark.read.parquet(f"{path}/clues").agg(F.map_from_entries(F.collect_list(F.struct("*"))))
+    # The map has at most 2 * GRADES ** 2 entries, whatever the size of the data.
+    clues = spark.read.parquet(f"{path}/clues")
+    worths = clues.agg(F.map_from_entries(F.collect_list(F.struct("clue", "worth")))).scalar()
     commonest = spark.read.parquet(f"{path}/destinations").agg(_best("cases")).scalar()
-    airlines = spark.read.parquet(f"{path}/airlines").withColumn("same_airline", F.lit(1))
-    evidence = sum(F.coalesce(F.try_element_at(worths.scalar(), clue), F.lit(-3.0)) for clue in _clues())
+    airlines = spark.read.parquet(f"{path}/airlines").withColumn("same_airline", F.lit(SAME_AIRLINE_WORTH))
+    evidence = sum(F.coalesce(F.try_element_at(worths, clue), F.lit(UNSEEN_CLUE_WORTH)) for clue in _clues())
     return (
         _with_candidates(cases.select(*_OBSERVED), path)
         .join(broadcast_if_small(airlines), ["dep_iata", "candidate", "airline_iata"], "left")
@@ -98,13 +108,14 @@ def _clues() -> list[Column]:
     """Two numbered observations about a candidate: its direction, and its distance."""
 
     def octave(value: Column) -> Column:
-        return F.coalesce(F.floor(F.log2(1 + value)), F.lit(15))
+        return F.coalesce(F.floor(F.log2(1 + value)), F.lit(GRADES - 1))
 
     origin, target = Point.inside("origin"), Point.inside("target")
-    off_heading = F.abs(turn_deg("dir", bearing_deg(POSITION, target)))
+    heading = F.when(F.col("dir").between(0, 360), F.col("dir"))
+    off_heading = F.abs(turn_deg(heading, bearing_deg(POSITION, target)))
     off_course = F.abs(turn_deg(bearing_deg(origin, POSITION), "course"))
     v_speed, height = plausible("v_speed"), F.floor(F.zeroifnull(plausible("alt")) / 2000)
     phase = F.when(v_speed < -1, 2 + height).when(v_speed > 1, 1).otherwise(0)
-    direction = 16 * octave(off_heading) + octave(off_course)
-    distance = 16 * phase + octave(distance_km(POSITION, target))
-    return [direction, 256 + distance]
+    direction = GRADES * octave(off_heading) + octave(off_course)
+    distance = GRADES * phase + octave(distance_km(POSITION, target))
+    return [direction, GRADES**2 + distance]

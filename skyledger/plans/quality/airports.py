@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import Point, on_globe
 from skyledger.functions.text import empty_to_null
-from skyledger.ingest.airports import airport_lookup, type_airports
+from skyledger.ingest.airports import airport_cells, airport_lookup, dedupe_airports, type_airports
 from skyledger.operators.quantiles import cumulative_counts, quantile
 from skyledger.plans.positions import positioned
 from skyledger.schemas import LANDED, SCHEDULED
@@ -58,15 +58,31 @@ def airport_faults(cells: DataFrame, reports: DataFrame) -> DataFrame:
         "no_country": empty_to_null("country_code").isNull(),
         "no_name": empty_to_null("name").isNull(),
     }
-    found = F.array_compact(F.array(*(F.when(test, fault) for fault, test in faults.items())))
     last_lines = cells.groupBy("iata").agg(F.max("line_no").alias("last_line_no"))
-    codes = reports.select(F.explode(F.array_distinct(F.array("dep_iata", "arr_iata"))).alias("iata"))
-    return (
-        type_airports(cells)
-        .join(last_lines, "iata", "left")
-        .join(codes.groupBy("iata").count(), "iata", "left")
-        .select("line_no", F.explode(found).alias("fault"), "iata", F.zeroifnull("count").alias("reports"))
-    )
+    lines = type_airports(cells).join(last_lines, "iata", "left")
+    return _with_reports(lines.select("line_no", _each_that_holds(faults).alias("fault"), "iata"), reports)
+
+
+def edition_changes(in_use: DataFrame, upcoming: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per code and way in which two lookups differ on it, with the reports that use it."""
+
+    def edition(airports: DataFrame, name: str) -> DataFrame:
+        texts = (empty_to_null(text).alias(text) for text in ("name", "country_code"))
+        return airports.select("iata", F.struct(*texts, F.struct("lat", "lon").alias("place")).alias(name))
+
+    def differs(field: str) -> Column:
+        return old.isNotNull() & new.isNotNull() & ~old[field].eqNullSafe(new[field])
+
+    old, new = F.col("old"), F.col("new")
+    changes = {
+        "added": old.isNull(),
+        "removed": new.isNull(),
+        "renamed": differs("name"),
+        "moved": differs("place"),
+        "other_country": differs("country_code"),
+    }
+    both = edition(in_use, "old").join(edition(upcoming, "new"), "iata", "full")
+    return _with_reports(both.select("iata", _each_that_holds(changes).alias("change")), reports)
 
 
 def unknown_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +95,21 @@ def airport_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults of the airport file, and how many reports each faulty airport touches."""
     data = Dataset(spark, data_dir)
     return airport_faults(data.airports(), data.reports())
+
+
+def airport_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next edition of the airport file would change, to check before it is applied."""
+    data = Dataset(spark, data_dir)
+    upcoming = dedupe_airports(airport_cells(data.airport_csv_lines()))
+    return edition_changes(dedupe_airports(data.airports()), upcoming, data.reports())
+
+
+def _each_that_holds(tests: dict[str, Column]) -> Column:
+    return F.explode(F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items()))))
+
+
+def _with_reports(findings: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the number of reports that have a finding's ``iata`` at either end."""
+    codes = reports.select(F.explode(F.array_distinct(F.array("dep_iata", "arr_iata"))).alias("iata"))
+    counted = findings.join(codes.groupBy("iata").count(), "iata", "left")
+    return counted.select(*findings.columns, F.zeroifnull("count").alias("reports"))

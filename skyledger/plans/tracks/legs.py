@@ -107,29 +107,29 @@ def efficiency(legs: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def inbound_peaks(legs: DataFrame) -> DataFrame:
-    """For each airport, the most legs inbound at once, and for how long any was.
+def airborne_peaks(legs: DataFrame, by: str) -> DataFrame:
+    """For each value of ``by``, the most legs in the air at once, and for how long any was.
 
     A sweep over the net change of each second replaces any pairing of overlapping legs.
     """
     spans = legs.withColumn("until_s", F.coalesce("landed_s", "end_s")).where("until_s > airborne_s")
     changes = (
-        spans.selectExpr("arr_iata", "stack(2, airborne_s, 1, until_s, -1) AS (second, change)")
-        .groupBy("arr_iata", "second")
+        spans.selectExpr(by, "stack(2, airborne_s, 1, until_s, -1) AS (second, change)")
+        .groupBy(by, "second")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
     )
-    inbound, second = F.col("inbound"), F.col("second")
+    aloft, second = F.col("aloft"), F.col("second")
     # Busy time is the sum of the seconds at which it ends, less that of those at which it begins.
-    ends_busy_time = (inbound == 0).cast("int") - (inbound == F.col("change")).cast("int")
+    ends_busy_time = (aloft == 0).cast("int") - (aloft == F.col("change")).cast("int")
     return (
-        Sequences.by_width(changes, ["arr_iata"], ["second"], CHUNK_S)
-        .with_totals(running={"inbound": (F.sum, "change")})
-        .rows.groupBy("arr_iata")
+        Sequences.by_width(changes, [by], ["second"], CHUNK_S)
+        .with_totals(running={"aloft": (F.sum, "change")})
+        .rows.groupBy(by)
         .agg(
             F.sum("begun").alias("legs"),
-            F.max(inbound).alias("peak"),
-            F.min_by(second, F.struct(-inbound, second)).alias("peak_s"),
-            F.sum(ends_busy_time * second).alias("busy_s"),
+            F.max(aloft).alias("peak"),
+            F.min_by(second, F.struct(-aloft, second)).alias("peak_s"),
+            F.sum(ends_busy_time * second.cast("decimal(19, 0)")).try_cast("long").alias("busy_s"),
         )
     )
 
@@ -141,8 +141,7 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long aircraft stay on the ground at each airport."""
-    legs = build_legs(Dataset(spark, data_dir).reports())
-    return turnarounds(materialize(legs.drop("track_km")))
+    return turnarounds(_leg_times(Dataset(spark, data_dir)))
 
 
 def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +152,14 @@ def route_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_inbound_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of flights in the air towards each airport at one time."""
-    legs = build_legs(Dataset(spark, data_dir).reports())
-    return inbound_peaks(materialize(legs.drop("track_km")))
+    return airborne_peaks(_leg_times(Dataset(spark, data_dir)), by="arr_iata")
+
+
+def shared_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registrations that fly several legs at once, of which the served table shows only one."""
+    peaks = airborne_peaks(_leg_times(Dataset(spark, data_dir)), by="reg_number")
+    return peaks.where(F.col("peak") > 1).drop("busy_s")
+
+
+def _leg_times(data: Dataset) -> DataFrame:
+    return materialize(build_legs(data.reports()).drop("track_km"))

@@ -27,12 +27,11 @@ class SearchIndex:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "es"
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        """Index the served fields of each key's latest row, with the one key column as its id.
+    def upsert(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
+        """Index the served fields of each key's latest row, with the key as its id.
 
         Unlike a stored table, an index cannot tell a stale row: across calls, the last write wins.
         """
-        (id_column,) = key
-        settings = {"es.nodes": self.nodes, "es.resource": self.name, "es.mapping.id": id_column}
-        documents = latest_per_key(rows, key, order).select(*SERVED.names)
+        settings = {"es.nodes": self.nodes, "es.resource": self.name, "es.mapping.id": key}
+        documents = latest_per_key(rows, [key], order).select(*SERVED.names)
         documents.write.format(self.connector).options(**settings | dict(self.options)).mode("append").save()

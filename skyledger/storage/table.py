@@ -4,7 +4,7 @@ Every write goes to a new numbered folder and takes effect when its manifest app
 lists the folders that make up the table, so a reader never sees half a write and a failed write
 leaves the previous version in place. An upsert stores only its own rows; they are merged with the
 older folders on reading, and for good once enough folders have piled up. A table has one writer
-at a time.
+at a time; a write that finds itself overtaken fails.
 """
 
 import json
@@ -69,9 +69,9 @@ class StoredTable:
             parts = [part.where(where) for part in parts]
         return parts[0] if len(parts) == 1 else _merge(parts, manifest.key, manifest.order)
 
-    def reset(self, schema: StructType) -> None:
+    def reset(self, schema: StructType, **properties: Any) -> None:
         """Start over with no rows and the given schema, whether or not the table exists."""
-        self._commit(_Manifest(schema.jsonValue()), None)
+        self._commit(_Manifest(schema.jsonValue(), properties=properties), None)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -128,12 +128,15 @@ class StoredTable:
         return reader.parquet(*(self._folder / part for part in parts))
 
     def _commit(self, manifest: _Manifest, rows: DataFrame | None) -> None:
+        previous = self._newest_version()
         number = max((int(version[1:]) for version in self._versions()), default=0) + 1
         version = f"v{number:010d}"
         folder = self._written[version] = OwnFolder(self._spark, self._folder / version)
         if rows is not None:
             rows.write.mode("append").parquet(folder.path)
             manifest.parts.append(version)
+        if self._newest_version() != previous:
+            raise RuntimeError(f"another writer changed {self._folder.path} during this write")
         folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
 
         self._retained.append({version, *manifest.parts})

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from skyledger.functions.columns import nulls_for_absent
 from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import enrich_flights, flatten_points, to_serving_schema
 from skyledger.ingest.messages import decode_messages
 from skyledger.operators.latest import on_last_day
 from skyledger.plans.serving.dashboard import panel_data
 from skyledger.plans.serving.refresh import refresh, served_rows
+from skyledger.schemas import SERVED
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.files import read_airports
 from skyledger.sources.replay import Replay, table_as_topic
@@ -27,7 +30,7 @@ _BEFORE_LAST_DAY, _LAST_DAY = 1, 2
 def start_current_state(
     messages: DataFrame,
     airports: DataFrame,
-    table: StoredTable | SearchIndex,
+    table: StoredTable,
     progress: str,
     order: Sequence[str] = ("seq",),
     labels: Sequence[str] = (),
@@ -36,14 +39,30 @@ def start_current_state(
     """Decode, validate and enrich each message, and upsert it into ``table`` by registration.
 
     The message that is greatest in the ``order`` columns supplies an aircraft's whole row, so the
-    size, order and repetition of batches make no difference. No aircraft is ever deleted. The
-    ``labels`` are further columns of ``messages`` to store.
+    size, order and repetition of batches make no difference. No aircraft is ever deleted: rows from
+    the archive or another kind of topic stay until a message replaces them. The ``labels`` are
+    further columns of ``messages`` to store.
     """
-    flights = enrich_flights(decode_messages(messages), airports)
-    served = to_serving_schema(flights, keep=[*order, *labels])
-    if isinstance(table, StoredTable):
-        table.create_if_missing(served.schema)
-    return for_each_batch(served, lambda rows: table.upsert(rows, ["reg_number"], order), progress, every)
+    served = to_serving_schema(enrich_flights(decode_messages(messages), airports), keep=[*order, *labels])
+    _take_over(table, served.schema, list(order))
+
+    def store(rows: DataFrame) -> None:
+        table.upsert(rows, ["reg_number"], order, ordered_by=list(order))
+
+    return for_each_batch(served, store, progress, every)
+
+
+def start_indexing(
+    messages: DataFrame,
+    airports: DataFrame,
+    index: SearchIndex,
+    progress: str,
+    order: Sequence[str] = ("seq",),
+    every: str | None = None,
+) -> StreamingQuery:
+    """The main job with a search index in place of the table: one document per registration."""
+    served = to_serving_schema(enrich_flights(decode_messages(messages), airports), keep=order)
+    return for_each_batch(served, lambda rows: index.upsert(rows, "reg_number", order), progress, every)
 
 
 def run_current_state(
@@ -97,18 +116,17 @@ def restart_after_wipe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table filled from the archive and then kept current from the topic.
-
-    The two sources number their rows independently. ``origin`` therefore leads the order, and as
-    "topic" sorts after "archive", any message outranks every archived report.
-    """
+    """The table filled from the archive and then kept current from the topic, which outranks it."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "backfill")
     airports, table = pinned_airport_lookup(data.airports()), StoredTable(spark, f"{out}/table")
-    table.replace(served_rows(data.reports(), airports).select(F.lit("archive").alias("origin"), "*"))
-    topic = table_as_topic(spark, data.path("flight_messages"))
-    messages = topic.read_stream(spark).withColumn("origin", F.lit("topic"))
-    finish(start_current_state(messages, airports, table, f"{out}/progress", ["origin", "seq"]))
-    return flatten_points(table.read())
+
+    def sourced(rows: DataFrame, origin: str) -> DataFrame:
+        return rows.withColumn("source", F.struct(F.lit(origin).alias("origin"), "seq"))
+
+    table.replace(sourced(served_rows(data.reports(), airports), "archive"))
+    messages = sourced(table_as_topic(spark, data.path("flight_messages")).read_stream(spark), "topic")
+    finish(start_current_state(messages, airports, table, f"{out}/progress", labels=["source"]))
+    return flatten_points(table.read().select("source.*", *SERVED.names))
 
 
 def saved_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +134,20 @@ def saved_dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_data(stream_current_state(spark, data_dir))
 
 
+def _take_over(table: StoredTable, schema: StructType, order: list[str]) -> None:
+    """Ready the table for this stream.
+
+    Each source numbers its rows in its own way. Rows from another one therefore get null in the
+    ``order`` columns, which ranks them below every message.
+    """
+    if not table.exists():
+        table.reset(schema, ordered_by=order)
+    elif table.properties().get("ordered_by") != order:
+        rows = table.read().drop(*order)
+        unranked = rows.withColumns(nulls_for_absent(schema, rows.columns))
+        table.replace(unranked.select(*schema.names), ordered_by=order)
+
+
 def _last_day_apart(messages: DataFrame) -> Replay:
     last_day = on_last_day(messages, "sent_at")
     return Replay(messages, F.when(last_day, _LAST_DAY).otherwise(_BEFORE_LAST_DAY))

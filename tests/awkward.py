@@ -72,8 +72,8 @@ def _record(rng: random.Random, second: int = 0) -> dict:
         "flight_number": rng.choice(["0042", "42"]),
         "flight_icao": rng.choice(["XXA1", "XXA2", ""]),
         "flight_iata": "XA1",
-        "dep_icao": "KAAA",
-        "dep_iata": rng.choice(CODES),
+        "dep_iata": (origin := rng.choice(CODES)),
+        "dep_icao": f"K{origin.strip().upper()}",
         "arr_icao": "KBBB",
         "arr_iata": rng.choice(CODES),
         "airline_icao": rng.choice(["XXA", "xxa", ""]),

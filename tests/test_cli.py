@@ -72,6 +72,14 @@ def test_a_table_is_rebuilt_updated_and_exported(spark, run, stored, tmp_path, c
     assert ("International",) in values(spark.read.parquet(str(tmp_path / "panels")), "bucket")
 
 
+def test_any_message_outranks_the_archive_that_the_table_was_rebuilt_from(run, stored, tmp_path):
+    write_dataset(tmp_path / "data", flight_reports=[report(900), report(901, reg_number="N2")])
+    run("rebuild", archive="data/flight_reports.parquet", airport_file="airports.csv", table="out/table")
+    save_poll(tmp_path / "in/1.json", record(alt=1))
+    run("snapshots-to-table", snapshots="in", airport_file="airports.csv", out="out")
+    assert stored("out/table", "reg_number", "alt") == [("N1", 1), ("N2", 10000)]
+
+
 def test_any_listed_query_can_be_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

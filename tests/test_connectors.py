@@ -16,7 +16,7 @@ from pyspark.sql.datasource import (
 from skyledger.schemas import SERVED
 from skyledger.sources.topic import open_topic
 from skyledger.storage.search_index import SearchIndex, index_mapping
-from skyledger.streaming.current_state import start_current_state
+from skyledger.streaming.current_state import start_indexing
 from skyledger.streaming.runner import finish
 from tests.tables import at, frame, message, message_json
 
@@ -78,7 +78,7 @@ def test_messages_go_to_kafka_without_a_key(spark, topic, written):
 def test_the_latest_message_across_partitions_is_indexed(spark, topic, airports, written, tmp_path):
     index = SearchIndex("c:3", "aircraft", connector="stand_in")
     messages = topic.read_stream(spark)
-    finish(start_current_state(messages, airports, index, f"{tmp_path}/progress", topic.order))
+    finish(start_indexing(messages, airports, index, f"{tmp_path}/progress", topic.order))
     ((options, document),) = written()
     assert options == {"es.nodes": "c:3", "es.resource": "aircraft", "es.mapping.id": "reg_number"}
     assert list(document) == SERVED.names

@@ -10,7 +10,7 @@ from skyledger.functions.times import DAY_S, MICROS_PER_S
 from skyledger.plans.serving.dashboard import PANELS
 from skyledger.plans.serving.expiry import expire
 from skyledger.plans.serving.export import export_documents, export_index_documents
-from skyledger.plans.serving.history import load_history
+from skyledger.plans.serving.history import daily_states, load_history
 from skyledger.plans.serving.refresh import reenrich, refresh, served_rows
 from skyledger.schemas import SERVED
 from skyledger.sqlfiles import load_sql
@@ -18,7 +18,7 @@ from skyledger.storage.daily import DailyLog
 from skyledger.storage.table import StoredTable
 from skyledger.streaming.current_state import saved_dashboard_panels
 from tests.compare import assert_matches_sql, run_sql
-from tests.tables import START_S, frame, report, values
+from tests.tables import START_S, at, frame, report, values
 
 
 @pytest.fixture
@@ -68,6 +68,13 @@ def test_history_from_overlapping_loads_equals_that_from_one(spark, table, awkwa
     assert_matches_sql(table.read().drop("closed"), load_sql("aircraft_state_history"), awkward_dir)
 
 
+def test_one_day_can_be_recomputed_on_its_own(spark):
+    reports = [report(1), report(2, DAY_S, reg_number="N2"), report(3, 2 * DAY_S)]
+    tuesday = at(DAY_S).date()
+    states = daily_states(frame(spark, "flight_reports", reports), [tuesday])
+    assert values(states, "state_day", "seq", "days_silent") == [(tuesday, 1, 1), (tuesday, 2, 0)]
+
+
 def test_documents_and_refused_rows_are_written_apart(spark, serve, tmp_path):
     served = serve(report(1), report(2, reg_number="", lat=91.0), report(3, reg_number="N3", lng=-181.0))
     export_documents(served, str(tmp_path))

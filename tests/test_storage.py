@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.storage import table as table_module
@@ -54,6 +55,14 @@ def test_a_failed_write_leaves_the_previous_table(spark, rows, tmp_path):
     assert upsert(table, rows(("N1", 2, 200))) == [("N1", 2, 200)]
 
 
+def test_a_write_that_another_writer_overtakes_fails(spark, rows, tmp_path, monkeypatch):
+    slow, fast = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: fast.reset(rows().schema, by="fast"))
+    with pytest.raises(RuntimeError, match="another writer"):
+        slow.replace(rows(("N1", 1, 100)))
+    assert slow.properties() == {"by": "fast"}
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_reset(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(rows(("N1", 1, 100)))
