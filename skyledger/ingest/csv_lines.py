@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
-from skyledger.functions.text import split_cells
+from skyledger.functions.text import empty_to_null, split_cells
 from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import materialize
 
@@ -61,10 +61,13 @@ class CsvLines:
         if stops is not None:
             blocks = blocks.join(stops.selectExpr("file_id", "line_no AS stop_no"), "file_id", "left")
             wanted &= F.col("stop_no").isNull() | (F.col("line_no") < F.col("stop_no"))
-        picked = (f"nullif(get(cells, places[{i}]), '') AS `{name}`" for i, name in enumerate(self._names))
+        # As one array: an expression per name would make a generated method too large for the JIT.
+        picked = F.transform("places", lambda place: empty_to_null(F.get("cells", place)))
+        named = (f"picked[{i}] AS `{name}`" for i, name in enumerate(self._names))
         return (
             self._lines.join(broadcast_if_small(blocks), ["file_id", "block"])
             .where(wanted)
             .select("file_id", "line_no", "places", evaluated_once(split_cells("line")).alias("cells"))
-            .selectExpr("file_id", "line_no", *picked)
+            .select("file_id", "line_no", evaluated_once(picked).alias("picked"))
+            .selectExpr("file_id", "line_no", *named)
         )

@@ -72,8 +72,8 @@ def _record(rng: random.Random, second: int = 0) -> dict:
         "flight_number": rng.choice(["0042", "42"]),
         "flight_icao": rng.choice(["XXA1", "XXA2", ""]),
         "flight_iata": "XA1",
-        "dep_iata": (origin := rng.choice(CODES)),
-        "dep_icao": f"K{origin.strip().upper()}",
+        "dep_icao": "KAAA",
+        "dep_iata": rng.choice(CODES),
         "arr_icao": "KBBB",
         "arr_iata": rng.choice(CODES),
         "airline_icao": rng.choice(["XXA", "xxa", ""]),
@@ -93,6 +93,7 @@ def _reports(rng: random.Random, count: int) -> list[dict]:
         leg |= {"reg_number": "ZZ-ANON", "flight_icao": "HOT1"} if hot else {}
         second, origin = clocks.get(leg["reg_number"], (rng.randrange(0, 600, 30), "AAA"))
         leg["dep_iata"] = rng.choice([origin, origin, leg["dep_iata"]])
+        leg["dep_icao"] = "K" + (leg["dep_iata"] or "AAA").strip().upper()
         circles = rng.random() < 0.2
         for step in range(rng.randrange(1, 16)):
             second += rng.choice([60, 120] if circles else STEPS_S)
