@@ -62,7 +62,7 @@ def is_json_object(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     well_formed = (
-        F.ltrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
+        F.btrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
         & F.is_valid_utf8(text)
         & F.from_json(_framed(text), "reached_end boolean", STRICT_JSON)["reached_end"]
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once
 from skyledger.functions.geo import Point, on_globe
 from skyledger.functions.text import parse_decimal
 from skyledger.ingest.csv_lines import CsvLines
@@ -16,7 +17,8 @@ AIRPORT_HEADER = ("iata", "Name", "country_code", "lat", "lon")
 
 def airport_cells(lines: DataFrame) -> DataFrame:
     """The ``line_no`` and five text cells of each data line of one airport CSV file."""
-    cells = CsvLines(lines.withColumn("file_id", F.lit(0)), AIRPORT_HEADER).cells()
+    # A plain constant would be folded away, and Spark would warn of a window without partitions.
+    cells = CsvLines(lines.withColumn("file_id", evaluated_once(F.lit(0))), AIRPORT_HEADER).cells()
     return cells.select("line_no", *(F.col(name).alias(name.lower()) for name in AIRPORT_HEADER))
 
 

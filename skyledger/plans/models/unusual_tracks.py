@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.ingest.airports import airport_lookup
-from skyledger.operators.sequences import Sequences
+from skyledger.operators.quantiles import cumulative_counts
 from skyledger.plans.models.paths import LEG, bow, mid_route_median, path_points
 from skyledger.plans.models.plausible import plausible
 from skyledger.schemas import ROUTE
@@ -74,7 +74,8 @@ def route_norms(traits: DataFrame) -> DataFrame:
 def rank_legs(traits: DataFrame, norms: DataFrame) -> DataFrame:
     """The legs in the order for review: ``score`` is the largest deviation, in spreads.
 
-    ``reason`` names that trait, and the ``_z`` columns give each trait's signed deviation.
+    ``reason`` names that trait, and the ``_z`` columns give each trait's signed deviation. Legs
+    with equal scores share a ``place``.
     """
     z = F.expr("(value - usual) / if(value < usual, below, above)")
     scored = materialize(
@@ -87,9 +88,9 @@ def rank_legs(traits: DataFrame, norms: DataFrame) -> DataFrame:
             F.max("route_legs").alias("route_legs"),
         )
     )
-    by_score = Sequences.by_quantile(scored, keys=[], order=["score", *LEG])
-    ranked = by_score.with_totals(running={"place": (F.sum, F.lit(1))}, backwards=True)
-    return ranked.rows.select("place", *scored.columns)
+    places = cumulative_counts(scored, keys=[], value="score")
+    places = places.selectExpr("score", "rows_in_all - rows_up_to + 1 AS place")
+    return scored.join(places, "score").select("place", *scored.columns)
 
 
 def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

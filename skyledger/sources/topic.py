@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.schemas import ENVELOPE
 from skyledger.storage.filesystem import Folder
 
 _KAFKA = "kafka://"
@@ -25,7 +24,7 @@ class FolderTopic:
     """
 
     path: str
-    schema: StructType = field(default_factory=lambda: ENVELOPE)
+    schema: StructType
     order: tuple[str, ...] = ("seq",)
     files_per_batch: int | None = None
 
@@ -79,14 +78,14 @@ Topic = FolderTopic | KafkaTopic
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic ``kafka://servers/name?option=value``, or else that in the folder ``location``.
 
-    A folder that ``publish`` did not make must hold ``seq``, ``sent_at`` and ``value``.
+    A folder that ``publish`` did not make must already hold files with ``seq`` and ``value``.
     """
     if location.startswith(_KAFKA):
         url = urlsplit(location)
         return KafkaTopic(url.netloc, url.path.lstrip("/"), dict(parse_qsl(url.query)))
     folder = Folder(spark, location)
     if not folder.has(_DESCRIPTION):
-        return FolderTopic(location)
+        return FolderTopic(location, spark.read.parquet(location).schema)
     described = json.loads(folder.read_text(_DESCRIPTION))
     return FolderTopic(location, StructType.fromDDL(described["schema"]), tuple(described["order"]))
 

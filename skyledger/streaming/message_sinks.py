@@ -12,7 +12,7 @@ from skyledger.ingest.messages import decode_messages
 from skyledger.plans.quality.messages import screen_messages
 from skyledger.schemas import ENVELOPE, MESSAGE, with_types
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import Replay, table_as_topic
+from skyledger.sources.replay import table_as_topic
 from skyledger.storage.daily import DailyLog
 from skyledger.storage.workspace import run_folder
 from skyledger.streaming.runner import append_to_folder, cached, finish, for_each_batch
@@ -95,9 +95,8 @@ def archive_messages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly summary of the daily archive that the topic is streamed into."""
     out = run_folder(spark, "archive")
     archive = DailyLog(spark, f"{out}/messages", "sent_day", ARCHIVED)
-    replay = Replay.in_order(Dataset(spark, data_dir).messages(), F.col("seq"))
-    for _ in replay.deliveries():
-        finish(start_archive(replay.topic.read_stream(spark), archive, f"{out}/progress"))
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_messages"))
+    finish(start_archive(topic.read_stream(spark), archive, f"{out}/progress"))
     return summarize_archive(archive.read())
 
 

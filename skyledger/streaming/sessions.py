@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.columns import floor_to
 from skyledger.functions.times import DAY_S
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import Replay
+from skyledger.sources.replay import table_as_topic
 from skyledger.storage.table import StoredTable
 from skyledger.storage.workspace import run_folder
 from skyledger.streaming.report_time import is_timely
@@ -57,10 +57,9 @@ def stream_contact_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's periods of contact, which a silence of more than half an hour separates."""
     out = run_folder(spark, "sessions")
     table = StoredTable(spark, f"{out}/sessions")
-    reports = Dataset(spark, data_dir).reports().select("received_at", "reg_number", "updated", "alt")
-    replay = Replay.in_order(reports, F.unix_seconds("received_at"))
-    for _ in replay.deliveries():
-        finish(start_contact_sessions(replay.topic.read_stream(spark), table, f"{out}/progress"))
+    needed = ["received_at", "reg_number", "updated", "alt"]
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"), needed)
+    finish(start_contact_sessions(topic.read_stream(spark), table, f"{out}/progress"))
     return current_sessions(table)
 
 

@@ -15,7 +15,7 @@ from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import lookup_airports
 from skyledger.schemas import EN_ROUTE
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import Replay
+from skyledger.sources.replay import Replay, table_as_topic
 from skyledger.storage.table import StoredTable
 from skyledger.storage.workspace import run_folder
 from skyledger.streaming.report_time import MAX_AHEAD_S, is_timely
@@ -85,10 +85,9 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic, international and unknown traffic for each quarter hour of report time."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "traffic-windows")
     airports, table = pinned_airport_lookup(data.airports()), StoredTable(spark, f"{out}/windows")
-    replay = Replay.in_order(data.reports(), F.unix_seconds("received_at"))
-    for _ in replay.deliveries():
-        stream, untimely, progress = replay.topic.read_stream(spark), f"{out}/untimely", f"{out}/progress"
-        finish(*start_traffic_windows(stream, airports, table, untimely, progress, REPLAY_DISORDER_S))
+    # With three small rows of state per quarter hour, no window need ever be forgotten.
+    reports = table_as_topic(spark, data.path("flight_reports")).read_stream(spark)
+    finish(*start_traffic_windows(reports, airports, table, f"{out}/untimely", f"{out}/progress"))
     return table.read()
 
 

@@ -154,7 +154,8 @@ def test_corridors_are_told_apart_and_drawn(spark, two_corridors_dir):
 
 def test_odd_flights_lead_the_ranking_and_a_false_position_does_not(spark, two_corridors_dir):
     ranked = score_unusual_tracks(spark, two_corridors_dir).orderBy("place").collect()
-    assert [row.place for row in ranked] == list(range(1, 54))
+    assert len(ranked) == 53
+    assert all(row.place == 1 + sum(other.score > row.score for other in ranked) for row in ranked)
     leaders = {row.reg_number: row.reason for row in ranked[:3]}
     assert leaders == {"DETOUR": "path", "LOW": "altitude", "SLOW": "speed"}
     assert ranked[2].score > 5 > 2 > ranked[3].score

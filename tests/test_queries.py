@@ -6,13 +6,24 @@ from pyspark.sql import DataFrameWriter
 from skyledger.catalog import all_queries
 from skyledger.operators.broadcast import MAX_BYTES_SETTING
 from skyledger.sqlfiles import load_sql, sql_paths
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import TABLES, assert_matches_sql, physical_plan
 
 WITH_SQL = [name for name in all_queries() if name in sql_paths()]
 WITHOUT_SQL = [name for name in all_queries() if name not in sql_paths()]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+@pytest.fixture(scope="module")
+def scattered_dir(spark, awkward_dir, tmp_path_factory):
+    """The awkward tables as folders of several files, with the reports partitioned by a column."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for table in TABLES:
+        writer = spark.read.parquet(f"{awkward_dir}/{table}.parquet").repartition(4).write
+        by = ["speed"] if table == "flight_reports" else []
+        writer.partitionBy(*by).parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def run_scalably(spark, monkeypatch):
     """Runs a query, and fails if it or a table that it writes pairs all rows or calls Python per row."""
@@ -63,6 +74,14 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, settings, awkwa
     assert_matches_sql(result, load_sql(name), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["stream_current_state", "archive_messages_by_day", "stream_contact_sessions", "stream_live_counts"],
+)
+def test_tables_of_many_files_give_the_same_streams(spark, awkward_dir, scattered_dir, name):
+    assert_matches_sql(all_queries()[name](spark, scattered_dir), load_sql(name), awkward_dir)
+
+
 def test_lookup_reads_three_columns_and_shuffles_no_report(spark, sample_dir):
     plan = physical_plan(all_queries()["lookup_airports"](spark, sample_dir))
     assert "ReadSchema: struct<seq:bigint,dep_iata:string,arr_iata:string>" in plan
