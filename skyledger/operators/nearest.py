@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import evaluated_once
 from skyledger.functions.geo import Point, distance_km, unit_vector
 from skyledger.operators.broadcast import broadcast_if_small
+from skyledger.operators.latest import top_per_key
 from skyledger.storage.workspace import materialize
 
 # The sizes of cells in degrees; each divides the one before. A cell is split while it has more
@@ -38,12 +39,14 @@ def join_nearest(rows: DataFrame, point: Point, sites: DataFrame) -> DataFrame:
         km = distance_km(point, Point.inside(site))
         return F.struct(km.alias("km"), *(site[name].alias(name) for name in details))
 
+    # Sites at one spot could never rule each other out, so only the one that wins the tie is indexed.
+    index = materialize(_candidate_index(top_per_key(sites, ["lat", "lon"], details, 1).drop("place")))
     # Of the nested cells around a position, exactly one is in the index.
     cells = F.array(*(_cell_number(F.lit(size), lat, lon) for size in CELL_DEGREES))
     nearest = evaluated_once(F.array_min(F.transform("_sites", measured)))
     return (
         rows.withColumn("_cell", F.explode(cells))
-        .join(broadcast_if_small(materialize(_candidate_index(sites))), "_cell")
+        .join(broadcast_if_small(index), "_cell")
         .select(*rows.columns, nearest.alias("nearest"))
     )
 

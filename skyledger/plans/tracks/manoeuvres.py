@@ -48,27 +48,34 @@ def circling(reports: DataFrame) -> DataFrame:
 def encounters(reports: DataFrame) -> DataFrame:
     """One row per two aircraft with reports that are close in place, altitude and time.
 
-    Reports meet on a grid of all three, so only true neighbours are ever compared.
+    Reports meet on a grid of all three, so only neighbours are compared. The commonest registration
+    may be a placeholder that crowds its cells. It appears on one side of the join only, where it
+    still meets all others but never itself.
     """
     aloft = positioned(reports).where((F.col("updated") > 0) & (F.col("alt") >= ENCOUNTER_FLOOR_M))
-    fixes = aloft.dropna(subset="reg_number").select("reg_number", *FIX, "alt").distinct()
-    earlier, later = (fixes.toDF(*(f"{side}_{name}" for name in fixes.columns)) for side in "ab")
-    half_s = ENCOUNTER_S // 2
-    bands = [Band("a_updated", F.col("b_updated") - half_s, half_s), Band("a_alt", "b_alt", ENCOUNTER_M)]
+    aloft = aloft.dropna(subset="reg_number").select("reg_number", *FIX, "alt")
+    commonest = aloft.groupBy("reg_number").count().agg(F.max_by("reg_number", "count")).first()[0]
+
+    left, right = (aloft.distinct().toDF(*(f"{side}_{name}" for name in aloft.columns)) for side in "ab")
     a, b = F.col("a_reg_number"), F.col("b_reg_number")
-    # Two reports of the same second meet in both roles, and only one of those may count.
-    counted_once = F.when(F.col("a_updated") == F.col("b_updated"), a < b).otherwise(a != b)
-    close = (F.col("km") < ENCOUNTER_KM) & (F.abs(F.col("a_alt") - F.col("b_alt")) < ENCOUNTER_M)
     pairs = join_within(
-        earlier, Point("a_lat", "a_lng"), later, Point("b_lat", "b_lng"), ENCOUNTER_KM, bands, cell_reaches=6
+        left,
+        Point("a_lat", "a_lng"),
+        right.where(b != commonest),
+        Point("b_lat", "b_lng"),
+        ENCOUNTER_KM,
+        bands=[Band("a_updated", "b_updated", ENCOUNTER_S), Band("a_alt", "b_alt", ENCOUNTER_M)],
+        cell_reaches=6,
     )
+    counted_once = (a == commonest) | (a < b)
+    close = (F.col("km") < ENCOUNTER_KM) & (F.abs(F.col("a_alt") - F.col("b_alt")) < ENCOUNTER_M)
     return (
         pairs.where(counted_once & close)
         .groupBy(F.least(a, b).alias("reg_a"), F.greatest(a, b).alias("reg_b"))
         .agg(
             F.count("*").alias("report_pairs"),
-            F.min("a_updated").alias("first_s"),
-            F.max("b_updated").alias("last_s"),
+            F.min(F.least("a_updated", "b_updated")).alias("first_s"),
+            F.max(F.greatest("a_updated", "b_updated")).alias("last_s"),
             F.min("km").alias("min_km"),
         )
     )

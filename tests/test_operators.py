@@ -19,6 +19,7 @@ from skyledger.operators.proximity import Band, join_within
 from skyledger.operators.quantiles import cumulative_counts, quantile
 from skyledger.operators.sequences import Sequences
 from skyledger.operators.simplify import simplify
+from skyledger.plans.tracks.manoeuvres import encounters
 from skyledger.plans.tracks.playback import simplify_tracks
 from skyledger.sqlfiles import load_sql
 from skyledger.storage.workspace import materialize
@@ -99,7 +100,7 @@ def test_the_next_event_is_strictly_later_and_within_reach(spark, rng):
 
 
 def test_the_nearest_site_is_exact_everywhere(spark, rng):
-    places = [*scattered(rng, 40, 0.2), *scattered(rng, 10, 15), (10.0, 10.0), (10.0, 12.0), (10.0, 12.0)]
+    places = [*scattered(rng, 40, 0.2), *scattered(rng, 10, 15), (10.0, 10.0), *[(10.0, 12.0)] * 300]
     sites = [(f"S{n:03d}", *place) for n, place in enumerate(places)]
     anywhere = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(500)]
     points = [*anywhere, *scattered(rng, 100, 0.3), (0.0, 180.0), (0.0, -180.0), (90.0, 5.0), (10.0, 11.0)]
@@ -128,6 +129,17 @@ def test_a_proximity_join_finds_each_pair_once(spark, rng, cell_reaches):
     ]
 
 
+def test_a_crowd_under_one_registration_is_not_compared_with_itself(spark):
+    crowd = spark.range(200_001).selectExpr(
+        "if(id = 0, 'N1', 'ZZ-ANON') AS reg_number",
+        "1L AS updated",
+        "id / 1e7 AS lat",
+        "0D AS lng",
+        "9000D AS alt",
+    )
+    assert values(encounters(crowd), "reg_a", "reg_b", "report_pairs") == [("N1", "ZZ-ANON", 200_000)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain, hub = [(n, n + 1) for n in range(1500)], [(5000, n) for n in range(2000, 4000)]
     links = materialize(both_ways(table_of(spark, "source target", [*chain, *hub, (9000, 9000)])))
