@@ -5,10 +5,10 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import all_queries
-from skyledger.ingest.airports import airport_lookup, pinned_airport_lookup
+from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import flatten_points
 from skyledger.plans.feeds.producers import publish_csv_files, publish_snapshots
 from skyledger.plans.serving.dashboard import panel_data
@@ -20,6 +20,13 @@ from skyledger.storage.search_index import SearchIndex, index_mapping
 from skyledger.storage.table import StoredTable
 from skyledger.streaming.current_state import run_current_state, start_indexing
 from skyledger.streaming.end_to_end import csv_files_to_table, snapshots_to_table
+from skyledger.streaming.message_sinks import (
+    archive_log,
+    quarantine_logs,
+    start_archive,
+    start_enriched_output,
+    start_quarantine,
+)
 from skyledger.streaming.producer import follow_snapshots
 from skyledger.streaming.runner import finish
 
@@ -58,11 +65,33 @@ def stream_to_index(
     every: str | None = None,
 ) -> None:
     """Keep one search index document per aircraft up to date from a topic."""
-    source, airports = open_topic(spark, topic), pinned_airport_lookup(read_airports(spark, airport_file))
+    source, airports = open_topic(spark, topic), _airports(spark, airport_file)
     messages, target = source.read_stream(spark), SearchIndex(nodes, index)
     finish(start_indexing(messages, airports, target, progress, source.order, every=every))
 
 
+def enrich(
+    spark: SparkSession, topic: str, airport_file: str, out: str, progress: str, every: str | None = None
+) -> None:
+    """Append every valid message of a topic, enriched, to a folder."""
+    messages = open_topic(spark, topic).read_stream(spark)
+    finish(start_enriched_output(messages, _airports(spark, airport_file), out, progress, every))
+
+
+def archive_topic(spark: SparkSession, topic: str, out: str, progress: str, every: str | None = None) -> None:
+    """Store each message of a topic once, in daily folders."""
+    messages = open_topic(spark, topic).read_stream(spark)
+    finish(start_archive(messages, archive_log(spark, out), progress, every))
+
+
+def quarantine(
+    spark: SparkSession, topic: str, airport_file: str, out: str, progress: str, every: str | None = None
+) -> None:
+    """Sort the messages of a topic into those that the main job accepts and those that it drops."""
+    messages, airports = open_topic(spark, topic).read_stream(spark), _airports(spark, airport_file)
+    finish(start_quarantine(messages, airports, *quarantine_logs(spark, out), progress, every))
+
+
 def wipe(spark: SparkSession, table: str) -> None:
     """Empty the table of current aircraft. A stream that feeds it keeps its progress."""
     refresh(StoredTable(spark, table))
@@ -70,13 +99,13 @@ def wipe(spark: SparkSession, table: str) -> None:
 
 def rebuild(spark: SparkSession, archive: str, airport_file: str, table: str) -> None:
     """Replace the table of current aircraft by the latest reports of the archive."""
-    airports = airport_lookup(read_airports(spark, airport_file))
+    airports = _airports(spark, airport_file)
     refresh(StoredTable(spark, table), served_rows(spark.read.parquet(archive), airports))
 
 
 def update_airports(spark: SparkSession, airport_file: str, table: str) -> None:
     """Apply a new edition of the airport file to the table of current aircraft."""
-    changed = reenrich(StoredTable(spark, table), pinned_airport_lookup(read_airports(spark, airport_file)))
+    changed = reenrich(StoredTable(spark, table), _airports(spark, airport_file))
     print(f"{changed.count()} aircraft changed")
 
 
@@ -108,6 +137,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-to-index": stream_to_index,
     "snapshots-to-table": snapshots_to_table,
     "csv-to-table": csv_files_to_table,
+    "enrich": enrich,
+    "archive": archive_topic,
+    "quarantine": quarantine,
     "wipe": wipe,
     "rebuild": rebuild,
     "update-airports": update_airports,
@@ -130,6 +162,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         COMMANDS[command](SparkSession.builder.appName(f"skyledger {command}").getOrCreate(), **arguments)
 
 
+def _airports(spark: SparkSession, airport_file: str) -> DataFrame:
+    return pinned_airport_lookup(read_airports(spark, airport_file))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="Flight data jobs for Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

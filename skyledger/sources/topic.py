@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from skyledger.storage.filesystem import Folder
 
 _KAFKA = "kafka://"
+_MAX_KAFKA_PARTITIONS = 100_000
 _DESCRIPTION = "_topic.json"
 
 
@@ -49,6 +50,7 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic of keyless messages. Spark's Kafka connector must be on the class path.
 
+    ``seq`` combines offset and partition: it identifies a message, but orders only one partition's.
     ``options`` go to the connector, for example ``startingOffsets`` or ``maxOffsetsPerTrigger``.
     """
 
@@ -56,12 +58,13 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
-    order: ClassVar[tuple[str, ...]] = ("sent_at", "partition", "offset")
+    order: ClassVar[tuple[str, ...]] = ("sent_at", "seq")
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. By default, a job without saved progress starts at the latest offsets."""
         records = spark.readStream.format(self.connector).options(**self._settings("subscribe")).load()
-        return records.select(F.col("timestamp").alias("sent_at"), "partition", "offset", "value")
+        seq = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+        return records.select(seq.alias("seq"), F.col("timestamp").alias("sent_at"), "value")
 
     def write(self, messages: DataFrame) -> None:
         """Publish one message per row. Tasks send in parallel, so the rows of a call keep no order."""

@@ -22,6 +22,19 @@ REFUSED = with_types(ACCEPTED, reason=StringType())
 ARCHIVED = with_types(StructType([*ENVELOPE, *MESSAGE]), sent_day=DateType())
 
 
+def archive_log(spark: SparkSession, path: str) -> DailyLog:
+    """The archive of messages at ``path``."""
+    return DailyLog(spark, path, "sent_day", ARCHIVED)
+
+
+def quarantine_logs(spark: SparkSession, path: str) -> tuple[DailyLog, DailyLog]:
+    """The accepted and the refused messages under ``path``."""
+    return (
+        DailyLog(spark, f"{path}/accepted", "sent_day", ACCEPTED),
+        DailyLog(spark, f"{path}/refused", "sent_day", REFUSED),
+    )
+
+
 def start_enriched_output(
     messages: DataFrame, airports: DataFrame, path: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -94,7 +107,7 @@ def enrich_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_messages_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """An hourly summary of the daily archive that the topic is streamed into."""
     out = run_folder(spark, "archive")
-    archive = DailyLog(spark, f"{out}/messages", "sent_day", ARCHIVED)
+    archive = archive_log(spark, f"{out}/messages")
     topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_messages"))
     finish(start_archive(topic.read_stream(spark), archive, f"{out}/progress"))
     return summarize_archive(archive.read())
@@ -105,8 +118,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     data, out = Dataset(spark, data_dir), run_folder(spark, "quarantine")
     messages = table_as_topic(spark, data.path("flight_messages")).read_stream(spark)
     airports = pinned_airport_lookup(data.airports())
-    accepted = DailyLog(spark, f"{out}/accepted", "sent_day", ACCEPTED)
-    refused = DailyLog(spark, f"{out}/refused", "sent_day", REFUSED)
+    accepted, refused = quarantine_logs(spark, out)
     finish(start_quarantine(messages, airports, accepted, refused, f"{out}/progress"))
     value_bytes = F.zeroifnull(F.octet_length("value")).cast("long").alias("value_bytes")
     return refused.read().select("seq", "sent_at", "reason", "reg_number", value_bytes)

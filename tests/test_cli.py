@@ -8,7 +8,7 @@ from skyledger.catalog import all_queries
 from skyledger.cli import main
 from skyledger.schemas import CSV_RECORD
 from skyledger.storage.table import StoredTable
-from tests.tables import AIRPORT_FILE, csv_line, record, report, values, write_dataset
+from tests.tables import AIRPORT_FILE, csv_line, frame, message, record, report, values, write_dataset
 
 
 @pytest.fixture
@@ -80,6 +80,18 @@ def test_any_message_outranks_the_archive_that_the_table_was_rebuilt_from(run, s
     assert stored("out/table", "reg_number", "alt") == [("N1", 1), ("N2", 10000)]
 
 
+def test_three_consumers_share_a_topic(spark, run, tmp_path):
+    delivered = frame(spark, "flight_messages", [message(1), message(1), message(2, lat=None)])
+    delivered.write.parquet(str(tmp_path / "topic"))
+    run("enrich", topic="topic", airport_file="airports.csv", out="enriched", progress="progress/1")
+    run("archive", topic="topic", out="archived", progress="progress/2")
+    run("quarantine", topic="topic", airport_file="airports.csv", out="sorted", progress="progress/3")
+
+    expected = {"enriched": [1, 1], "archived": [1, 2], "sorted/accepted": [1], "sorted/refused": [2]}
+    for path, seqs in expected.items():
+        assert [seq for (seq,) in values(spark.read.parquet(str(tmp_path / path)), "seq")] == seqs
+
+
 def test_any_listed_query_can_be_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())

@@ -123,8 +123,8 @@ def test_the_enriched_output_keeps_repeats_and_survives_restarts(spark, messages
     assert values(spark.read.parquet(messages.path("out")), "seq") == [(1,), (1,), (2,)]
 
 
-def test_the_archive_stores_a_message_once_however_late_its_copy_comes(messages, tmp_path, crash_and_replay):
-    archive = messages.log("archive", "sent_day", message_sinks.ARCHIVED)
+def test_the_archive_stores_a_message_once_however_late_its_copy(spark, messages, tmp_path, crash_and_replay):
+    archive = message_sinks.archive_log(spark, messages.path("archive"))
 
     def start(stream):
         return message_sinks.start_archive(stream, archive, messages.progress)
@@ -136,9 +136,8 @@ def test_the_archive_stores_a_message_once_however_late_its_copy_comes(messages,
     assert days == ["sent_day=2024-03-04", "sent_day=2024-04-03"]
 
 
-def test_each_message_goes_to_one_side_of_the_quarantine(messages, airports, crash_and_replay):
-    accepted = messages.log("accepted", "sent_day", message_sinks.ACCEPTED)
-    refused = messages.log("refused", "sent_day", message_sinks.REFUSED)
+def test_each_message_goes_to_one_side_of_the_quarantine(spark, messages, airports, crash_and_replay):
+    accepted, refused = message_sinks.quarantine_logs(spark, messages.path("quarantine"))
 
     def start(stream):
         return message_sinks.start_quarantine(stream, airports, accepted, refused, messages.progress)
