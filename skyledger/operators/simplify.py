@@ -102,38 +102,46 @@ def _split(
 
 
 def _thin_trails(trails: pa.Array, tolerance_km: float) -> pa.Array:
-    """Thin lists of structs that begin with time, latitude and longitude, all lists at once."""
+    """Thin lists of structs that begin with time, latitude and longitude, all lists at once.
+
+    The lists are laid end to end, and a stretch is a pair of indices into that one array.
+    """
     points = trails.flatten()
     offsets = trails.offsets.to_numpy() - trails.offsets[0].as_py()
-    time, lat, lon = (points.field(i).to_numpy().astype(float) for i in range(3))
+    fixes = np.array([points.field(i).to_numpy() for i in range(3)], dtype=float)
     starts, ends = offsets[:-1], offsets[1:] - 1
     keep = np.zeros(len(points), dtype=bool)
     keep[starts] = keep[ends] = True
 
     while (has_inner := ends - starts > 1).any():
         starts, ends = starts[has_inner], ends[has_inner]
-        sizes = ends - starts - 1
-        bounds = np.cumsum(sizes) - sizes
-        a, b = np.repeat(starts, sizes), np.repeat(ends, sizes)
-        inner = a + 1 + np.arange(sizes.sum()) - np.repeat(bounds, sizes)
-
-        share = (time[inner] - time[a]) / (time[b] - time[a])
-        east = lon[b] - lon[a]
-        east = np.where(east > 180, east - 360, np.where(east <= -180, east + 360, east))
-        expected_lat, expected_lon = lat[a] + (lat[b] - lat[a]) * share, lon[a] + east * share
-        error = _distance_km(lat[inner], lon[inner], expected_lat, expected_lon)
-
-        worst = np.maximum.reduceat(error, bounds)
-        earliest_worst = np.minimum.reduceat(np.where(error == np.repeat(worst, sizes), inner, b), bounds)
-        too_far = worst > tolerance_km
-        cuts = earliest_worst[too_far]
+        worst, error_km = _worst_points(fixes, starts, ends)
+        starts, cuts, ends = (indices[error_km > tolerance_km] for indices in (starts, worst, ends))
         keep[cuts] = True
-        starts, ends = np.concatenate([starts[too_far], cuts]), np.concatenate([cuts, ends[too_far]])
+        starts, ends = np.concatenate([starts, cuts]), np.concatenate([cuts, ends])
 
     kept_before = np.concatenate([[0], np.cumsum(keep)])
     return pa.ListArray.from_arrays(pa.array(kept_before[offsets], pa.int32()), points.filter(keep))
 
 
+def _worst_points(fixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the index of its earliest inner point with the greatest error, and that error."""
+    time, lat, lon = fixes
+    # The inner points of all stretches in a row, each beside the ends a and b of its own stretch.
+    sizes = ends - starts - 1
+    bounds = np.cumsum(sizes) - sizes
+    a, b = np.repeat(starts, sizes), np.repeat(ends, sizes)
+    inner = a + 1 + np.arange(sizes.sum()) - np.repeat(bounds, sizes)
+
+    share = (time[inner] - time[a]) / np.maximum(time[b] - time[a], 1)
+    east = lon[b] - lon[a]
+    east = np.where(east > 180, east - 360, np.where(east <= -180, east + 360, east))
+    error = _distance_km(lat[inner], lon[inner], lat[a] + (lat[b] - lat[a]) * share, lon[a] + east * share)
+
+    greatest = np.maximum.reduceat(error, bounds)
+    return np.minimum.reduceat(np.where(error == np.repeat(greatest, sizes), inner, b), bounds), greatest
+
+
 def _distance_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
     north, east = np.sin(np.radians(lat2 - lat1) / 2) ** 2, np.sin(np.radians(lon2 - lon1) / 2) ** 2
     haversine = north + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * east

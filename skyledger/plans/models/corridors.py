@@ -26,6 +26,8 @@ KERNEL = [1, 6, 15, 20, 15, 6, 1]
 WAYPOINTS = 12
 MAX_STRAY = 0.1
 
+_CORRIDOR = [*ROUTE, "hill"]
+
 
 def assign_corridors(points: DataFrame) -> DataFrame:
     """One row per leg seen in mid-route, with its ``bow`` and the ``hill`` that it belongs to."""
@@ -50,36 +52,38 @@ def assign_corridors(points: DataFrame) -> DataFrame:
     return legs.join(hills, [*ROUTE, "bin"]).drop("bin")
 
 
+def mean_paths(points: DataFrame, legs: DataFrame) -> DataFrame:
+    """For each hill of ``assign_corridors``, the ``waypoints`` of its legs' mean path, in order."""
+    # Positions are averaged as vectors, so that a path may cross longitude 180.
+    x, y, z = map(F.avg, unit_vector(POSITION))
+    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    on_arch = F.abs(F.col("offset") - F.col("bow") * arch()) <= MAX_STRAY
+    return (
+        points.join(legs.drop("direct_km"), LEG)
+        .where((F.col("progress") > 0) & (F.col("progress") < 1) & on_arch)
+        .groupBy(*_CORRIDOR, F.floor(F.col("progress") * WAYPOINTS).alias("number"))
+        .agg(F.struct(lat.alias("lat"), lon.alias("lon")).alias("centre"))
+        .groupBy(_CORRIDOR)
+        .agg(F.sort_array(F.collect_list(F.struct("number", "centre")))["centre"].alias("waypoints"))
+    )
+
+
 def route_corridors(reports: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per corridor, numbered from the route's busiest.
+    """One row per corridor between two located airports, numbered from the route's busiest.
 
     ``offset_km`` is its distance to the right of the direct line halfway, ``width_km`` the standard
     deviation of that among its legs, and ``line`` its mean path as well-known text.
     """
     points = materialize(path_points(reports, airports))
     legs = materialize(assign_corridors(points))
-    corridor, offset_km = [*ROUTE, "hill"], F.col("bow") * F.col("direct_km")
-    sizes = legs.groupBy(*corridor, "direct_km").agg(
+    offset_km = F.col("bow") * F.col("direct_km")
+    sizes = legs.groupBy(*_CORRIDOR, "direct_km").agg(
         F.count("*").alias("legs"),
         F.avg(offset_km).alias("offset_km"),
         F.stddev_pop(offset_km).alias("width_km"),
     )
-
-    # Positions are averaged as vectors, so that a line may cross longitude 180.
-    x, y, z = map(F.avg, unit_vector(POSITION))
-    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
-    on_arch = F.abs(F.col("offset") - F.col("bow") * arch()) <= MAX_STRAY
-    waypoints = (
-        points.join(legs.drop("direct_km"), LEG)
-        .where((F.col("progress") > 0) & (F.col("progress") < 1) & on_arch)
-        .groupBy(*corridor, F.floor(F.col("progress") * WAYPOINTS).alias("number"))
-        .agg(F.struct(lat.alias("lat"), lon.alias("lon")).alias("centre"))
-        .groupBy(corridor)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "centre")))["centre"].alias("waypoints"))
-    )
-
     whole_route = Window.partitionBy(ROUTE)
-    return join_endpoints(sizes.join(waypoints, corridor), airports).select(
+    return join_endpoints(sizes.join(mean_paths(points, legs), _CORRIDOR), airports).select(
         *ROUTE,
         F.row_number().over(whole_route.orderBy(F.desc("legs"), "hill")).alias("corridor"),
         "legs",

@@ -1,14 +1,11 @@
 """Pass each flight record on once, although every poll sends unchanged records again."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
+from skyledger.operators.local_copies import drop_local_copies
 from skyledger.schemas import RECORD
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.replay import table_as_topic
@@ -20,19 +17,12 @@ def drop_resends(reports: DataFrame) -> DataFrame:
     """The first to arrive of all reports that are equal in every record field.
 
     A copy may come at any later time, so there is no watermark; the state is a 32-byte digest per
-    record. Streaming deduplication does not combine before its shuffle, so copies within an Arrow
-    batch are dropped first, lest a flood of one record land on a single task.
+    record.
     """
-
-    def drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch.column("digest").dictionary_encode().indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
     # Adding zero turns -0.0 into 0.0, which is the same number but not the same text.
     fields = [(F.col(f.name) + 0.0).alias(f.name) if f.dataType == DoubleType() else f.name for f in RECORD]
     digested = reports.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)))
-    return digested.mapInArrow(drop_local_copies, digested.schema).dropDuplicates(["digest"]).drop("digest")
+    return drop_local_copies(digested, ["digest"]).dropDuplicates(["digest"]).drop("digest")
 
 
 def start_drop_resends(

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.columns import floor_to
 from skyledger.functions.times import HOUR_S
 from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import lookup_airports
+from skyledger.operators.local_copies import drop_local_copies
 from skyledger.schemas import EN_ROUTE
 from skyledger.sources.dataset import Dataset
 from skyledger.sources.replay import Replay, table_as_topic
@@ -21,6 +23,7 @@ from skyledger.storage.workspace import run_folder
 from skyledger.streaming.report_time import MAX_AHEAD_S, is_timely
 from skyledger.streaming.runner import append_to_folder, finish, for_each_batch
 
+QUARTER_S = 900
 MAX_DELAY_S = HOUR_S
 
 # A replay is in arrival order, so any allowance for disorder loses nothing.
@@ -45,7 +48,7 @@ def start_traffic_windows(
         lag_s = MAX_AHEAD_S + MAX_DELAY_S + max_disorder_s
         typed = typed.withWatermark("reported_at", f"{lag_s} seconds")
     windows = (
-        typed.groupBy(F.window("reported_at", "15 minutes"), "type")
+        typed.groupBy(F.window("reported_at", f"{QUARTER_S} seconds"), "type")
         .agg(F.count("*").alias("reports"), F.avg("speed").alias("avg_speed"), F.max("alt").alias("max_alt"))
         .select(F.unix_seconds("window.start").alias("window_s"), "type", "reports", "avg_speed", "max_alt")
     )
@@ -67,13 +70,18 @@ def start_inbound_windows(
     A stream has no exact distinct count, and a set per window would grow with the airport. Instead
     an aircraft's first sighting in a window is counted once, which spreads the state by aircraft.
     """
-    inbound = reports.where(F.col("status") == EN_ROUTE).dropna(subset=["arr_iata", "reg_number"])
-    if max_disorder_s is not None:
-        inbound = inbound.withWatermark("received_at", f"{max_disorder_s} seconds")
-    sightings = inbound.select(F.window("received_at", "1 hour", "15 minutes"), "arr_iata", "reg_number")
-    first_sightings = sightings.dropDuplicates().withColumn("first", F.lit(True))
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        if max_disorder_s is not None:
+            rows = rows.withWatermark("quarter", f"{max_disorder_s} seconds")
+        return rows.select(F.window("quarter", "1 hour", f"{QUARTER_S} seconds"), "arr_iata", "reg_number")
+
+    quarter = F.timestamp_seconds(floor_to(F.unix_seconds("received_at"), QUARTER_S)).alias("quarter")
+    sightings = reports.where(F.col("status") == EN_ROUTE).select(quarter, "arr_iata", "reg_number").dropna()
+    first_sightings = in_windows(drop_local_copies(sightings, sightings.columns)).dropDuplicates()
     windows = (
-        first_sightings.union(sightings.withColumn("first", F.lit(False)))
+        first_sightings.withColumn("first", F.lit(True))
+        .union(in_windows(sightings).withColumn("first", F.lit(False)))
         .groupBy("window", "arr_iata")
         .agg(F.count_if("first").alias("aircraft"), F.count_if(~F.col("first")).alias("reports"))
         .select(F.col("window.start").alias("window_start"), "arr_iata", "aircraft", "reports")

@@ -14,6 +14,7 @@ from skyledger.functions.geo import Point
 from skyledger.operators.asof import join_next_event
 from skyledger.operators.frequent import merge_frequent
 from skyledger.operators.graphs import both_ways, connected_components, pagerank, shortest_paths
+from skyledger.operators.local_copies import drop_local_copies
 from skyledger.operators.nearest import join_nearest
 from skyledger.operators.proximity import Band, join_within
 from skyledger.operators.quantiles import cumulative_counts, quantile
@@ -140,6 +141,13 @@ def test_a_crowd_under_one_registration_is_not_compared_with_itself(spark):
     assert values(encounters(crowd), "reg_a", "reg_b", "report_pairs") == [("N1", "ZZ-ANON", 200_000)]
 
 
+def test_a_flood_of_copies_is_thinned_without_losing_a_key(spark):
+    rows = spark.range(100_000, numPartitions=2).selectExpr("id", "if(id % 100 = 0, id, NULL) AS key")
+    thinned = drop_local_copies(rows, ["key"])
+    assert thinned.select("key").distinct().count() == 1001
+    assert thinned.count() <= 1010
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain, hub = [(n, n + 1) for n in range(1500)], [(5000, n) for n in range(2000, 4000)]
     links = materialize(both_ways(table_of(spark, "source target", [*chain, *hub, (9000, 9000)])))
