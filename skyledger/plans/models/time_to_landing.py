@@ -26,9 +26,8 @@ LONGEST_FLIGHT_S = 18 * HOUR_S
 USUAL_CRUISE_KMH = 750
 SLOWEST_CRUISE_KMH = 250
 
-# Refits weigh down errors above this, such as those of false positions and missed landings.
+# The fit weighs down errors above this, such as those of false positions and missed landings.
 LARGE_ERROR_S = 120
-REFITS = 3
 
 
 def landing_cases(reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -57,11 +56,9 @@ def train(reports: DataFrame, airports: DataFrame, path: str) -> None:
     examples = examples.withColumn("features", array_to_vector(F.col("features")))
 
     regression = LinearRegression(solver="normal", regParam=1.0, weightCol="weight")
-    model = regression.fit(examples.withColumn("weight", _weight(F.col("label"))))
-    for _ in range(REFITS):
-        weighted = model.transform(examples).withColumn("weight", _weight(F.expr("label - prediction")))
-        model = regression.fit(weighted.drop("prediction"))
-    model.save(path)
+    draft = regression.fit(examples.withColumn("weight", _weight(F.col("label"))))
+    reweighted = draft.transform(examples).withColumn("weight", _weight(F.expr("label - prediction")))
+    regression.fit(reweighted.drop("prediction")).save(path)
 
 
 def predict(cases: DataFrame, path: str) -> DataFrame:
