@@ -1,5 +1,6 @@
 """Parquet outputs with one folder per day."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,8 @@ class DailyLog:
             stored = self._read(*known).where(F.col("seq").between(least, greatest))
             fresh = fresh.join(stored, "seq", "left_anti")
         writer = derive(fresh).select(*self._schema.names).write.mode("append")
+        # Under the default attempt number, the commit would adopt what a killed job left half done.
+        writer = writer.option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
         writer.partitionBy(self._day).parquet(self._folder.path)
 
     def _read(self, *paths: str) -> DataFrame:

@@ -37,7 +37,9 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within the folder."""
-        if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
+        target = self._hadoop_path(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._hadoop_path(self / name), target):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
     def read_text(self, name: str) -> str:

@@ -115,6 +115,15 @@ def test_a_daily_log_takes_each_seq_once(spark, rows, tmp_path):
     assert values(spark.read.parquet(str(tmp_path)), "seq", "day") == [(1, MONDAY), (2, MONDAY), (3, TUESDAY)]
 
 
+def test_a_daily_log_ignores_the_task_output_of_a_killed_job(spark, rows, tmp_path):
+    # Where Hadoop's committer keeps the output of a finished task until its job ends.
+    rows(("N1", 1, 0)).write.parquet(f"{tmp_path}/_temporary/0/task_1_0001_m_000000/day={MONDAY}")
+    replayed = rows(("N1", 1, 0)).withColumn("day", F.lit(MONDAY))
+    log = DailyLog(spark, str(tmp_path), "day", replayed.schema)
+    log.append_new(replayed)
+    assert values(log.read(), "seq") == [(1,)]
+
+
 def test_rerunning_a_day_replaces_only_that_day(spark, rows, tmp_path):
     def day(date, seq):
         return rows(("N1", seq, 0)).withColumn("day", F.lit(date))
