@@ -14,7 +14,10 @@ from skyledger.functions.text import empty_to_null
 from skyledger.ingest.airports import join_airport
 from skyledger.schemas import SERVED
 
+# The characters in a transponder address.
 HEX_LENGTH = 6
+
+# The values of a flight's type.
 DOMESTIC, INTERNATIONAL, UNKNOWN = "Domestic", "International", "Unknown"
 
 # Where an airport that the lookup lacks is placed: latitude and longitude.

@@ -1,7 +1,8 @@
 """The first rows of each key.
 
-These are ``row_number`` filters, which Spark also applies before the shuffle. Each task sends only
-its own best rows per key, so a key that holds most of the data costs no more than any other.
+These are ``row_number`` filters, which Spark also applies before the shuffle, by default for up
+to 1000 rows per key. Each task sends only its own best rows, so a key that holds most of the data
+costs no more than any other.
 """
 
 from collections.abc import Sequence
