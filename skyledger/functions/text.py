@@ -4,14 +4,13 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from skyledger.functions.columns import ColumnOrName, as_column
 
 _DECIMAL = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_JSON_WHITESPACE = " \t\r\n"
 
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -57,16 +56,9 @@ def split_cells(line: ColumnOrName) -> Column:
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the whole text is one well-formed UTF-8 JSON object; never null.
 
-    ``from_json`` alone ignores text after the closing brace and recovers from some syntax errors.
-    Here it has to skip over the text without a fault to reach a marker placed after it.
+    ``from_json`` recovers from some syntax errors within the fields that it reads, so this reads none.
     """
-    text = as_column(text)
-    well_formed = (
-        F.btrim(text, F.lit(_JSON_WHITESPACE)).startswith("{")
-        & F.is_valid_utf8(text)
-        & F.from_json(_framed(text), "reached_end boolean", STRICT_JSON)["reached_end"]
-    )
-    return F.coalesce(well_formed, F.lit(False))
+    return _parse_framed(as_column(text), StructType(), despite_fault=F.lit(False)).isNotNull()
 
 
 def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
@@ -75,15 +67,7 @@ def parse_json_object(text: ColumnOrName, schema: StructType) -> Column:
     Flawless text is read once. Only after a fault does ``is_json_object`` read it again, to tell a
     mistyped field from broken syntax.
     """
-    text = as_column(text)
-
-    def accepted(frame: Column) -> Column:
-        flawless = frame["_fault"].isNull() & frame["reached_end"] & F.is_valid_utf8(text)
-        return F.when(flawless | is_json_object(text), frame["text"])
-
-    frame_schema = StructType().add("text", schema).add("reached_end", "boolean").add("_fault", "string")
-    parsed = F.from_json(_framed(text), frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "_fault"})
-    return F.transform(F.array(parsed), accepted)[0]
+    return _parse_framed(as_column(text), schema, despite_fault=is_json_object(text))
 
 
 def to_json_with_nulls(*fields: ColumnOrName) -> Column:
@@ -91,5 +75,18 @@ def to_json_with_nulls(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"text":'), text, F.lit(',"reached_end":true}'))
+def _parse_framed(text: Column, schema: StructType, despite_fault: Column) -> Column:
+    """The text parsed as one entry of a larger document, or null if more or less than that is found.
+
+    On its own, ``from_json`` ignores whatever follows the closing brace. Here the next entry has to
+    be the marker that ends the frame.
+    """
+
+    def accepted(frame: Column) -> Column:
+        whole = (F.map_keys(frame["entries"]) == F.lit(["text", "end of frame"])) & F.is_valid_utf8(text)
+        return F.when(whole & (frame["fault"].isNull() | despite_fault), frame["entries"]["text"])
+
+    framed = F.concat(F.lit('{"entries":{"text":'), text, F.lit(',"end of frame":null}}'))
+    frame_schema = StructType().add("entries", MapType(StringType(), schema)).add("fault", StringType())
+    parsed = F.from_json(framed, frame_schema, STRICT_JSON | {"columnNameOfCorruptRecord": "fault"})
+    return F.transform(F.array(parsed), accepted)[0]

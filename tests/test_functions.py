@@ -46,6 +46,7 @@ def corrupted(rng, text, alphabet):
 def test_json_is_read_exactly_when_python_reads_it(spark, rng):
     valid = '{"position": {"lat": 1.5, "lon": -2}, "x": [{"y": null}, true], "speed": 10, "hex": "a\\n"}'
     texts = {corrupted(rng, valid, "{}[]\",:'\\ \t0e.-") for _ in range(20_000)}
+    texts |= {valid + tail for tail in (', "alt": 5', ', "x": {}', ", {}", ', "end": {}}}')} | {"null", "[]"}
     fields = parse_json_object("text", only(MESSAGE, "position", "speed", "hex"))
     for text, is_object, parsed in applied(spark, texts, is_json_object("text"), fields):
         expected = or_none(json.loads, text)
