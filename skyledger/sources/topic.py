@@ -21,21 +21,20 @@ _DESCRIPTION = "_topic.json"
 class FolderTopic:
     """Parquet files that producers add to a folder.
 
-    Beside the message, a row carries the ``order`` columns, which say which of two is later.
+    Beside the message, a row carries the ``order`` columns, which say which of two is later. A
+    backlog is worked off ``files_per_batch`` at a time, so that progress is saved along the way.
     """
 
     path: str
     schema: StructType
     order: tuple[str, ...] = ("seq",)
-    files_per_batch: int | None = None
+    files_per_batch: int = 10_000
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe, starting with the files that are already there."""
         # By default, Spark ignores files that are a week older than the newest it has seen.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""

@@ -105,9 +105,11 @@ def stream_inbound_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     table = StoredTable(spark, f"{out}/windows")
     reports = Dataset(spark, data_dir).reports().select("received_at", "status", "arr_iata", "reg_number")
     replay = Replay.in_order(reports, F.unix_seconds("received_at"))
+    # A watermark starts in 1970, and would drop the reports of a clock that is set earlier.
+    since_1970 = reports.where(F.col("received_at") < F.timestamp_seconds(F.lit(0))).isEmpty()
+    disorder_s = REPLAY_DISORDER_S if since_1970 else None
     for _ in replay.deliveries():
-        stream = replay.topic.read_stream(spark)
-        finish(start_inbound_windows(stream, table, f"{out}/progress", REPLAY_DISORDER_S))
+        finish(start_inbound_windows(replay.topic.read_stream(spark), table, f"{out}/progress", disorder_s))
     return table.read()
 
 

@@ -19,9 +19,9 @@ from skyledger.streaming.latest_reports import start_live_counts, start_state_by
 from skyledger.streaming.resends import start_drop_resends, stream_drop_resends
 from skyledger.streaming.runner import STREAM_DEFAULTS, finish, for_each_batch
 from skyledger.streaming.sessions import current_sessions, start_contact_sessions
-from skyledger.streaming.windows import start_inbound_windows, start_traffic_windows
+from skyledger.streaming.windows import start_inbound_windows, start_traffic_windows, stream_inbound_sliding
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.tables import SCHEMAS, START_S, frame, message, report, values
+from tests.tables import SCHEMAS, START_S, frame, message, report, values, write_dataset
 
 
 class Feed:
@@ -260,6 +260,11 @@ def test_without_a_watermark_inbound_windows_take_reports_in_any_order(reports):
     assert values(reports.table().read(), "aircraft", "reports") == [(1, 1)] * 4 + [(2, 3)] * 4
 
 
+def test_a_report_from_before_1970_is_not_dropped_as_late(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, flight_reports=[report(1, -START_S - 7200), report(2)])
+    assert values(stream_inbound_sliding(spark, data_dir), "reports") == [(1,)] * 8
+
+
 def test_reports_beyond_the_allowed_disorder_do_not_vanish_unnoticed(reports):
     def run(*rows):
         finish(start_inbound_windows(reports.receiving(*rows), reports.table(), reports.progress, 60))
