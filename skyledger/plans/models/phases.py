@@ -38,7 +38,9 @@ def train(readings: DataFrame, path: str, phases: int = PHASES) -> None:
     stops growing long before the archive does.
     """
     points = materialize(readings.groupBy(READINGS).count())
-    reports, *deviations = readings.agg(F.count("*"), *map(F.stddev_pop, READINGS)).first()
+    # Rounding can give a constant a tiny deviation, so its extremes decide whether it varies.
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in READINGS)
+    reports, *deviations = readings.agg(F.count("*"), *spreads).first()
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
     scaled = points.select(F.array(*_scaled(scales)).alias("point"), "count")
 

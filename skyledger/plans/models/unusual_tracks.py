@@ -94,7 +94,7 @@ def rank_legs(traits: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def score_unusual_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every flown leg, ranked by how far it departs from the stored norms of its route."""
+    """The legs between located airports, ranked by how far they depart from their route's norms."""
     data = Dataset(spark, data_dir)
     traits = materialize(leg_traits(data.reports(), airport_lookup(data.airports())))
     return rank_legs(traits, write_and_read(route_norms(traits), run_folder(spark, "route-norms")))

@@ -112,6 +112,15 @@ def test_all_phases_are_used_even_if_one_reading_dominates(spark, tmp_path, kind
     assert phases.label(readings, str(tmp_path)).select("phase").distinct().count() == min(kinds, 5)
 
 
+def test_a_constant_reading_plays_no_part_in_the_phases(spark, tmp_path):
+    readings = spark.range(9973, numPartitions=7).selectExpr(
+        "id AS seq", "11887.2D AS alt", "100 * (id % 5) + id % 3 AS speed", "0 AS v_speed"
+    )
+    phases.train(readings, str(tmp_path))
+    labelled = phases.label(readings.withColumn("alt", readings.alt + 1), str(tmp_path))
+    assert labelled.where("phase <> seq % 5").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def two_corridors_dir(tmp_path_factory):
     """Flights east across longitude 180: 30 bend north, 20 south, and three are odd."""

@@ -260,6 +260,14 @@ def test_without_a_watermark_inbound_windows_take_reports_in_any_order(reports):
     assert values(reports.table().read(), "aircraft", "reports") == [(1, 1)] * 4 + [(2, 3)] * 4
 
 
+def test_with_a_watermark_old_inbound_windows_leave_the_state_but_not_the_table(reports):
+    for day in range(4):
+        stream = reports.receiving(report(day, day * 86400))
+        finish(query := start_inbound_windows(stream, reports.table(), reports.progress, 60))
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [8, 8]
+    assert reports.table().read().count() == 16
+
+
 def test_a_report_from_before_1970_is_not_dropped_as_late(spark, tmp_path):
     data_dir = write_dataset(tmp_path, flight_reports=[report(1, -START_S - 7200), report(2)])
     assert values(stream_inbound_sliding(spark, data_dir), "reports") == [(1,)] * 8
