@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.broadcast import broadcast_if_small
-from skyledger.storage.workspace import materialize
+from skyledger.storage.workspace import Rounds, materialize
 
 HOPS_PER_CONTRACTION = 3
 RELAXATIONS_PER_JOB = 5
@@ -35,14 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     merged. Since the hash changes from pass to pass, even a long chain shrinks geometrically
     (randomised contraction: Bögeholz, Brand and Todor, 2020).
     """
-    passes = []
+    passes, contractions = [], Rounds()
     while not passes or not links.isEmpty():
-        names = materialize(_lowest_nearby(links, seed=len(passes)))
+        names = _lowest_nearby(links, seed=len(passes))
         passes.append(names)
         for end in ("source", "target"):
             renamed = links.join(names.withColumnRenamed("node", end), end)
             links = renamed.drop(end).withColumnRenamed("component", end)
-        links = materialize(links.where(F.col("source") != F.col("target")).distinct())
+        links = contractions.materialize(links.where(F.col("source") != F.col("target")).distinct())
 
     components = passes.pop()
     for names in reversed(passes):
@@ -57,11 +57,14 @@ def _lowest_nearby(links: DataFrame, seed: int) -> DataFrame:
     reach = links.select("source", F.explode(F.array("source", "target")).alias("node"))
     own = F.struct(F.xxhash64("source", F.lit(seed)).alias("hash"), F.col("source").alias("name"))
     lowest = reach.groupBy("node").agg(F.min(own).alias("lowest"))
+    hops = Rounds()
     for _ in range(HOPS_PER_CONTRACTION - 1):
         # Adaptive execution splits a hub's edges only if the other side is not an aggregate.
-        offers = reach.join(materialize(lowest).withColumnRenamed("node", "source"), "source")
+        offers = reach.join(hops.materialize(lowest).withColumnRenamed("node", "source"), "source")
         lowest = offers.groupBy("node").agg(F.min("lowest").alias("lowest"))
-    return lowest.select("node", F.col("lowest.name").alias("component"))
+    names = materialize(lowest.select("node", F.col("lowest.name").alias("component")))
+    hops.clear()
+    return names
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -81,11 +84,12 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     length, hops = F.col("length") + F.col("step_length"), F.col("hops") + F.col("step_hops")
     settled = F.min(length).eqNullSafe(F.min(F.when(staying, length)))
     relaxed = (F.min(length).alias("length"), F.min(hops).alias("hops"), settled.alias("settled"))
+    rounds = Rounds()
     while True:
         for _ in range(RELAXATIONS_PER_JOB):
             arrivals = best.join(moves, "node").groupBy("origin", F.col("target").alias("node"))
             best = arrivals.agg(*relaxed)
-        best = materialize(best)
+        best = rounds.materialize(best)
         if best.where("NOT settled").isEmpty():
             return best.drop("settled")
 
@@ -106,7 +110,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
 
     trail = [f"visits{step}" for step in range(RANK_STEPS_PER_JOB + 1)]
     state, start = nodes, F.lit(1 / (1 - damping))
-    change, extrapolating = math.inf, True
+    change, extrapolating, rounds = math.inf, True, Rounds()
     while True:
         state = state.select("node", start.alias(trail[0]))
         for step in range(1, len(trail)):
@@ -115,7 +119,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             visits = f"1 + {damping}D * sum({trail[step - 1]} * share) AS {trail[step]}"
             arrivals = state.join(moves, "node").groupBy(F.col("target").alias("node"))
             state = arrivals.agg(*map(F.expr, earlier), F.expr(visits))
-        state = materialize(state)
+        state = rounds.materialize(state)
 
         last, change_before = F.col(trail[-1]), change
         total, change = state.agg(F.sum(last), F.sum(F.abs(last - F.col(trail[-2])))).first()

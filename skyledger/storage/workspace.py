@@ -47,3 +47,24 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     not compound from one iteration of a loop to the next.
     """
     return write_and_read(rows, scratch_folder(rows.sparkSession) / "rows", *partition_by)
+
+
+class Rounds:
+    """Storage for the state of a loop, of which only the latest round is still read."""
+
+    def __init__(self):
+        self._folder = None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, after which the rows of the round before are removed."""
+        folder = scratch_folder(rows.sparkSession)
+        stored = write_and_read(rows, folder / "rows")
+        self.clear()
+        self._folder = folder
+        return stored
+
+    def clear(self) -> None:
+        """Remove the latest round."""
+        if self._folder:
+            self._folder.remove()
+        self._folder = None
