@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.catalog import all_queries
 from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import flatten_points
-from skyledger.plans.feeds.producers import publish_csv_files, publish_snapshots
+from skyledger.plans.feeds.producers import publish_csv_files, publish_snapshots, record_csv_files
 from skyledger.plans.serving.dashboard import panel_data
 from skyledger.plans.serving.export import export_documents
 from skyledger.plans.serving.refresh import reenrich, refresh, served_rows
@@ -133,6 +133,7 @@ COMMANDS: dict[str, Callable] = {
     "publish-snapshots": publish_snapshots,
     "follow-snapshots": follow_snapshots,
     "publish-csv": publish_csv_files,
+    "record-csv": record_csv_files,
     "stream": stream,
     "stream-to-index": stream_to_index,
     "snapshots-to-table": snapshots_to_table,

@@ -58,6 +58,18 @@ def along_and_across_km(start: Point, end: Point, point: Point) -> tuple[Column,
     return EARTH_RADIUS_KM * along, EARTH_RADIUS_KM * F.asin(F.sin(arc) * F.sin(angle))
 
 
+def beside_route(start: Point, end: Point, along_km: Column, across_km: Column) -> Point:
+    """The position for which ``along_and_across_km`` gives these two distances."""
+    along, across = along_km / EARTH_RADIUS_KM, across_km / EARTH_RADIUS_KM
+    course, lat = F.radians(bearing_deg(start, end)), F.radians(start.lat)
+    up, ahead, right = F.cos(across) * F.cos(along), F.cos(across) * F.sin(along), F.sin(across)
+    north, east = ahead * F.cos(course) - right * F.sin(course), ahead * F.sin(course) + right * F.cos(course)
+    outward = up * F.cos(lat) - north * F.sin(lat)
+    lon = as_column(start.lon) + F.degrees(F.atan2(east, outward))
+    height = up * F.sin(lat) + north * F.cos(lat)
+    return Point(F.degrees(F.atan2(height, F.hypot(east, outward))), F.pmod(lon + 180, F.lit(360)) - 180)
+
+
 def turn_deg(heading: ColumnOrName, new_heading: ColumnOrName) -> Column:
     """The turn between two headings, from -180 up to but excluding 180; right is positive."""
     return F.pmod(as_column(new_heading) - as_column(heading) + 180, F.lit(360)) - 180

@@ -11,6 +11,8 @@ from skyledger.functions.columns import ColumnOrName, as_column
 _DECIMAL = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+ *\z"
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_CELL = rf'\A(?:(?:{_OPEN_CELL}"|(?!"))[^,]*+,)*+{_OPEN_CELL}\z'
 
 # Turns off the extensions to JSON that Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -53,6 +55,12 @@ def split_cells(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_cells, unquote)).otherwise(F.split(line, ","))
 
 
+def ends_within_quotes(line: ColumnOrName) -> Column:
+    """Whether a quoted cell is still open at the end of a CSV line. Only a cell's first character opens one."""
+    line = as_column(line)
+    return line.contains('"') & line.rlike(_ENDS_IN_OPEN_CELL)
+
+
 def is_json_object(text: ColumnOrName) -> Column:
     """Whether the whole text is one well-formed UTF-8 JSON object; never null.
 

@@ -33,7 +33,7 @@ class CsvLines:
         self._lines = lines.withColumn("block", F.floor(F.col("line_no") / LINES_PER_BLOCK))
         self._blocks = materialize(
             self._lines.groupBy("file_id", "block")
-            .agg(F.min(F.struct("line_no", "line")).alias("first"))
+            .agg(F.min(F.struct("line_no", "line")).alias("first"), F.max("line_no").alias("last_no"))
             .withColumn("header", F.min("first").over(Window.partitionBy("file_id")))
             .withColumn("titles", split_cells("header.line"))
             .select(
@@ -41,6 +41,7 @@ class CsvLines:
                 "block",
                 (F.col("first") == F.col("header")).alias("is_first"),
                 F.col("header.line_no").alias("header_no"),
+                "last_no",
                 F.transform(F.lit(list(names)), place).alias("places"),
                 F.filter(F.lit(list(names)), lambda name: place(name).isNull()).alias("missing"),
             )
@@ -50,6 +51,14 @@ class CsvLines:
         """One row per file: its header's line number ``header_no`` and the names ``missing`` in it."""
         return self._blocks.where("is_first").select("file_id", "header_no", "missing")
 
+    def unreadable(self) -> DataFrame:
+        """The ``file_id`` and ``line_no`` of the null lines, which mark quotes that are never closed."""
+        return self._lines.where("line IS NULL").select("file_id", "line_no")
+
+    def line_ranges(self) -> DataFrame:
+        """One row per file: the numbers of its ``first`` and ``last`` line."""
+        return self._blocks.groupBy("file_id").agg(F.min("header_no").alias("first"), F.max("last_no").alias("last"))
+
     def cells(self, stops: DataFrame | None = None) -> DataFrame:
         """The named cells of each non-empty data line, as text.
 

@@ -52,7 +52,7 @@ class FlightFiles(CsvLines):
     """Flight CSV files, given as rows of ``file_id``, ``line_no`` and ``line``.
 
     A file whose header lacks a field is refused whole. Any other file is published up to its first
-    bad number, where it is stopped. Neither affects the remaining files.
+    bad number or unclosed quote, where it is stopped. Neither affects the remaining files.
     """
 
     def __init__(self, lines: DataFrame):
@@ -64,13 +64,15 @@ class FlightFiles(CsvLines):
 
     @cached_property
     def faults(self) -> DataFrame:
-        """One row per refused or stopped file: ``line_no``, ``verdict`` and the ``columns`` at fault."""
+        """One row per refused or stopped file: ``line_no``, ``verdict`` and any ``columns`` at fault."""
         lacking = self.headers().where(F.size("missing") > 0)
         bad = self.records().where(F.size("bad_columns") > 0)
         refused = lacking.select("file_id", "header_no", F.lit("refused"), "missing")
         stopped = bad.select("file_id", "line_no", F.lit("stopped"), "bad_columns")
+        unclosed = self.unreadable().select("*", F.lit("stopped"), F.array())
         return materialize(
             refused.union(stopped)
+            .union(unclosed)
             .toDF("file_id", "line_no", "verdict", "columns")
             .groupBy("file_id")
             .agg(F.min(F.struct("line_no", "verdict", "columns")).alias("first"))

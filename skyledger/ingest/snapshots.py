@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from skyledger.functions.text import STRICT_JSON, parse_json_object
 from skyledger.ingest.messages import encode_messages, reshape_flights
@@ -13,16 +13,20 @@ SNAPSHOT_ORDER = ("snapshot_id", "record_no")
 POLLED_RECORD = with_types(RECORD, v_speed=DoubleType())
 
 
-def usable_response(element: DataType = POLLED_RECORD) -> Column:
-    """A poll's records, or null unless it has status 200 and a well-formed body that lists them."""
-    document = parse_json_object("body", _document(element))
+def usable_response() -> Column:
+    """The JSON text of a poll's elements, or null unless it has status 200 and a well-formed body that lists them."""
+    document = parse_json_object("body", struct_of({"response": ArrayType(StringType())}))
     return F.when(F.col("http_status") == HTTP_OK, document["response"])
 
 
+def parse_record(element: Column, record: StructType = POLLED_RECORD) -> Column:
+    """One element of ``usable_response``, or null if it is no object. Its neighbours are not affected."""
+    return F.when(element.startswith("{"), F.from_json(element, record, STRICT_JSON))
+
+
 def snapshot_records(snapshots: DataFrame, record: StructType = POLLED_RECORD) -> DataFrame:
-    """One row per record of a usable poll; ``record_no`` is its place in the poll, from 0."""
-    numbered = F.posexplode(usable_response(record)).alias("record_no", "record")
-    return snapshots.select("snapshot_id", numbered).select(*SNAPSHOT_ORDER, "record.*")
+    """One row per record of a usable poll; ``record_no`` is its place among the poll's elements, from 0."""
+    return _records(snapshots, record).drop("element")
 
 
 def snapshot_messages(snapshots: DataFrame) -> DataFrame:
@@ -31,16 +35,22 @@ def snapshot_messages(snapshots: DataFrame) -> DataFrame:
     Consumers accept a ``v_speed`` of ``3`` but not ``3.0``, so the message has to keep the feed's
     kind of number. The field is read a second time as an integer, which is preferred if it works.
     """
-    as_integers = F.from_json("body", _document(struct_of({"v_speed": LongType()})), STRICT_JSON)
-    readings = F.arrays_zip(usable_response().alias("record"), as_integers["response"].alias("whole"))
-    v_speed = F.coalesce(F.col("whole.v_speed").cast("variant"), F.col("v_speed").cast("variant"))
-    records = (
-        snapshots.select("snapshot_id", F.posexplode(readings).alias("record_no", "reading"))
-        .select(*SNAPSHOT_ORDER, "reading.record.*", "reading.whole")
-        .withColumn("v_speed", v_speed)
-    )
+    whole = parse_record(F.col("element"), struct_of({"v_speed": LongType()}))["v_speed"]
+    v_speed = F.coalesce(whole.cast("variant"), F.col("v_speed").cast("variant"))
+    records = _records(snapshots, POLLED_RECORD).withColumn("v_speed", v_speed)
     return encode_messages(reshape_flights(records, SNAPSHOT_ORDER), SNAPSHOT_ORDER)
 
 
-def _document(element: DataType) -> StructType:
-    return struct_of({"response": ArrayType(element)})
+def record_ranges(snapshots: DataFrame) -> DataFrame:
+    """For each ``snapshot_id``, a ``first`` and ``last`` number that enclose those of its records.
+
+    No body is parsed: an element and its comma take at least two bytes.
+    """
+    last = F.max(F.expr("octet_length(body) DIV 2")).alias("last")
+    return snapshots.dropna(subset="body").groupBy("snapshot_id").agg(F.lit(0).alias("first"), last)
+
+
+def _records(snapshots: DataFrame, record: StructType) -> DataFrame:
+    elements = snapshots.select("snapshot_id", F.posexplode(usable_response()).alias("record_no", "element"))
+    objects = elements.where(F.col("element").startswith("{"))
+    return objects.select("*", F.inline(F.array(parse_record(F.col("element"), record))))

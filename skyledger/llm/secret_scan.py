@@ -30,8 +30,8 @@ class Rule:
     """One kind of part. Its span is the last group of ``pattern``, or the match if it has none.
 
     Matches are leftmost and do not overlap; those whose span is under ``min_length`` are dropped.
-    A span takes part in links only if it holds a match of each pattern in ``needs``. ``pattern`` is
-    ASCII and must suit both ``re`` and RE2.
+    So are weak ones that an earlier rule has found. A span takes part in links only if it holds a
+    match of each pattern in ``needs``. ``pattern`` is ASCII and must suit both ``re`` and RE2.
     """
 
     kind: str
@@ -140,9 +140,12 @@ def _candidates(rules: Sequence[Rule]) -> Column:
 
 def _parts(text: str, rules: Sequence[tuple[int, Rule]]) -> Iterator[tuple]:
     scope_ends = [end.start() for end in _SCOPE_END.finditer(text)]
+    reported = set()
     for number, rule in rules:
         for match in re.finditer(rule.pattern, text, re.ASCII):
             start, end = match.span(match.re.groups)
             links = all(re.search(needed, text[start:end]) for needed in rule.needs)
-            if end - start >= rule.min_length and (links or not rule.weak):
-                yield start, number, end, bisect.bisect(scope_ends, start), links
+            if end - start < rule.min_length or rule.weak and (not links or (start, end) in reported):
+                continue
+            reported.add((start, end))
+            yield start, number, end, bisect.bisect(scope_ends, start), links

@@ -63,8 +63,8 @@ def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int) ->
     inner = F.when(distance <= cut + radius, F.xxhash64("shard", F.lit("inner")))
     outer = F.when(distance > cut, F.xxhash64("shard", F.lit("outer")))
 
-    level = fingerprints.select("fingerprint", F.xxhash64(F.lit("root")).alias("shard"))
     levels, finished = Rounds(), []
+    level = levels.materialize(fingerprints.select("fingerprint", F.xxhash64(F.lit("root")).alias("shard")))
     while True:
         nodes = level.groupBy("shard").agg(F.count("*").alias("size"), spread)
         nodes = nodes.withColumn("cut", F.floor(middle - (radius + 1) / 2))

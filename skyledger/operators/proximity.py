@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName, as_column
 from skyledger.functions.geo import EARTH_RADIUS_KM, Point, distance_km, unit_vector
+from skyledger.operators.broadcast import broadcast_if_small
+from skyledger.storage.workspace import materialize
 
 
 class Band(NamedTuple):
@@ -26,6 +28,7 @@ def join_within(
     radius_km: float,
     bands: Sequence[Band] = (),
     cell_reaches: int = 2,
+    ascending: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Each pair of rows at most ``radius_km`` apart and inside all ``bands``, with its ``km``.
 
@@ -33,6 +36,11 @@ def join_within(
     case, and one more per band. A left row lies in one cell and a right row is copied to every cell
     within its reach, so each pair meets exactly once. A cell is ``cell_reaches`` reaches wide:
     wider cells mean fewer copies, but more candidates to reject.
+
+    ``ascending`` names a column of each side, and keeps the pairs whose left value is the smaller.
+    The values that share a cell are then paired first, and rows join on those pairs. So a crowd
+    under one value never meets itself, and rows without a neighbour are filtered out early. Both
+    sides are read twice.
     """
     reach = radius_km / EARTH_RADIUS_KM
     space = [Band(*axis, reach) for axis in zip(unit_vector(left_point), unit_vector(right_point))]
@@ -47,7 +55,14 @@ def join_within(
     for name, span in spans.items():
         copies = copies.withColumn(name, F.explode(span))
 
-    pairs = left.withColumns(homes).join(copies, list(homes)).drop(*homes)
+    residents, keys = left.withColumns(homes), list(homes)
+    if ascending:
+        lower, higher = ascending
+        meetings = residents.select(*keys, lower).distinct().join(copies.select(*keys, higher).distinct(), keys)
+        meetings = broadcast_if_small(materialize(meetings.where(F.col(lower) < F.col(higher))))
+        residents, keys = residents.join(meetings, [*keys, lower]), [*keys, higher]
+        copies = copies.join(meetings, keys, "semi")
+    pairs = residents.join(copies, keys).drop(*homes)
     for band in bands:
         pairs = pairs.where(F.abs(as_column(band.left) - as_column(band.right)) <= band.reach)
     return pairs.withColumn("km", distance_km(left_point, right_point)).where(F.col("km") <= radius_km)

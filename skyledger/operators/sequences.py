@@ -12,13 +12,14 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import Mergeable, as_column
 from skyledger.storage.workspace import materialize
 
 MIN_CHUNKS, MAX_CHUNKS = 32, 8192
+ROWS_PER_SORTED_CHUNK = 1 << 20
 _CHUNK = "_chunk"
 
 
@@ -123,3 +124,16 @@ class Sequences:
             }
         )
         return replace(self, chunked=seeded.where("_seed IS NULL").drop("_seed"))
+
+
+def running_sum(rows: DataFrame, order: Sequence[Column], value: str, name: str, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, with the sum of ``value`` up to each in a total ``order`` of any type.
+
+    More rows than make one chunk are sorted and stored first, which gives them a numeric order.
+    """
+    if count <= ROWS_PER_SORTED_CHUNK:
+        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn(name, F.sum(value).over(so_far))
+    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    chunks = Sequences.by_width(placed, [], ["_place"], ROWS_PER_SORTED_CHUNK)
+    return chunks.with_totals({name: (F.sum, value)}).rows.drop("_place")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import evaluated_once
-from skyledger.ingest.snapshots import POLLED_RECORD, usable_response
+from skyledger.ingest.snapshots import POLLED_RECORD, parse_record, usable_response
 from skyledger.operators.sequences import Sequences
 from skyledger.schemas import only
 from skyledger.sources.dataset import Dataset
@@ -18,7 +18,8 @@ def change_feed(snapshots: DataFrame) -> DataFrame:
 
     Within a poll, a registration's last record counts. A vanished aircraft keeps its old values.
     """
-    response = evaluated_once(usable_response(only(POLLED_RECORD, "reg_number", *WATCHED)))
+    fields = only(POLLED_RECORD, "reg_number", *WATCHED)
+    response = evaluated_once(F.transform(usable_response(), lambda element: parse_record(element, fields)))
     polls = snapshots.select("snapshot_id", "poller_id", response.alias("response"))
     polls = materialize(polls.where(F.col("response").isNotNull()))
     paired = Sequences.by_quantile(polls, ["poller_id"], ["snapshot_id"]).with_neighbours(["response"])

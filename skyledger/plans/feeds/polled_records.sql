@@ -9,3 +9,4 @@ SELECT snapshot_id, CAST(place - 1 AS INT) AS record_no,
     "updated": "BIGINT", "status": "VARCHAR"}')),
   json_type(record, '/v_speed') IN ('BIGINT', 'UBIGINT') AS v_speed_is_integer
 FROM (SELECT snapshot_id, generate_subscripts(response, 1) AS place, unnest(response) AS record FROM $polls)
+WHERE json_type(record) = 'OBJECT'

@@ -7,19 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.ingest.enrich import flatten_points
 from skyledger.ingest.flight_csv import CSV_ORDER, FlightFiles
 from skyledger.ingest.messages import decode_messages
-from skyledger.ingest.snapshots import SNAPSHOT_ORDER, snapshot_messages
-from skyledger.schemas import FULL_MESSAGE, MESSAGE, without
+from skyledger.ingest.snapshots import SNAPSHOT_ORDER, record_ranges, snapshot_messages
+from skyledger.schemas import CSV_MESSAGE, FULL_MESSAGE
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.files import read_api_snapshots, read_csv_lines
-from skyledger.sources.topic import Topic, publish
-from skyledger.storage.workspace import run_folder
+from skyledger.sources.files import read_api_snapshots, read_csv_lines, write_flight_csv
+from skyledger.sources.publishing import publish
+from skyledger.sources.topic import PUBLISHED, Topic
+from skyledger.storage.workspace import run_folder, stored_for_now
 
 logger = logging.getLogger(__name__)
 
 
+def send_snapshots(snapshots: DataFrame, topic: str, retry_key: str | None = None) -> Topic:
+    """Publish each record of every usable poll among these rows, in order of poll and place."""
+    with stored_for_now(record_ranges(snapshots)) as ranges:
+        return publish(snapshot_messages(snapshots), ranges, SNAPSHOT_ORDER, topic, retry_key)
+
+
 def publish_snapshots(spark: SparkSession, snapshots: str, topic: str) -> Topic:
     """Publish each record of every usable poll. Failed and unreadable polls publish nothing."""
-    return publish(snapshot_messages(read_api_snapshots(spark, snapshots)), topic, SNAPSHOT_ORDER)
+    return send_snapshots(read_api_snapshots(spark, snapshots), topic)
 
 
 def publish_csv_files(spark: SparkSession, files: str, topic: str, faults: str) -> Topic:
@@ -28,18 +35,37 @@ def publish_csv_files(spark: SparkSession, files: str, topic: str, faults: str)
     flight_files.faults.write.mode("append").parquet(faults)
     if faulty := flight_files.faults.count():
         logger.warning("%d flight files were refused or stopped; see %s", faulty, faults)
-    return publish(flight_files.messages(), topic, CSV_ORDER)
+    return publish(flight_files.messages(), flight_files.line_ranges(), CSV_ORDER, topic)
+
+
+def record_csv_files(spark: SparkSession, archive: str, out: str) -> None:
+    """Write archived reports as flight CSV files, which can later stand in for the feed."""
+    write_flight_csv(spark.read.parquet(archive), out)
+
+
+def with_poll_ids(rows: DataFrame) -> DataFrame:
+    """Flights published from a table of polls, labelled with that table's ids alone."""
+    return _relabelled(rows, "bigint(source_id) AS snapshot_id", "int(item_no) AS record_no")
+
+
+def with_file_ids(rows: DataFrame) -> DataFrame:
+    """Flights published from a table of CSV lines, labelled with that table's ids alone."""
+    return _relabelled(rows, "bigint(source_id) AS file_id", "item_no AS line_no")
 
 
 def publish_api_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the polled snapshots give, read back from their topic."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "snapshot-messages")
     topic = publish_snapshots(spark, data.path("api_snapshots"), f"{out}/topic")
-    return flatten_points(decode_messages(topic.read(spark), FULL_MESSAGE))
+    return flatten_points(with_poll_ids(decode_messages(topic.read(spark), FULL_MESSAGE)))
 
 
 def publish_flight_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the flight CSV files give, read back from their topic."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "csv-messages")
     topic = publish_csv_files(spark, data.path("flight_csv_lines"), f"{out}/topic", f"{out}/faults")
-    return flatten_points(decode_messages(topic.read(spark), without(MESSAGE, "v_speed")))
+    return flatten_points(with_file_ids(decode_messages(topic.read(spark), CSV_MESSAGE)))
+
+
+def _relabelled(rows: DataFrame, *labels: str) -> DataFrame:
+    return rows.selectExpr(*labels, "*").drop(*PUBLISHED.names)

@@ -8,7 +8,7 @@ from skyledger.ingest.enrich import flatten_points
 from skyledger.operators import latest
 from skyledger.schemas import CSV_RECORD, FULL_MESSAGE
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.topic import publish
+from skyledger.sources.topic import FolderTopic
 from skyledger.storage.workspace import run_folder, write_and_read
 
 
@@ -66,7 +66,8 @@ def write_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Dataset(spark, data_dir).reports().withColumnRenamed("received_at", "sent_at")
     envelope = ["seq", "sent_at"]
     encoded = messages.encode_messages(messages.reshape_flights(reports, envelope), envelope)
-    topic = publish(encoded, run_folder(spark, "topic"), order=("seq",))
+    topic = FolderTopic(run_folder(spark, "topic"), encoded.schema)
+    topic.write(encoded)
     return flatten_points(messages.decode_messages(topic.read(spark), FULL_MESSAGE))
 
 

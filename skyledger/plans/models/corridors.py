@@ -1,97 +1,85 @@
 """The corridors in which a route is flown, each with a line to draw.
 
-A leg is described by how far it bends to the left or right of the direct line. A route's corridors
-are the hills in the density of those bends, so their number is learned rather than set. The density
-is taken over a histogram of a few hundred bins, and legs are never compared with each other.
+A leg is described by its offsets from the direct line along the whole route, so no shape is
+assumed. A route's commonest rough shapes are candidates for corridors. Every leg supports the
+candidates that it follows, and the best supported ones that differ from each other become the
+corridors, so their number is learned rather than set. Each is then moved to the median of its legs.
+Legs are compared with a bounded number of candidates, and never with each other.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import unit_vector
+from skyledger.functions.columns import evaluated_once
+from skyledger.functions.geo import Point, beside_route
 from skyledger.ingest.airports import airport_lookup
 from skyledger.ingest.enrich import join_endpoints
-from skyledger.plans.models.paths import LEG, arch, bow, path_points
-from skyledger.plans.positions import POSITION
+from skyledger.operators.broadcast import broadcast_if_small
+from skyledger.operators.latest import top_per_key
+from skyledger.plans.models.paths import (
+    LEG,
+    bend,
+    path_points,
+    path_sections,
+    profiles,
+    section_medians,
+    separation,
+)
 from skyledger.schemas import ROUTE
 from skyledger.sources.dataset import Dataset
 from skyledger.storage.workspace import materialize
 
-# A bin is 1% of the route's length wide. The kernel merges hills up to three bins apart.
-BIN_WIDTH = 0.01
-KERNEL = [1, 6, 15, 20, 15, 6, 1]
-
-# A line has up to this many points between its airports. Reports farther from their own leg's arch
-# than the given share of the route's length are not drawn.
-WAYPOINTS = 12
-MAX_STRAY = 0.1
-
-_CORRIDOR = [*ROUTE, "hill"]
-
-
-def assign_corridors(points: DataFrame) -> DataFrame:
-    """One row per leg seen in mid-route, with its ``bow`` and the ``hill`` that it belongs to."""
-    legs = points.groupBy(*LEG, "direct_km").agg(bow().alias("bow")).dropna(subset="bow")
-    # The arc tangent leaves ordinary bends as they are and bounds the number of bins.
-    legs = materialize(legs.withColumn("bin", F.round(F.atan("bow") / BIN_WIDTH).cast("int")))
-    density = (
-        legs.groupBy(*ROUTE, "bin")
-        .count()
-        .select("*", F.posexplode(F.lit(KERNEL)).alias("shift", "weight"))
-        .groupBy(*ROUTE, (F.col("bin") + F.col("shift") - len(KERNEL) // 2).alias("bin"))
-        .agg(F.sum(F.col("count") * F.col("weight")).alias("density"))
-    )
-    in_order = Window.partitionBy(ROUTE).orderBy("bin")
-    last_slope = F.last("slope", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("bin") - F.lag("bin").over(in_order) > 1
-    hills = (
-        density.withColumn("slope", F.nullifzero(F.col("density") - F.lag("density").over(in_order)))
-        .withColumn("begins", after_gap | ((last_slope < 0) & (F.col("slope") > 0)))
-        .select(*ROUTE, "bin", F.count_if("begins").over(in_order).alias("hill"))
-    )
-    return legs.join(hills, [*ROUTE, "bin"]).drop("bin")
+# A leg follows a corridor within this share of the route's length, plus this share of its bend.
+HALF_WIDTH, WIDENING = 0.012, 0.15
+# Two corridors lie at least so many half widths apart.
+SPACING = 1.25
 
+# Shapes are told apart in steps of this share of the route. A route's candidates are so many of
+# them, each seen in at least so many sections.
+SHAPE_STEP, CANDIDATES, MIN_SECTIONS = 0.03, 64, 4
 
-def mean_paths(points: DataFrame, legs: DataFrame) -> DataFrame:
-    """For each hill of ``assign_corridors``, the ``waypoints`` of its legs' mean path, in order."""
-    # Positions are averaged as vectors, so that a path may cross longitude 180.
-    x, y, z = map(F.avg, unit_vector(POSITION))
-    lat, lon = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
-    on_arch = F.abs(F.col("offset") - F.col("bow") * arch()) <= MAX_STRAY
-    return (
-        points.join(legs.drop("direct_km"), LEG)
-        .where((F.col("progress") > 0) & (F.col("progress") < 1) & on_arch)
-        .groupBy(*_CORRIDOR, F.floor(F.col("progress") * WAYPOINTS).alias("number"))
-        .agg(F.struct(lat.alias("lat"), lon.alias("lon")).alias("centre"))
-        .groupBy(_CORRIDOR)
-        .agg(F.sort_array(F.collect_list(F.struct("number", "centre")))["centre"].alias("waypoints"))
-    )
+_CORRIDOR = [*ROUTE, "track"]
+
+
+def assign_corridors(sections: DataFrame) -> DataFrame:
+    """Every leg of the stored ``path_sections``, with its ``profile`` and the ``track`` that it follows.
+
+    ``track`` numbers a route's corridors, and is null if the leg follows none. ``apart`` is the leg's
+    separation from the nearest one. A path flown only once is no corridor, unless its route has no other.
+    """
+    legs = materialize(profiles(sections, LEG))
+    seeded = _nearest(legs, _seeds(legs)).dropna(subset="track").select(*LEG, "track")
+    centres = profiles(section_medians(sections.join(seeded, LEG), _CORRIDOR), _CORRIDOR)
+    return _nearest(legs, centres)
 
 
 def route_corridors(reports: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per corridor between two located airports, numbered from the route's busiest.
 
-    ``offset_km`` is its distance to the right of the direct line halfway, ``width_km`` the standard
-    deviation of that among its legs, and ``line`` its mean path as well-known text.
+    ``offset_km`` is its greatest distance to the right of the direct line (negative: to the left),
+    ``width_km`` the mean distance of its legs from it, and ``line`` its path as well-known text. The
+    legs of a route that follow no corridor are counted in a row where these and ``corridor`` are null.
     """
-    points = materialize(path_points(reports, airports))
-    legs = materialize(assign_corridors(points))
-    offset_km = F.col("bow") * F.col("direct_km")
-    sizes = legs.groupBy(*_CORRIDOR, "direct_km").agg(
-        F.count("*").alias("legs"),
-        F.avg(offset_km).alias("offset_km"),
-        F.stddev_pop(offset_km).alias("width_km"),
+    sections = materialize(path_sections(path_points(reports, airports)))
+    legs = materialize(assign_corridors(sections))
+    width_km = F.when(F.col("track").isNotNull(), F.avg("apart") * F.col("direct_km"))
+    sizes = legs.groupBy(*_CORRIDOR, "direct_km").agg(F.count("*").alias("legs"), width_km.alias("width_km"))
+    medians = section_medians(sections.join(legs.select(*LEG, "track"), LEG), _CORRIDOR)
+    paths = medians.groupBy(_CORRIDOR).agg(
+        F.max_by("offset", F.struct(F.abs("offset"), "section")).alias("offset"),
+        F.sort_array(F.collect_list(F.struct("section", "progress", "offset"))).alias("waypoints"),
     )
     whole_route = Window.partitionBy(ROUTE)
-    return join_endpoints(sizes.join(mean_paths(points, legs), _CORRIDOR), airports).select(
+    number = F.row_number().over(whole_route.orderBy(F.isnull("track"), F.desc("legs"), "track"))
+    return join_endpoints(sizes.join(paths, _CORRIDOR, "left"), airports).select(
         *ROUTE,
-        F.row_number().over(whole_route.orderBy(F.desc("legs"), "hill")).alias("corridor"),
+        F.when(F.col("track").isNotNull(), number).alias("corridor"),
         "legs",
         (F.col("legs") / F.sum("legs").over(whole_route)).alias("share"),
         "direct_km",
-        "offset_km",
+        (F.col("offset") * F.col("direct_km")).alias("offset_km"),
         "width_km",
-        _line_string(F.col("dep_airport"), F.col("waypoints"), F.col("arr_airport")).alias("line"),
+        F.when(F.col("track").isNotNull(), _line_string()).alias("line"),
     )
 
 
@@ -101,9 +89,66 @@ def learn_route_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_corridors(data.reports(), airport_lookup(data.airports()))
 
 
-def _line_string(first: Column, between: Column, last: Column) -> Column:
-    def text(point: Column) -> Column:
-        return F.format_string("%.4f %.4f", point["lon"], point["lat"])
+def _half_width(centre: Column) -> Column:
+    return HALF_WIDTH + WIDENING * bend(centre)
+
+
+def _seeds(legs: DataFrame) -> DataFrame:
+    """A first ``profile`` for each ``track``: that of a leg which many others follow."""
+    seen = F.size(F.array_compact("profile"))
+    shape = F.transform("profile", lambda offset: F.round(offset / SHAPE_STEP)).alias("shape")
+    shapes = legs.where(seen >= MIN_SECTIONS).groupBy(*ROUTE, shape).agg(
+        F.sum(seen).alias("weight"), F.min_by("profile", F.xxhash64(*LEG)).alias("centre")
+    )
+    candidates = top_per_key(shapes, ROUTE, [F.desc("weight"), F.xxhash64("shape"), "shape"], CANDIDATES)
+    candidate = F.struct("place", "centre", _half_width(F.col("centre")).alias("half_width"))
+    candidates = materialize(candidates.select(*ROUTE, candidate.alias("candidate")))
+    # Support is counted in sections, or a leg that was seen only near the airports would suit all.
+    shared = F.size(F.array_compact(F.zip_with("profile", "candidate.centre", lambda a, b: a - b)))
+    supported = (
+        legs.join(broadcast_if_small(candidates), ROUTE)
+        .where(separation(F.col("profile"), F.col("candidate.centre")) <= F.col("candidate.half_width"))
+        .groupBy(*ROUTE, "candidate")
+        .agg(F.count("*").alias("legs"), (-F.sum(shared)).alias("rank"))
+        .select(*ROUTE, F.struct("rank", "candidate.*", "legs").alias("candidate"))
+    )
+
+    def admit(chosen: Column, new: Column) -> Column:
+        def too_near(old: Column) -> Column:
+            return F.zeroifnull(separation(old["centre"], new["centre"])) <= SPACING * old["half_width"]
+
+        refused = (F.size(chosen) > 0) & ((new["legs"] < 2) | F.exists(chosen, too_near))
+        return F.when(refused, chosen).otherwise(F.concat(chosen, F.array(new)))
+
+    ranked = supported.groupBy(ROUTE).agg(F.sort_array(F.collect_list("candidate")).alias("ranked"))
+    chosen = F.aggregate("ranked", F.slice("ranked", 1, 0), admit)
+    return ranked.select(*ROUTE, F.posexplode(chosen["centre"]).alias("track", "profile"))
+
+
+def _nearest(legs: DataFrame, centres: DataFrame) -> DataFrame:
+    centre = F.struct("track", "profile", _half_width(F.col("profile")).alias("half_width"))
+    by_route = materialize(centres.groupBy(ROUTE).agg(F.collect_list(centre).alias("centres")))
+
+    def measured(centre: Column) -> Column:
+        apart = separation(F.col("profile"), centre["profile"]).alias("apart")
+        return F.struct(apart, centre["track"].alias("track"), centre["half_width"].alias("half_width"))
+
+    nearest = F.array_min(F.filter(F.transform("centres", measured), lambda each: each["apart"].isNotNull()))
+    return (
+        legs.join(broadcast_if_small(by_route), ROUTE, "left")
+        .select(*legs.columns, evaluated_once(nearest).alias("nearest"))
+        .selectExpr(*legs.columns, "if(nearest.apart <= nearest.half_width, nearest.track, NULL) AS track", "nearest.apart")
+    )
+
+
+def _line_string() -> Column:
+    origin, destination, direct_km = Point.inside("dep_airport"), Point.inside("arr_airport"), F.col("direct_km")
+
+    def text(point: Point) -> Column:
+        return F.format_string("%.4f %.4f", point.lon, point.lat)
+
+    def waypoint_text(at: Column) -> Column:
+        return text(beside_route(origin, destination, at["progress"] * direct_km, at["offset"] * direct_km))
 
-    points = F.concat_ws(", ", text(first), F.transform(between, text), text(last))
+    points = F.concat_ws(", ", text(origin), F.transform("waypoints", waypoint_text), text(destination))
     return F.format_string("LINESTRING (%s)", points)

@@ -4,9 +4,13 @@ A naive Bayes ranker. The candidates are the airports that the origin has had fl
 either direction, weighted by how often and by whether the same airline flew them. Each candidate
 is then weighed by clues such as whether the aircraft points at it. What a clue is worth is learned
 by counting how often true and false candidates show it.
+
+Cases are first reduced to situations: an origin, a cell of the map, a heading and a phase of flight.
+Only distinct situations meet the candidates, and flights along one route keep repeating the same.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +35,10 @@ SAME_AIRLINE_WORTH = 1.0
 # A clue is a pair of grades, each below this number. The highest grade means "not known".
 GRADES = 16
 
-_OBSERVED = ["seq", "dep_iata", "airline_iata", "lat", "lng", "alt", "dir", "v_speed"]
+# The steps, in degrees, to which a situation rounds positions and headings.
+POSITION_STEP, HEADING_STEP = 0.125, 2
+
+_SITUATION = ["dep_iata", "lat", "lng", "heading", "phase"]
 
 
 def destination_cases(reports: DataFrame) -> DataFrame:
@@ -41,7 +48,7 @@ def destination_cases(reports: DataFrame) -> DataFrame:
 
 def train(cases: DataFrame, airports: DataFrame, path: str) -> None:
     """Learn from the cases that name their destination, and save the model's tables."""
-    examples = cases.dropna(subset="arr_iata").select(*_OBSERVED, "arr_iata")
+    examples = _with_situation(cases.dropna(subset="arr_iata"))
     flown = materialize(examples.groupBy(*ROUTE, "airline_iata").count())
     destinations = flown.groupBy(F.col("arr_iata").alias("candidate")).agg(F.sum("count").alias("cases"))
     destinations = write_and_read(destinations, f"{path}/destinations")
@@ -58,14 +65,15 @@ def train(cases: DataFrame, airports: DataFrame, path: str) -> None:
     routes.withColumn("course", course).write.parquet(f"{path}/routes")
     links.select("dep_iata", "candidate", "airline_iata").distinct().write.parquet(f"{path}/airlines")
 
-    is_true = F.col("candidate") == F.col("arr_iata")
-    odds = (F.count_if(is_true) + math.exp(UNSEEN_CLUE_WORTH)) / (F.count_if(~is_true) + 1)
-    shown = _with_candidates(examples, path).withColumn("clue", F.explode(F.array(*_clues())))
+    true_cases = F.sum(F.expr("if(candidate = arr_iata, cases, 0)"))
+    odds = (true_cases + math.exp(UNSEEN_CLUE_WORTH)) / (F.sum("cases") - true_cases + 1)
+    counted = examples.groupBy(*_SITUATION, "arr_iata").agg(F.count("*").alias("cases"))
+    shown = _with_candidates(counted, path).withColumn("clue", F.explode(F.array(*_clues())))
     shown.groupBy("clue").agg(F.log(odds).alias("worth")).write.parquet(f"{path}/clues")
 
 
-def predict(cases: DataFrame, path: str) -> DataFrame:
-    """The ``seq`` and ``predicted_iata`` of each case, by the model saved at ``path``.
+def predict(cases: DataFrame, path: str, keep: Sequence[str] = ("seq",)) -> DataFrame:
+    """The ``keep`` columns and ``predicted_iata`` of each case, by the model saved at ``path``.
 
     An origin that the model has never seen gets the commonest destination.
     """
@@ -76,14 +84,16 @@ def predict(cases: DataFrame, path: str) -> DataFrame:
     commonest = spark.read.parquet(f"{path}/destinations").agg(_best("cases")).scalar()
     airlines = spark.read.parquet(f"{path}/airlines").withColumn("same_airline", F.lit(SAME_AIRLINE_WORTH))
     evidence = sum(F.coalesce(F.try_element_at(worths, clue), F.lit(UNSEEN_CLUE_WORTH)) for clue in _clues())
-    return (
-        _with_candidates(cases.select(*_OBSERVED), path)
+    situated = _with_situation(cases).select(*keep, F.struct(*_SITUATION, "airline_iata").alias("situation"))
+    answers = materialize(
+        _with_candidates(situated.select("situation").distinct().select("situation", "situation.*"), path)
         .join(broadcast_if_small(airlines), ["dep_iata", "candidate", "airline_iata"], "left")
         .withColumn("score", F.col("prior") + evidence + F.zeroifnull("same_airline"))
-        .groupBy("seq")
+        .groupBy("situation")
         .agg(_best("score").alias("best"))
-        .select("seq", F.coalesce("best", commonest).alias("predicted_iata"))
+        .select("situation", F.coalesce("best", commonest).alias("predicted_iata"))
     )
+    return situated.join(answers, "situation").drop("situation")
 
 
 def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +102,22 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = data.reports()
     cases, held_out = destination_cases(reports), on_last_day(reports, "received_at")
     train(cases.where(~held_out), airport_lookup(data.airports()), path)
-    return cases.where(held_out).select("seq", "arr_iata").join(predict(cases.where(held_out), path), "seq")
+    return predict(cases.where(held_out), path, keep=["seq", "arr_iata"])
+
+
+def _with_situation(cases: DataFrame) -> DataFrame:
+    def rounded(name: str, step: float) -> Column:
+        return F.floor(F.col(name) / step + 0.5) * step
+
+    v_speed, height = plausible("v_speed"), F.floor(F.zeroifnull(plausible("alt")) / 2000)
+    return cases.withColumns(
+        {
+            "lat": rounded("lat", POSITION_STEP),
+            "lng": rounded("lng", POSITION_STEP),
+            "heading": F.when(F.col("dir").between(0, 360), rounded("dir", HEADING_STEP)),
+            "phase": F.when(v_speed < -1, 2 + height).when(v_speed > 1, 1).otherwise(0),
+        }
+    )
 
 
 def _with_candidates(cases: DataFrame, path: str) -> DataFrame:
@@ -111,11 +136,8 @@ def _clues() -> list[Column]:
         return F.coalesce(F.floor(F.log2(1 + value)), F.lit(GRADES - 1))
 
     origin, target = Point.inside("origin"), Point.inside("target")
-    heading = F.when(F.col("dir").between(0, 360), F.col("dir"))
-    off_heading = F.abs(turn_deg(heading, bearing_deg(POSITION, target)))
+    off_heading = F.abs(turn_deg("heading", bearing_deg(POSITION, target)))
     off_course = F.abs(turn_deg(bearing_deg(origin, POSITION), "course"))
-    v_speed, height = plausible("v_speed"), F.floor(F.zeroifnull(plausible("alt")) / 2000)
-    phase = F.when(v_speed < -1, 2 + height).when(v_speed > 1, 1).otherwise(0)
     direction = GRADES * octave(off_heading) + octave(off_course)
-    distance = GRADES * phase + octave(distance_km(POSITION, target))
+    distance = GRADES * F.col("phase") + octave(distance_km(POSITION, target))
     return [direction, GRADES**2 + distance]

@@ -1,6 +1,6 @@
 """Flown paths, described relative to the direct line between their two airports."""
 
-import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,8 @@ from skyledger.schemas import EN_ROUTE, FLIGHT, ROUTE
 
 LEG = [*FLIGHT, *ROUTE, "start_s"]
 
-# The part of a route in which climb and approach do not shape the path.
-MID_ROUTE = (0.2, 0.8)
+# A path is described by its offset in so many equal parts of the route.
+SECTIONS = 10
 
 
 def path_points(reports: DataFrame, airports: DataFrame) -> DataFrame:
@@ -43,16 +43,46 @@ def path_points(reports: DataFrame, airports: DataFrame) -> DataFrame:
     )
 
 
-def arch() -> Column:
-    """The shape of a path that bends smoothly to one side: 0 at both airports and 1 halfway."""
-    return F.sin(math.pi * F.col("progress"))
+def median(value: Column | str) -> Column:
+    """The middle one of a group's values, which a single false report does not move."""
+    return F.percentile_approx(value, 0.5, 1000)
 
 
-def mid_route_median(value: Column) -> Column:
-    """The median over a leg's points in mid-route, which a single false report does not move."""
-    return F.percentile_approx(F.when(F.col("progress").between(*MID_ROUTE), value), 0.5, 1000)
+def path_sections(points: DataFrame) -> DataFrame:
+    """A leg's median ``progress`` and ``offset`` in each ``section`` of the route where it was seen.
+
+    Every point counts: those beyond an airport belong to the first or the last section.
+    """
+    section = F.least(F.greatest(F.floor(F.col("progress") * SECTIONS), F.lit(0)), F.lit(SECTIONS - 1))
+    return section_medians(points.withColumn("section", section.cast("int")), LEG)
+
+
+def section_medians(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median ``progress`` and ``offset`` for each of ``keys`` and ``section``."""
+    medians = (median(name).alias(name) for name in ("progress", "offset"))
+    return sections.groupBy(*keys, "direct_km", "section").agg(*medians)
+
+
+def profiles(sections: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``profile`` of each of ``keys``: an offset for every section, null where it was not seen."""
+    offsets = F.array(*(F.max(F.when(F.col("section") == n, F.col("offset"))) for n in range(SECTIONS)))
+    return sections.groupBy(*keys, "direct_km").agg(offsets.alias("profile"))
+
+
+def separation(profile: Column, other: Column) -> Column:
+    """The mean distance between two profiles where both were seen; null if that is nowhere.
+
+    Of three or more sections the worst is left out, since one false position can spoil it.
+    """
+
+    def trimmed_mean(gaps: Column) -> Column:
+        counted = F.size(gaps) - (F.size(gaps) >= 3).cast("int")
+        return F.try_divide(F.aggregate(F.slice(gaps, 1, counted), F.lit(0.0), lambda a, b: a + b), counted)
+
+    gaps = F.sort_array(F.array_compact(F.zip_with(profile, other, lambda a, b: F.abs(a - b))))
+    return F.transform(F.array(gaps), trimmed_mean)[0]
 
 
-def bow() -> Column:
-    """How far a leg bends: the offset halfway of the arch that fits its points best."""
-    return mid_route_median(F.try_divide("offset", arch()))
+def bend(profile: Column) -> Column:
+    """The separation of a profile from the direct line."""
+    return separation(profile, F.array_repeat(F.lit(0.0), SECTIONS))

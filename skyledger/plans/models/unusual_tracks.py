@@ -2,39 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.ingest.airports import airport_lookup
+from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.operators.quantiles import cumulative_counts
-from skyledger.plans.models.paths import LEG, bow, mid_route_median, path_points
+from skyledger.plans.models.corridors import assign_corridors
+from skyledger.plans.models.paths import LEG, bend, median, path_points, path_sections
 from skyledger.plans.models.plausible import plausible
 from skyledger.schemas import ROUTE
 from skyledger.sources.dataset import Dataset
 from skyledger.storage.workspace import materialize, run_folder, write_and_read
 
-# The traits of a leg, each with the least spread that a route is assumed to have: its bend and its
-# flown length as shares of the direct distance, and its metres and km/h in mid-route.
-MIN_SPREAD = {"path": 0.02, "length": 0.03, "altitude": 500.0, "speed": 40.0}
+# The traits of a leg, each with the least spread that a route is assumed to have. Altitude and speed
+# are in metres and km/h. Straying and extra length have no upper limit, so to keep them on a scale
+# with those they are logarithms of shares of the route, after adding a share that is negligible.
+MIN_SPREAD = {"path": 0.4, "length": 0.5, "altitude": 500.0, "speed": 40.0}
+NEGLIGIBLE = 0.02
+
+# The part of a route in which altitude and speed are those of the cruise.
+CRUISE = (0.2, 0.8)
+
+# A corridor with less than this share of its route's legs is itself unusual.
+MIN_USUAL_SHARE = 0.1
 
 # A route's own norm and that of all routes of its length count equally at this many other legs.
 EQUAL_WEIGHT_LEGS = 8
 
 # How many standard deviations the 90th percentile of a normal distribution lies from its median.
 _DECILE_DEVIATIONS = 1.2816
+# The share of a normal distribution that lies within so many standard deviations of its median.
+_BULK_SHARE, _BULK_DEVIATIONS = 0.975, 2.2414
 
 
 def leg_traits(reports: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per leg, ``trait`` and its ``value``; a leg unseen in mid-route has only a length."""
-    legs = path_points(reports, airports).groupBy(*LEG, "end_s", "direct_km").agg(
-        bow().alias("path"),
-        # A leg that was seen only in part is short, but not unusual.
-        F.greatest(F.max("track_km") / F.col("direct_km"), F.lit(1.0)).alias("length"),
-        mid_route_median(plausible("alt")).alias("altitude"),
-        mid_route_median(plausible("speed")).alias("speed"),
+    """One row per leg and ``trait`` that it shows, with the ``value`` and the number of ``points`` behind it.
+
+    ``path`` is the separation of the whole path from its route's nearest corridor. Where a leg has
+    made a corridor nearly on its own, or finds none, it is the separation from the direct line.
+    """
+    points = materialize(path_points(reports, airports))
+    cruising = F.col("progress").between(*CRUISE)
+    altitude, speed = (F.when(cruising, plausible(name)) for name in ("alt", "speed"))
+
+    def trait(value: Column, evidence: Column) -> Column:
+        return F.struct(value.cast("double").alias("value"), F.count(evidence).alias("points"))
+
+    # A leg that was seen only in part is short, but not unusual.
+    extra_length = F.greatest(F.max("track_km") / F.col("direct_km") - 1, F.lit(0.0))
+    legs = points.groupBy(*LEG, "end_s", "direct_km").agg(
+        trait(F.log(NEGLIGIBLE + extra_length), F.col("progress")).alias("length"),
+        trait(median(altitude), altitude).alias("altitude"),
+        trait(median(speed), speed).alias("speed"),
     )
-    traits = legs.unpivot([*LEG, "end_s", "direct_km"], list(MIN_SPREAD), "trait", "value")
-    return traits.dropna(subset="value")
+    path = F.col("length").withField("value", F.log(NEGLIGIBLE + F.col("astray")))
+    legs = legs.join(_astray(materialize(path_sections(points))), LEG).withColumn("path", path)
+    traits = legs.unpivot([*LEG, "end_s", "direct_km"], list(MIN_SPREAD), "trait", "measured")
+    return traits.select("*", "measured.*").drop("measured").dropna(subset="value")
+
+
+def _astray(sections: DataFrame) -> DataFrame:
+    legs = materialize(assign_corridors(sections))
+    sizes = legs.groupBy(*ROUTE, "track").count()
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(ROUTE))
+    rare = sizes.select(*ROUTE, "track", ((F.col("count") < 2) | (share < MIN_USUAL_SHARE)).alias("rare"))
+    unguided = F.col("rare") | F.col("apart").isNull()
+    astray = F.when(unguided, bend(F.col("profile"))).otherwise(F.col("apart"))
+    return legs.join(broadcast_if_small(rare), [*ROUTE, "track"], "left").select(*LEG, astray.alias("astray"))
 
 
 def route_norms(traits: DataFrame) -> DataFrame:
@@ -56,7 +91,9 @@ def route_norms(traits: DataFrame) -> DataFrame:
         return classed.groupBy(*keys, "length_class", "trait").agg(figures.alias(name))
 
     def blended(figure: str) -> Column:
-        own = (F.col("route.legs") - 1) / (F.col("route.legs") - 1 + EQUAL_WEIGHT_LEGS)
+        # Of up to ten legs, the oddest one is itself a decile.
+        others = F.greatest(F.col("route.legs") - (1 if figure == "usual" else 10), F.lit(0))
+        own = others / (others + EQUAL_WEIGHT_LEGS)
         return own * F.col("route")[figure] + (1 - own) * F.col("similar")[figure]
 
     classed = traits.withColumn("length_class", F.floor(2 * F.log2("direct_km")))
@@ -74,12 +111,18 @@ def route_norms(traits: DataFrame) -> DataFrame:
 def rank_legs(traits: DataFrame, norms: DataFrame) -> DataFrame:
     """The legs in the order for review: ``score`` is the largest deviation, in spreads.
 
-    ``reason`` names that trait, and the ``_z`` columns give each trait's signed deviation. Legs
-    with equal scores share a ``place``.
+    ``reason`` names that trait, and the ``_z`` columns give each trait's signed deviation. A
+    deviation is shrunk if few reports show it, and one report alone shows nothing. A trait that
+    often deviates widely is scaled down, so that it does not crowd out the others. Legs with equal
+    scores share a ``place``.
     """
-    z = F.expr("(value - usual) / if(value < usual, below, above)")
+    deviation = F.expr("(value - usual) / if(value < usual, below, above) * (points - 1) / (points + 1)")
+    compared = traits.join(norms, [*ROUTE, "trait"])
+    bulk = F.percentile_approx(F.abs(deviation), _BULK_SHARE)
+    scales = compared.groupBy("trait").agg(F.greatest(bulk / _BULK_DEVIATIONS, F.lit(1.0)).alias("scale"))
+    z = deviation / F.col("scale")
     scored = materialize(
-        traits.join(norms, [*ROUTE, "trait"])
+        compared.join(broadcast_if_small(materialize(scales)), "trait")
         .groupBy(*LEG, "end_s")
         .agg(
             F.max(F.abs(z)).alias("score"),

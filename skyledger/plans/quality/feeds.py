@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from skyledger.functions.text import ascii_upper
 from skyledger.ingest.flight_csv import CSV_ORDER, FlightFiles
@@ -48,7 +47,7 @@ def poller_outcomes(snapshots: DataFrame) -> DataFrame:
     The polls of one outage have the same number of usable polls before them, which groups them.
     """
     status, usable = F.col("http_status"), F.col("records").isNotNull()
-    records = F.array_size(usable_response(StringType()))
+    records = F.array_size(usable_response())
     polls = materialize(snapshots.withColumn("records", records).drop("body"))
     counts = {
         "polls": F.count("*"),

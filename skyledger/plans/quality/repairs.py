@@ -14,7 +14,7 @@ from skyledger.operators.latest import drop_copies
 from skyledger.plans.quality.messages import screen_messages
 from skyledger.schemas import ENVELOPE, MESSAGE, struct_of, with_types
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.topic import publish
+from skyledger.sources.topic import FolderTopic
 from skyledger.storage.workspace import materialize, run_folder
 
 _REPAIRED = with_types(MESSAGE, updated=LongType())
@@ -72,7 +72,8 @@ def repair_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = pinned_airport_lookup(data.airports())
     refused = screen_messages(data.messages(), airports).dropna(subset="reason").select(*ENVELOPE.names)
     repaired = repair(drop_copies(refused, "seq"), airports)
-    topic = publish(repaired, run_folder(spark, "repaired-messages"), order=("seq",))
+    topic = FolderTopic(run_folder(spark, "repaired-messages"), ENVELOPE)
+    topic.write(repaired)
     return flatten_points(decode_messages(topic.read(spark).drop("sent_at")))
 
 

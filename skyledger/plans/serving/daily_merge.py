@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
@@ -14,30 +14,17 @@ from skyledger.storage.table import StoredTable
 from skyledger.storage.workspace import materialize, run_folder
 
 
-def merge_batch(table: StoredTable, reports: DataFrame, day: datetime.date) -> None:
-    """Offer each aircraft's last report of the batch; it is taken only if its ``seq`` is greater.
+def merge_offers(table: StoredTable, offers: DataFrame, day: datetime.date) -> None:
+    """Take each of ``offers``, one per aircraft, if its ``seq`` is greater than the stored one.
 
     The table adds ``inserted_on``, the day of the batch that brought the aircraft, and ``writes``,
-    the number of batches that changed its row. A replayed batch changes neither.
+    the number of batches that changed its row. Only four columns of the table are read and only
+    the offers taken are written, so a replayed batch writes no row.
     """
-    offers = latest_per_key(reports, ["reg_number"], ["seq"])
-    stored_first = Window.partitionBy("reg_number").orderBy(F.desc("seq"), F.desc("writes"))
-    table.replace(
-        table.read()
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumns(
-            {
-                "place": F.row_number().over(stored_first),
-                "replaced": F.lead(F.struct("inserted_on", "writes")).over(stored_first),
-            }
-        )
-        .where(F.col("place") == 1)
-        .select(
-            *reports.columns,
-            F.coalesce("inserted_on", "replaced.inserted_on", F.lit(day)).alias("inserted_on"),
-            F.coalesce("writes", F.col("replaced.writes") + 1, F.lit(1)).alias("writes"),
-        )
-    )
+    stored = table.read().selectExpr("reg_number", "seq AS stored_seq", "inserted_on", "writes")
+    taken = offers.join(stored, "reg_number", "left").where("stored_seq IS NULL OR seq > stored_seq")
+    audit = {"inserted_on": F.coalesce("inserted_on", F.lit(day)), "writes": F.zeroifnull("writes") + 1}
+    table.upsert(taken.withColumns(audit).drop("stored_seq"), ["reg_number"], ["seq"])
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +38,5 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = materialize(latest_per_key(dated, ["day", "reg_number"], ["seq"]), "day")
     days = offers.agg(F.sort_array(F.collect_set("day"))).first()[0]
     for day in days + days[:1]:
-        merge_batch(table, offers.where(F.col("day") == day).drop("day"), day)
+        merge_offers(table, offers.where(F.col("day") == day).drop("day"), day)
     return table.read()

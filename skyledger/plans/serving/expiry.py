@@ -17,10 +17,12 @@ def expire(current: StoredTable, expired: DailyLog, now_us: int, max_silence_s:
     """Move the rows received more than ``max_silence_s`` before ``now_us`` to ``expired``.
 
     They are appended before they are deleted, and the log takes each row once. A run that fails in
-    between is therefore completed by the next, and a second run moves nothing.
+    between is therefore completed by the next, and a second run writes nothing.
     """
     rows = current.read()
     silent = _silent_s(now_us) > max_silence_s
+    if rows.where(silent).isEmpty():
+        return
     expired.append_new(rows.where(silent).withColumn("day", utc_day("received_at")))
     current.replace(rows.where(~silent), **current.properties())
 

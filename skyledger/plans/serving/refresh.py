@@ -38,8 +38,8 @@ def refresh(table: StoredTable, rows: DataFrame | None = None) -> None:
 def reenrich(table: StoredTable, airports: DataFrame) -> DataFrame:
     """Look the stored flights up in ``airports`` again, and return the rows that this changed.
 
-    No row is added or deleted, even if its airport has lost its coordinates. The returned rows
-    also have the type they had before, as ``old_type``.
+    Only those rows are written. None is added or deleted, even if its airport has lost its
+    coordinates. The returned rows also have the type they had before, as ``old_type``.
     """
     stored = table.read()
     before = stored.withColumn("old", F.struct(*AIRPORT_FIELDS)).drop(*AIRPORT_FIELDS)
@@ -49,7 +49,7 @@ def reenrich(table: StoredTable, airports: DataFrame) -> DataFrame:
         .select(*stored.columns, F.col("old.type").alias("old_type"))
     )
     if not changed.isEmpty():
-        table.replace(after.select(*stored.columns), **table.properties())
+        table.correct(changed, ["reg_number"], table.properties().get("ordered_by", ["seq"]))
     return changed
 
 

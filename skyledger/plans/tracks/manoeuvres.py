@@ -10,6 +10,7 @@ from skyledger.plans.positions import positioned
 from skyledger.plans.tracks.points import FIX, one_per_second
 from skyledger.schemas import EN_ROUTE, FLIGHT
 from skyledger.sources.dataset import Dataset
+from skyledger.storage.workspace import materialize
 
 # Over a longer step, the direction of a turn cannot be told from two headings.
 MAX_TURN_STEP_S = 120
@@ -48,30 +49,26 @@ def circling(reports: DataFrame) -> DataFrame:
 def encounters(reports: DataFrame) -> DataFrame:
     """One row per two aircraft with reports that are close in place, altitude and time.
 
-    Reports meet on a grid of all three, so only neighbours are compared. The commonest registration
-    may be a placeholder that crowds its cells. It appears on one side of the join only, where it
-    still meets all others but never itself.
+    Reports meet on a grid of all three, and only where two registrations share a cell. However
+    many reports crowd a cell under one registration, they are never compared with each other.
     """
     aloft = positioned(reports).where((F.col("updated") > 0) & (F.col("alt") >= ENCOUNTER_FLOOR_M))
-    aloft = aloft.dropna(subset="reg_number").select("reg_number", *FIX, "alt")
-    commonest = aloft.groupBy("reg_number").count().agg(F.max_by("reg_number", "count")).first()[0]
-
-    left, right = (aloft.distinct().toDF(*(f"{side}_{name}" for name in aloft.columns)) for side in "ab")
-    a, b = F.col("a_reg_number"), F.col("b_reg_number")
+    aloft = materialize(aloft.dropna(subset="reg_number").select("reg_number", *FIX, "alt").distinct())
+    left, right = (aloft.toDF(*(f"{side}_{name}" for name in aloft.columns)) for side in "ab")
     pairs = join_within(
         left,
         Point("a_lat", "a_lng"),
-        right.where(b != commonest),
+        right,
         Point("b_lat", "b_lng"),
         ENCOUNTER_KM,
         bands=[Band("a_updated", "b_updated", ENCOUNTER_S), Band("a_alt", "b_alt", ENCOUNTER_M)],
-        cell_reaches=6,
+        cell_reaches=10,
+        ascending=("a_reg_number", "b_reg_number"),
     )
-    counted_once = (a == commonest) | (a < b)
     close = (F.col("km") < ENCOUNTER_KM) & (F.abs(F.col("a_alt") - F.col("b_alt")) < ENCOUNTER_M)
     return (
-        pairs.where(counted_once & close)
-        .groupBy(F.least(a, b).alias("reg_a"), F.greatest(a, b).alias("reg_b"))
+        pairs.where(close)
+        .groupBy(F.col("a_reg_number").alias("reg_a"), F.col("b_reg_number").alias("reg_b"))
         .agg(
             F.count("*").alias("report_pairs"),
             F.min(F.least("a_updated", "b_updated")).alias("first_s"),

@@ -20,24 +20,30 @@ HOTSPOT_CELLS_PER_DEGREE = 4
 
 
 def map_tiles(reports: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """The reports, aircraft and mean position of each occupied Web Mercator tile at each zoom."""
-    tiles = F.pow(F.lit(2), F.col("zoom"))
+    """The reports, aircraft and mean position of each occupied Web Mercator tile at each zoom.
+
+    Reports are summed per aircraft and tile of the deepest zoom, and only those sums are rolled up.
+    """
+    tiles = 2 ** max(zooms)
 
     def tile(share_of_map: Column) -> Column:
-        return F.least(F.floor(tiles * share_of_map), tiles - 1).cast("int")
+        return F.least(F.floor(tiles * share_of_map), F.lit(tiles - 1)).cast("int")
 
     tile_x = tile((F.col("lng") + 180) / 360)
     tile_y = tile((1 - F.asinh(F.tan(F.radians("lat"))) / math.pi) / 2)
+    zoomed_out = (F.expr(f"shiftright({axis}, {max(zooms)} - zoom) AS {axis}") for axis in ("tile_x", "tile_y"))
     return (
         positioned(reports)
         .where(F.col("lat").between(-MAX_MAP_LATITUDE, MAX_MAP_LATITUDE))
+        .groupBy(tile_x.alias("tile_x"), tile_y.alias("tile_y"), "reg_number")
+        .agg(F.count("*").alias("reports"), F.sum("lat").alias("lat"), F.sum("lng").alias("lng"))
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy("zoom", tile_x.alias("tile_x"), tile_y.alias("tile_y"))
+        .groupBy("zoom", *zoomed_out)
         .agg(
-            F.count("*").alias("reports"),
+            F.sum("reports").alias("reports"),
             F.count_distinct("reg_number").alias("aircraft"),
-            F.avg("lat").alias("centre_lat"),
-            F.avg("lng").alias("centre_lon"),
+            (F.sum("lat") / F.sum("reports")).alias("centre_lat"),
+            (F.sum("lng") / F.sum("reports")).alias("centre_lon"),
         )
     )
 

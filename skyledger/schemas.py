@@ -81,6 +81,9 @@ CSV_RECORD = without(RECORD, "v_speed", "updated")
 # What consumers read from a message.
 MESSAGE = StructType([StructField("position", POINT), *without(RECORD, "lat", "lng", "updated")])
 
+# What the file producer has to put into a message.
+CSV_MESSAGE = without(MESSAGE, "v_speed")
+
 # Everything a producer may write into a message.
 FULL_MESSAGE = with_types(MESSAGE, v_speed=DoubleType(), updated=LongType())
 

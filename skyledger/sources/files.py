@@ -1,7 +1,7 @@
 """Feed inputs read from raw files, or from the Parquet tables that hold the same rows.
 
 A path that ends in ``.parquet`` is taken as a table. Anything else is a raw file, a folder of such
-files or a glob; files are then identified and ordered by their path.
+files or a glob; files are then identified by their path.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skyledger.ingest.airports import airport_cells
 from skyledger.operators.broadcast import broadcast_if_small
+from skyledger.schemas import CSV_RECORD
+from skyledger.sources.quoted_lines import join_quoted_lines
 from skyledger.storage.workspace import materialize
 
 
@@ -28,7 +30,9 @@ def read_api_snapshots(spark: SparkSession, path: str, stream: bool = False) ->
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of UTF-8 text, with ``file_id``, ``line_no`` and ``line``.
+    """One row per record of UTF-8 CSV text, with ``file_id``, ``line_no`` and ``line``.
+
+    Records end in LF or CRLF, except within quotes; see ``join_quoted_lines``.
 
     A large file is read in several splits at once. Lines are counted within each split, and the
     splits' sizes turn those counts into line numbers, so no file passes through a single task.
@@ -36,7 +40,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     if _is_table(path):
         return spark.read.parquet(path)
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_id"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("counter"),
@@ -49,9 +53,17 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
         .select("file_id", "split", (lines_so_far - F.col("last_counter")).alias("offset"))
     )
-    return lines.join(broadcast_if_small(offsets), ["file_id", "split"]).select(
+    numbered = lines.join(broadcast_if_small(materialize(offsets)), ["file_id", "split"]).select(
         "file_id", (F.col("counter") + F.col("offset")).alias("line_no"), "line"
     )
+    without_return = F.expr("if(endswith(line, '\\r'), left(line, length(line) - 1), line)")
+    return join_quoted_lines(numbered).withColumn("line", without_return)
+
+
+def write_flight_csv(reports: DataFrame, path: str) -> None:
+    """Write the CSV fields of ``reports`` to a new folder of files, each with a header. No text is altered."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    reports.select(*CSV_RECORD.names).write.csv(path, header=True, escape='"', lineSep="\n", **untrimmed)
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:

@@ -7,45 +7,48 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.sources.topic import FolderTopic
+from skyledger.sources.topic import FolderTopic, max_batch_bytes
+from skyledger.storage.filesystem import Folder
 from skyledger.storage.workspace import scratch_folder
 
-DEFAULT_BATCHES = 3
+MIN_BATCHES = 3
 MAX_ROWS_PER_COPIED_FILE = 60_000
 
 
-def table_as_topic(
-    spark: SparkSession, path: str, columns: Sequence[str] = ("*",), batches: int = DEFAULT_BATCHES
-) -> FolderTopic:
-    """A topic that delivers a Parquet table in about ``batches`` batches, in no particular order.
+def batches_for(spark: SparkSession, path: str) -> int:
+    """How many batches the table at ``path`` makes: ``MIN_BATCHES``, or more if they would be too large."""
+    return max(math.ceil(Folder(spark, path).size() / max_batch_bytes(spark)), MIN_BATCHES)
+
+
+def table_as_topic(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> FolderTopic:
+    """A topic that delivers a Parquet table in about ``batches_for`` batches, in no particular order.
 
     A table with enough files is streamed where it lies; only one with too few is copied.
     """
-    table = spark.read.parquet(path).select(*columns)
-    files = len(table.inputFiles())
-    if files < batches:
+    table, batches = spark.read.parquet(path).select(*columns), batches_for(spark, path)
+    if len(table.inputFiles()) < batches:
         path = scratch_folder(spark) / "rows"
         rows_per_file = min(math.ceil(table.count() / batches), MAX_ROWS_PER_COPIED_FILE)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return FolderTopic(path, table.schema, files_per_batch=math.ceil(files / batches))
+    return FolderTopic(path, table.schema, batch_bytes=math.ceil(Folder(spark, path).size() / batches))
 
 
 class Replay:
     """A topic that receives ``rows`` in instalments, in the order of the number ``instalment``."""
 
-    def __init__(self, rows: DataFrame, instalment: Column):
+    def __init__(self, rows: DataFrame, instalment: Column, batch_bytes: int | None = None):
         self._folder = scratch_folder(rows.sparkSession)
         numbered = rows.withColumn("instalment", F.format_string("%06d", instalment))
         numbered.write.partitionBy("instalment").parquet(self._folder / "waiting")
-        self.topic = FolderTopic(self._folder / "delivered/*", rows.schema)
+        self.topic = FolderTopic(self._folder / "delivered/*", rows.schema, batch_bytes=batch_bytes)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, order: Column, batches: int = DEFAULT_BATCHES) -> Self:
-        """About equal instalments, each wholly later in the numeric ``order`` than the last."""
+    def in_order(cls, rows: DataFrame, order: Column, batches: int) -> Self:
+        """About equal instalments of one batch each, every one wholly later in the numeric ``order``."""
         shares = [cut / batches for cut in range(1, batches + 1)]
         cuts = rows.agg(F.percentile_approx(order, shares, 100 * batches)).first()[0] or []
-        return cls(rows, sum(((order > cut).cast("int") for cut in cuts[:-1]), F.lit(0)))
+        passed = F.filter(F.lit(cuts[:-1]), lambda cut: order > cut)
+        return cls(rows, F.size(passed), batch_bytes=2**63 - 1)
 
     def deliveries(self) -> Iterator[int]:
         """Add one instalment to the topic per step, and yield its number.

@@ -1,6 +1,5 @@
 """Message topics: a Kafka topic, or a folder of Parquet files that stands in for one."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
@@ -8,40 +7,54 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
+from skyledger.schemas import ENVELOPE, with_types
 from skyledger.storage.filesystem import Folder
 
+BATCH_BYTES_SETTING = "spark.skyledger.batch.maxBytes"
+DEFAULT_BATCH_BYTES = 32 * 2**30
+
+# What this package's producers write to a folder, and the subfolder that lists their publications.
+PUBLISHED = with_types(ENVELOPE, source_id=StringType(), item_no=LongType(), publication=LongType())
+PUBLICATIONS = "_publications"
+
 _KAFKA = "kafka://"
 _MAX_KAFKA_PARTITIONS = 100_000
-_DESCRIPTION = "_topic.json"
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes in at once, and so repeats after a failure."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)))
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files that producers add to a folder.
+    """Parquet files that producers add to a folder. Of two messages, the later has the greater ``seq``.
 
-    Beside the message, a row carries the ``order`` columns, which say which of two is later. A
-    backlog is worked off ``files_per_batch`` at a time, so that progress is saved along the way.
+    A backlog is worked off in batches of whole files, so that progress is saved along the way. A
+    batch holds one file or at most ``batch_bytes``, by default the session's ``max_batch_bytes``.
+    ``labels`` are the columns that say where a message came from.
     """
 
     path: str
     schema: StructType
-    order: tuple[str, ...] = ("seq",)
-    files_per_batch: int = 10_000
+    labels: tuple[str, ...] = ()
+    batch_bytes: int | None = None
+    order: ClassVar[tuple[str, ...]] = ("seq",)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe, starting with the files that are already there."""
         # By default, Spark ignores files that are a week older than the newest it has seen.
         reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes or max_batch_bytes(spark)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
         return spark.read.schema(self.schema).parquet(self.path)
 
     def write(self, messages: DataFrame) -> None:
-        """Publish one message per row."""
+        """Add messages that already have their ``seq``."""
         messages.select(*self.schema.names).write.mode("append").parquet(self.path)
 
 
@@ -58,6 +71,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     connector: str = "kafka"
     order: ClassVar[tuple[str, ...]] = ("sent_at", "seq")
+    labels: ClassVar[tuple[str, ...]] = ()
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. By default, a job without saved progress starts at the latest offsets."""
@@ -77,31 +91,19 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def is_folder(location: str) -> bool:
+    """Whether ``location`` names a folder rather than a Kafka topic."""
+    return not location.startswith(_KAFKA)
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic ``kafka://servers/name?option=value``, or else that in the folder ``location``.
 
-    A folder that ``publish`` did not make must already hold files with ``seq`` and ``value``.
+    A folder that this package's producers did not make must already hold files with ``seq`` and ``value``.
     """
-    if location.startswith(_KAFKA):
+    if not is_folder(location):
         url = urlsplit(location)
         return KafkaTopic(url.netloc, url.path.lstrip("/"), dict(parse_qsl(url.query)))
-    folder = Folder(spark, location)
-    if not folder.has(_DESCRIPTION):
-        return FolderTopic(location, spark.read.parquet(location).schema)
-    described = json.loads(folder.read_text(_DESCRIPTION))
-    return FolderTopic(location, StructType.fromDDL(described["schema"]), tuple(described["order"]))
-
-
-def publish(messages: DataFrame, location: str, order: tuple[str, ...]) -> Topic:
-    """Publish ``value`` and its ``order`` columns. A folder takes messages of one kind only."""
-    spark = messages.sparkSession
-    if not location.startswith(_KAFKA):
-        folder = Folder(spark, location)
-        description = json.dumps({"schema": messages.schema.simpleString(), "order": order})
-        if not folder.has(_DESCRIPTION):
-            folder.write_text(_DESCRIPTION, description)
-        if folder.read_text(_DESCRIPTION) != description:
-            raise ValueError(f"{location} holds messages from another kind of producer")
-    topic = open_topic(spark, location)
-    topic.write(messages)
-    return topic
+    if Folder(spark, location).has(PUBLICATIONS):
+        return FolderTopic(location, PUBLISHED, labels=("publication", "source_id", "item_no"))
+    return FolderTopic(location, spark.read.parquet(location).schema)

@@ -1,6 +1,7 @@
 """Folder and small-file operations on any file system that the cluster can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,15 +26,19 @@ class Folder:
         """Whether the folder holds an entry at that relative path."""
         return self._fs.exists(self._hadoop_path(self / name))
 
-    def size(self, name: str) -> int:
-        """The bytes in an entry of the folder."""
+    def size(self, name: str = "") -> int:
+        """The bytes in an entry of the folder, or in all of it."""
         return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match ``pattern``."""
+        return sorted(self.glob_backwards(pattern))
+
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """The same from last to first, fetched one by one, so the last of thousands is cheap to find."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        for match in reversed(self._fs.globStatus(self._hadoop_path(self / pattern)) or []):
+            yield "/".join(match.getPath().toString().split("/")[-depth:])
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within the folder."""

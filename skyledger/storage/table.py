@@ -8,8 +8,8 @@ at a time; a write that finds itself overtaken fails.
 """
 
 import json
-from collections import deque
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
@@ -22,7 +22,7 @@ from skyledger.operators.latest import latest_per_key
 from skyledger.storage.filesystem import Folder, OwnFolder
 
 MAX_PARTS = 8
-RETAINED_VERSIONS = 16
+DEFAULT_RETAIN_S = 6 * 3600
 _MANIFEST = "_manifest.json"
 
 
@@ -39,15 +39,17 @@ class StoredTable:
     """The table at ``path``.
 
     The keyword arguments of a write are committed with its rows and come back as ``properties``,
-    so that a job can record how far it got. Versions written through this object are removed once
-    they are ``RETAINED_VERSIONS`` writes out of date; those of earlier runs are left alone.
+    so that a job can record how far it got. A version written through this object is removed once it
+    has been out of use for ``retain_s`` seconds, which is how long a reader may take, however many
+    writes follow. Versions of earlier runs are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, retain_s: float = DEFAULT_RETAIN_S):
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._retain_s = retain_s
         self._written: dict[str, OwnFolder] = {}
-        self._retained: deque[set[str]] = deque(maxlen=RETAINED_VERSIONS)
+        self._unused_since: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -96,8 +98,16 @@ class StoredTable:
         settled = self._settled_parts(manifest.parts)
         rewritten = [self._scan(manifest, part) for part in manifest.parts[len(settled) :]]
         added = _merge([*rewritten, rows.select(*stored.names)], key, order)
+        if rewritten and rows.isEmpty():
+            settled, added = manifest.parts, None
         self._commit(_Manifest(manifest.schema, settled, key, order, properties), added)
 
+    def correct(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same key and ``order``, and nothing else."""
+        manifest = self._manifest()
+        manifest.key, manifest.order = key, order
+        self._commit(manifest, rows.to(StructType.fromJson(manifest.schema).toNullable()), wins_ties=True)
+
     def _settled_parts(self, parts: list[str]) -> list[str]:
         """The parts that an upsert leaves alone: all, until there are too many.
 
@@ -110,12 +120,11 @@ class StoredTable:
         outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
         return parts[: next(outweighed, MAX_PARTS - 2)]
 
-    def _versions(self) -> list[str]:
-        return self._folder.glob("v[0-9]*")
+    def _newest_first(self) -> Iterator[str]:
+        return self._folder.glob_backwards("v[0-9]*")
 
     def _newest_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((v for v in newest_first if self._folder.has(f"{v}/{_MANIFEST}")), None)
+        return next((v for v in self._newest_first() if self._folder.has(f"{v}/{_MANIFEST}")), None)
 
     def _manifest(self) -> _Manifest:
         version = self._newest_version()
@@ -127,25 +136,27 @@ class StoredTable:
         reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
         return reader.parquet(*(self._folder / part for part in parts))
 
-    def _commit(self, manifest: _Manifest, rows: DataFrame | None) -> None:
+    def _commit(self, manifest: _Manifest, rows: DataFrame | None, wins_ties: bool = False) -> None:
         previous = self._newest_version()
-        number = max((int(version[1:]) for version in self._versions()), default=0) + 1
+        number = int(next(self._newest_first(), "v0")[1:]) + 1
         version = f"v{number:010d}"
         folder = self._written[version] = OwnFolder(self._spark, self._folder / version)
         if rows is not None:
             rows.write.mode("append").parquet(folder.path)
-            manifest.parts.append(version)
+            manifest.parts.insert(0 if wins_ties else len(manifest.parts), version)
         if self._newest_version() != previous:
             raise RuntimeError(f"another writer changed {self._folder.path} during this write")
         folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
 
-        self._retained.append({version, *manifest.parts})
-        for outdated in self._written.keys() - set().union(*self._retained):
-            self._written.pop(outdated).remove()
+        now = time.monotonic()
+        for unused in self._written.keys() - {version, *manifest.parts}:
+            if now - self._unused_since.setdefault(unused, now) >= self._retain_s:
+                self._written.pop(unused).remove()
+                del self._unused_since[unused]
 
 
 def _merge(parts: list[DataFrame], key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key; of rows that tie in ``order``, the one stored first stays."""
+    """One row per key; of rows that tie in ``order``, that of the earliest part stays."""
     ranked = [part.withColumn("_seniority", F.lit(-age)) for age, part in enumerate(parts)]
     merged = latest_per_key(reduce(DataFrame.unionByName, ranked), key, [*order, "_seniority"])
     return merged.drop("_seniority")

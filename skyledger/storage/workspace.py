@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +39,8 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and return them as stored."""
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -49,6 +52,16 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return write_and_read(rows, scratch_folder(rows.sparkSession) / "rows", *partition_by)
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, until the block ends. A job that runs for ever thus leaves nothing behind."""
+    folder = OwnFolder(rows.sparkSession, run_folder(rows.sparkSession, "scratch"))
+    try:
+        yield write_and_read(rows, folder / "rows")
+    finally:
+        folder.remove()
+
+
 class Rounds:
     """Storage for the state of a loop, of which only the latest round is still read."""
 

@@ -77,7 +77,7 @@ def run_current_state(
     airports = pinned_airport_lookup(read_airports(spark, airport_file))
     table = StoredTable(spark, table_path)
     messages = topic.read_stream(spark)
-    finish(start_current_state(messages, airports, table, progress, topic.order, every=every))
+    finish(start_current_state(messages, airports, table, progress, topic.order, topic.labels, every))
     return table.read()
 
 
@@ -142,7 +142,7 @@ def _take_over(table: StoredTable, schema: StructType, order: list[str]) -> None
     """
     if not table.exists():
         table.reset(schema, ordered_by=order)
-    elif table.properties().get("ordered_by") != order:
+    elif table.properties().get("ordered_by") != order or table.read().columns != schema.names:
         rows = table.read().drop(*order)
         unranked = rows.withColumns(nulls_for_absent(schema, rows.columns))
         table.replace(unranked.select(*schema.names), ordered_by=order)

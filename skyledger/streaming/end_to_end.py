@@ -1,9 +1,16 @@
-"""From a feed through the message topic to the table of current aircraft, in one call."""
+"""From a feed through the message topic to the table of current aircraft, in one call.
+
+The first call on a folder creates an empty table there. Later calls, from either feed, add to the
+same topic and table, and what they send outranks everything before.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.ingest.enrich import flatten_points
-from skyledger.plans.feeds.producers import publish_csv_files, publish_snapshots
+from skyledger.plans.feeds.producers import publish_csv_files, publish_snapshots, with_file_ids, with_poll_ids
+from skyledger.schemas import SERVED
 from skyledger.sources.dataset import Dataset
 from skyledger.storage.workspace import run_folder
 from skyledger.streaming.current_state import run_current_state
@@ -25,11 +32,25 @@ def api_to_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current aircraft according to the polled feed: each one's last usable record."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "from-snapshots")
     table = snapshots_to_table(spark, data.path("api_snapshots"), data.path("airports"), out)
-    return flatten_points(table)
+    return flatten_points(with_poll_ids(table))
 
 
 def csv_to_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current aircraft according to the CSV files: each one's last published line."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "from-csv")
     table = csv_files_to_table(spark, data.path("flight_csv_lines"), data.path("airports"), out)
-    return flatten_points(table)
+    return flatten_points(with_file_ids(table))
+
+
+def both_feeds_to_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one table after each of three runs on one topic: the CSV files, the polls, and the files again."""
+    data, out = Dataset(spark, data_dir), run_folder(spark, "both-feeds")
+    files, polls = (csv_files_to_table, "flight_csv_lines"), (snapshots_to_table, "api_snapshots")
+    labels = ["int(publication) AS sent_in_run", "bigint(source_id) AS source_id", "item_no"]
+    states = [
+        run(spark, data.path(feed), data.path("airports"), out).selectExpr(
+            f"{number} AS after_run", *labels, *SERVED.names
+        )
+        for number, (run, feed) in enumerate([files, polls, files], start=1)
+    ]
+    return flatten_points(reduce(DataFrame.unionByName, states))

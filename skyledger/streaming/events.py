@@ -7,7 +7,7 @@ rows, and find the events with operators that spread a busy key over many tasks.
 
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringType, TimestampType
@@ -15,14 +15,15 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, LongType, StringT
 from skyledger.functions.columns import floor_to
 from skyledger.functions.times import HOUR_S, MICROS_PER_S, utc_day, whole_seconds
 from skyledger.operators.asof import join_next_event
+from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.operators.sequences import Sequences
 from skyledger.schemas import EN_ROUTE, FLIGHT, LANDED, REPORT, ROUTE, SCHEDULED, only, with_types
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import Replay
+from skyledger.sources.replay import Replay, batches_for, table_as_topic
 from skyledger.storage.daily import DailyLog
 from skyledger.storage.table import StoredTable
-from skyledger.storage.workspace import run_folder
-from skyledger.streaming.runner import cached, finish, once_per_ordered_batch
+from skyledger.storage.workspace import run_folder, stored_for_now
+from skyledger.streaming.runner import cached, finish, for_each_batch, once_per_ordered_batch
 
 SILENCE_US = 20 * 60 * MICROS_PER_S
 LONGEST_TRIP_US = 18 * HOUR_S * MICROS_PER_S
@@ -44,6 +45,7 @@ ALERT = with_types(
     alt=DoubleType(),
     day=DateType(),
 )
+GROUND_REPORT = with_types(only(REPORT, "seq", *FLIGHT, *ROUTE, "status"), heard_us=LongType(), day=DateType())
 PAIR = with_types(
     only(REPORT, "seq", *FLIGHT, *ROUTE),
     landed_seq=LongType(),
@@ -115,19 +117,20 @@ def start_lost_contact(
 
 
 def start_departure_pairs(
-    reports: DataFrame, pairs: StoredTable, state: StoredTable, progress: str, every: str | None = None
+    reports: DataFrame, pairs: StoredTable, seen: DailyLog, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Match each report at the gate with its flight's next landing. Batches come in arrival order.
+    """Match each report at the gate with its flight's next landing. Batches may come in any order.
 
-    A departure enters ``pairs`` at once, without a landing, and waits in ``state`` until it has
-    one or the longest trip has passed. ``precedence`` is greater the earlier the landing.
+    Departures and landings are both kept in ``seen``, and a batch is matched with those of its own
+    flights on nearby days. A departure enters ``pairs`` at once, with or without a landing, and is
+    written again only for a new one. ``precedence`` is greater the earlier the landing.
     """
     on_ground = (
         reports.where(F.col("status").isin(SCHEDULED, LANDED))
         .dropna(subset=FLIGHT)
-        .selectExpr(_HEARD_US, "seq", *FLIGHT, *ROUTE, "status")
+        .withColumns({"heard_us": F.unix_micros("received_at"), "day": utc_day("received_at")})
+        .select(*GROUND_REPORT.names)
     )
-    state.create_if_missing(on_ground.schema)
     pairs.create_if_missing(PAIR)
     landed_us, landed_seq = F.col("event.heard_us"), F.col("event.seq")
     described = [
@@ -139,18 +142,23 @@ def start_departure_pairs(
         F.array(F.bitwise_not(landed_us), F.bitwise_not(landed_seq)).alias("precedence"),
     ]
 
-    def match(rows: DataFrame, stamp: dict[str, Any]) -> None:
-        departures = rows.where(F.col("status") == SCHEDULED).union(state.read())
-        landings = rows.where(F.col("status") == LANDED).select(*FLIGHT, "heard_us", "seq")
-        matched = join_next_event(
-            departures, landings, FLIGHT, "heard_us", LONGEST_TRIP_US, chunk_width=60 * MICROS_PER_S
-        )
-        still_open = F.coalesce(landed_us, F.col("heard_us") + LONGEST_TRIP_US) >= stamp["clock"]
-        with cached(matched):
-            pairs.upsert(matched.select(*described), ["seq"], ["precedence"])
-            state.replace(matched.where(still_open).select(*on_ground.columns), **stamp)
-
-    return once_per_ordered_batch(on_ground, "heard_us", state, match, progress, every)
+    def match(rows: DataFrame) -> None:
+        with stored_for_now(rows) as batch:
+            # A trip is shorter than a day.
+            nearby = F.explode(F.sequence(F.date_sub("day", 1), F.date_add("day", 1))).alias("day")
+            days = batch.select(nearby).agg(F.collect_set("day")).first()[0]
+            flights = broadcast_if_small(batch.select(FLIGHT).distinct())
+            earlier = seen.read().where(F.col("day").isin(days)).join(flights, FLIGHT, "semi")
+            known = batch.withColumn("old", F.lit(False)).unionByName(earlier.withColumn("old", F.lit(True)))
+            departures = known.where(F.col("status") == SCHEDULED)
+            landings = known.where(F.col("status") == LANDED).select(*FLIGHT, "heard_us", "seq", "old")
+            matched = join_next_event(
+                departures, landings, FLIGHT, "heard_us", LONGEST_TRIP_US, chunk_width=60 * MICROS_PER_S
+            )
+            pairs.upsert(matched.where("NOT old OR NOT event.old").select(*described), ["seq"], ["precedence"])
+            seen.append_new(batch)
+
+    return for_each_batch(on_ground, match, progress, every)
 
 
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +167,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     events = DailyLog(spark, f"{out}/events", "day", STATUS_EVENT)
     state = StoredTable(spark, f"{out}/state")
     needed = ["seq", "received_at", "reg_number", "flight_icao", "status"]
-    replay = Replay.in_order(Dataset(spark, data_dir).reports().select(needed), F.col("seq"))
+    replay = _replay(Dataset(spark, data_dir), needed, F.col("seq"))
     for _ in replay.deliveries():
         finish(start_status_changes(replay.topic.read_stream(spark), events, state, f"{out}/progress"))
     return events.read().drop("day")
@@ -171,8 +179,7 @@ def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = DailyLog(spark, f"{out}/alerts", "day", ALERT)
     state = StoredTable(spark, f"{out}/state")
     needed = ["seq", "received_at", "reg_number", "flight_icao", "status", "lat", "lng", "alt"]
-    reports = Dataset(spark, data_dir).reports().select(needed)
-    replay = Replay.in_order(reports, F.unix_seconds("received_at"))
+    replay = _replay(Dataset(spark, data_dir), needed, F.unix_seconds("received_at"))
     for _ in replay.deliveries():
         finish(start_lost_contact(replay.topic.read_stream(spark), alerts, state, f"{out}/progress"))
     return alerts.read().drop("day")
@@ -181,10 +188,13 @@ def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_departure_arrival_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report at the gate with the landing that followed within 18 hours, if one did."""
     out = run_folder(spark, "departure-pairs")
-    pairs, state = StoredTable(spark, f"{out}/pairs"), StoredTable(spark, f"{out}/state")
+    pairs, seen = StoredTable(spark, f"{out}/pairs"), DailyLog(spark, f"{out}/seen", "day", GROUND_REPORT)
     needed = ["seq", "received_at", "reg_number", "flight_icao", "status", "dep_iata", "arr_iata"]
-    reports = Dataset(spark, data_dir).reports().select(needed)
-    replay = Replay.in_order(reports, F.unix_seconds("received_at"))
-    for _ in replay.deliveries():
-        finish(start_departure_pairs(replay.topic.read_stream(spark), pairs, state, f"{out}/progress"))
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"), needed)
+    finish(start_departure_pairs(topic.read_stream(spark), pairs, seen, f"{out}/progress"))
     return pairs.read().drop("precedence").withColumnRenamed("seq", "scheduled_seq")
+
+
+def _replay(data: Dataset, columns: list[str], order: Column) -> Replay:
+    batches = batches_for(data.spark, data.path("flight_reports"))
+    return Replay.in_order(data.reports().select(columns), order, batches)

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.ingest.snapshots import SNAPSHOT_ORDER, snapshot_messages
+from skyledger.plans.feeds.producers import send_snapshots
 from skyledger.sources.files import read_api_snapshots
-from skyledger.sources.topic import publish
-from skyledger.streaming.runner import finish, for_each_batch
+from skyledger.streaming.runner import finish, for_each_named_batch
 
 
 def start_snapshot_producer(
     snapshots: DataFrame, topic: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Publish the records of each new poll. After a failure the last batch may be sent again."""
-    messages = snapshot_messages(snapshots)
-    return for_each_batch(messages, lambda rows: publish(rows, topic, SNAPSHOT_ORDER), progress, every)
+    """Publish the records of each new poll. After a failure the last batch may be sent again, as copies."""
+    return for_each_named_batch(snapshots, lambda polls, name: send_snapshots(polls, topic, name), progress, every)
 
 
 def follow_snapshots(

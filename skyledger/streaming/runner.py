@@ -36,6 +36,18 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, progress, every)
 
 
+def for_each_named_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], progress: str, every: str | None
+) -> StreamingQuery:
+    """Pass each batch to ``handle`` with a name that only its own replay shares."""
+
+    def apply(rows: DataFrame, number: int) -> None:
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, f"{query_id}/{number}")
+
+    return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply), progress, every)
+
+
 def append_to_folder(stream: DataFrame, path: str, progress: str, every: str | None) -> StreamingQuery:
     """Append each row to a Parquet folder exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path)
@@ -51,13 +63,11 @@ def once_per_batch(
     that write, the replayed batch is recognised by its stamp and skipped.
     """
 
-    def apply(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = f"{query_id}/{number}"
-        if state.properties().get("batch") != batch:
-            handle(rows, {"batch": batch})
+    def apply(rows: DataFrame, name: str) -> None:
+        if state.properties().get("batch") != name:
+            handle(rows, {"batch": name})
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(apply), progress, every)
+    return for_each_named_batch(stream, apply, progress, every)
 
 
 def once_per_ordered_batch(
@@ -97,7 +107,7 @@ def cached(rows: DataFrame) -> Iterator[None]:
 
 
 def finish(*queries: StreamingQuery) -> None:
-    """Wait for the queries to end. Fails if one does, or if a watermark made one drop rows."""
+    """Wait for the queries to end. Fails if one does."""
     try:
         while running := [query for query in queries if query.isActive or query.exception()]:
             for query in running:
@@ -105,10 +115,6 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-    for query in queries:
-        operators = (state for report in query.recentProgress for state in report.stateOperators)
-        if any(state.numRowsDroppedByWatermark for state in operators):
-            raise RuntimeError("rows arrived later than the allowed disorder and were dropped")
 
 
 def _start(

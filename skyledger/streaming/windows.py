@@ -1,33 +1,35 @@
 """Windowed traffic counts, kept current in stored tables.
 
 Each batch upserts the windows it changed. A window's ``reports`` only ever grows, so that column
-tells which version of the window is newer, also in a replay. ``max_disorder_s`` is how far reports
-may be out of ``received_at`` order; it lets Spark forget old windows. With ``None`` all state is
-kept and any order is exact.
+tells which version of the window is newer, also in a replay. There is no watermark: reports may
+come in any order, and none is dropped as late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skyledger.functions.columns import floor_to
 from skyledger.functions.times import HOUR_S
 from skyledger.ingest.airports import pinned_airport_lookup
 from skyledger.ingest.enrich import lookup_airports
-from skyledger.operators.local_copies import drop_local_copies
+from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.schemas import EN_ROUTE
 from skyledger.sources.dataset import Dataset
-from skyledger.sources.replay import Replay, table_as_topic
+from skyledger.sources.replay import table_as_topic
 from skyledger.storage.table import StoredTable
-from skyledger.storage.workspace import run_folder
-from skyledger.streaming.report_time import MAX_AHEAD_S, is_timely
-from skyledger.streaming.runner import append_to_folder, finish, for_each_batch
+from skyledger.storage.workspace import run_folder, stored_for_now
+from skyledger.streaming.report_time import is_timely
+from skyledger.streaming.runner import append_to_folder, finish, for_each_batch, once_per_batch
 
 QUARTER_S = 900
 MAX_DELAY_S = HOUR_S
 
-# A replay is in arrival order, so any allowance for disorder loses nothing.
-REPLAY_DISORDER_S = 60
+_SIGHTING = ["quarter_s", "arr_iata", "reg_number"]
+_INBOUND = "window_start timestamp, arr_iata string, aircraft bigint, reports bigint"
 
 
 def start_traffic_windows(
@@ -36,64 +38,76 @@ def start_traffic_windows(
     table: StoredTable,
     untimely_path: str,
     progress: str,
-    max_disorder_s: int | None = None,
     every: str | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Count timely reports by flight type and quarter hour; append the others to a side folder."""
+    """Count timely reports by flight type and quarter hour; append the others to a side folder.
+
+    With three small rows of state per quarter hour, no window need ever be forgotten.
+    """
     timely = is_timely(MAX_DELAY_S)
     typed = lookup_airports(reports.where(timely), airports).select(
         F.timestamp_seconds("updated").alias("reported_at"), "type", "speed", "alt"
     )
-    if max_disorder_s is not None:
-        lag_s = MAX_AHEAD_S + MAX_DELAY_S + max_disorder_s
-        typed = typed.withWatermark("reported_at", f"{lag_s} seconds")
     windows = (
         typed.groupBy(F.window("reported_at", f"{QUARTER_S} seconds"), "type")
         .agg(F.count("*").alias("reports"), F.avg("speed").alias("avg_speed"), F.max("alt").alias("max_alt"))
         .select(F.unix_seconds("window.start").alias("window_s"), "type", "reports", "avg_speed", "max_alt")
     )
+    table.create_if_missing(windows.schema)
+
+    def store(changed: DataFrame) -> None:
+        table.upsert(changed, ["window_s", "type"], ["reports"])
+
     return (
-        _keep_current(windows, ["window_s", "type"], table, f"{progress}/windows", every),
+        for_each_batch(windows, store, f"{progress}/windows", every),
         append_to_folder(reports.where(~timely), untimely_path, f"{progress}/untimely", every),
     )
 
 
 def start_inbound_windows(
-    reports: DataFrame,
-    table: StoredTable,
-    progress: str,
-    max_disorder_s: int | None = None,
-    every: str | None = None,
+    reports: DataFrame, table: StoredTable, state: StoredTable, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Count the reports and different aircraft bound for each airport in sliding hours.
 
-    A stream has no exact distinct count, and a set per window would grow with the airport. Instead
-    an aircraft's first sighting in a window is counted once, which spreads the state by aircraft.
+    ``state`` counts the reports per quarter hour, airport and aircraft. From those counts, a batch
+    recomputes the windows that it touches, so a busy airport is spread over tasks by aircraft.
     """
-
-    def in_windows(rows: DataFrame) -> DataFrame:
-        if max_disorder_s is not None:
-            rows = rows.withWatermark("quarter", f"{max_disorder_s} seconds")
-        return rows.select(F.window("quarter", "1 hour", f"{QUARTER_S} seconds"), "arr_iata", "reg_number")
-
-    quarter = F.timestamp_seconds(floor_to(F.unix_seconds("received_at"), QUARTER_S)).alias("quarter")
+    quarter = floor_to(F.unix_seconds("received_at"), QUARTER_S).alias("quarter_s")
     sightings = reports.where(F.col("status") == EN_ROUTE).select(quarter, "arr_iata", "reg_number").dropna()
-    first_sightings = in_windows(drop_local_copies(sightings, sightings.columns)).dropDuplicates()
-    windows = (
-        first_sightings.withColumn("first", F.lit(True))
-        .union(in_windows(sightings).withColumn("first", F.lit(False)))
-        .groupBy("window", "arr_iata")
-        .agg(F.count_if("first").alias("aircraft"), F.count_if(~F.col("first")).alias("reports"))
-        .select(F.col("window.start").alias("window_start"), "arr_iata", "aircraft", "reports")
-    )
-    return _keep_current(windows, ["window_start", "arr_iata"], table, progress, every)
+    sightings = sightings.withColumn("reports", F.lit(1).cast("long"))
+    state.create_if_missing(sightings.schema)
+    table.create_if_missing(StructType.fromDDL(_INBOUND))
+    reach_s = HOUR_S - QUARTER_S
+    total, touched = F.sum("reports").alias("reports"), F.bool_or("touched").alias("touched")
+
+    def quarters(before_s: int, after_s: int) -> Column:
+        return F.explode(F.sequence(F.col("quarter_s") - before_s, F.col("quarter_s") + after_s, F.lit(QUARTER_S)))
+
+    def count(rows: DataFrame, stamp: dict[str, Any]) -> None:
+        with stored_for_now(rows.groupBy(*_SIGHTING).agg(total)) as batch:
+            first_s, last_s = batch.agg(F.min("quarter_s") - reach_s, F.max("quarter_s") + reach_s).first()
+            if first_s is None:
+                return
+            near = batch.select(quarters(reach_s, reach_s).alias("quarter_s"), "arr_iata").distinct()
+            known = state.read(where=F.col("quarter_s").between(first_s, last_s))
+            known = known.join(broadcast_if_small(near), near.columns, "semi").withColumn("touched", F.lit(False))
+            both = batch.withColumn("touched", F.lit(True)).unionByName(known)
+            with stored_for_now(both.groupBy(*_SIGHTING).agg(total, touched)) as counts:
+                windows = (
+                    counts.withColumn("start_s", quarters(reach_s, 0))
+                    .groupBy(F.timestamp_seconds("start_s").alias("window_start"), "arr_iata")
+                    .agg(F.count_distinct("reg_number").alias("aircraft"), total, touched)
+                )
+                table.upsert(windows.where("touched").drop("touched"), ["window_start", "arr_iata"], ["reports"])
+                state.upsert(counts.where("touched").drop("touched"), _SIGHTING, ["reports"], **stamp)
+
+    return once_per_batch(sightings, state, count, progress, every)
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domestic, international and unknown traffic for each quarter hour of report time."""
     data, out = Dataset(spark, data_dir), run_folder(spark, "traffic-windows")
     airports, table = pinned_airport_lookup(data.airports()), StoredTable(spark, f"{out}/windows")
-    # With three small rows of state per quarter hour, no window need ever be forgotten.
     reports = table_as_topic(spark, data.path("flight_reports")).read_stream(spark)
     finish(*start_traffic_windows(reports, airports, table, f"{out}/untimely", f"{out}/progress"))
     return table.read()
@@ -102,19 +116,8 @@ def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_inbound_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many aircraft headed for each airport in the hour from every quarter hour."""
     out = run_folder(spark, "inbound-windows")
-    table = StoredTable(spark, f"{out}/windows")
-    reports = Dataset(spark, data_dir).reports().select("received_at", "status", "arr_iata", "reg_number")
-    replay = Replay.in_order(reports, F.unix_seconds("received_at"))
-    # A watermark starts in 1970, and would drop the reports of a clock that is set earlier.
-    since_1970 = reports.where(F.col("received_at") < F.timestamp_seconds(F.lit(0))).isEmpty()
-    disorder_s = REPLAY_DISORDER_S if since_1970 else None
-    for _ in replay.deliveries():
-        finish(start_inbound_windows(replay.topic.read_stream(spark), table, f"{out}/progress", disorder_s))
+    table, state = StoredTable(spark, f"{out}/windows"), StoredTable(spark, f"{out}/state")
+    needed = ["received_at", "status", "arr_iata", "reg_number"]
+    topic = table_as_topic(spark, Dataset(spark, data_dir).path("flight_reports"), needed)
+    finish(start_inbound_windows(topic.read_stream(spark), table, state, f"{out}/progress"))
     return table.read()
-
-
-def _keep_current(
-    windows: DataFrame, key: list[str], table: StoredTable, progress: str, every: str | None
-) -> StreamingQuery:
-    table.create_if_missing(windows.schema)
-    return for_each_batch(windows, lambda rows: table.upsert(rows, key, ["reports"]), progress, every)

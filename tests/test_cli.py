@@ -36,13 +36,16 @@ def test_snapshot_files_flow_into_the_table_as_they_are_saved(spark, run, stored
         run("stream", topic="topic", airport_file="airports.csv", table="table", progress="consumer")
         return stored("table", "reg_number", "alt", "type")
 
-    save_poll(tmp_path / "in/1.json", record(alt=1), record(alt=2), record(reg_number="N2", alt=3))
+    save_poll(tmp_path / "in/poll-8.json", record(alt=1), record(alt=2), record(reg_number="N2", alt=3))
     assert catch_up() == [("N1", 2, "Domestic"), ("N2", 3, "Domestic")]
     run("wipe", table="table")
-    (tmp_path / "in/2.json").write_text("<html>busy</html>")
-    save_poll(tmp_path / "in/3.json", record(alt=4, arr_iata="CCC"))
+    (tmp_path / "in/poll-11.json").write_text("<html>busy</html>")
+    save_poll(tmp_path / "in/poll-10.json", record(alt=4, arr_iata="CCC"))
+    save_poll(tmp_path / "in/poll-9.json", record(alt=9), record(alt=9))
     assert catch_up() == [("N1", 4, "International")]
-    assert spark.read.parquet(str(tmp_path / "topic")).count() == 4
+    save_poll(tmp_path / "in/another.json", record(alt=5))
+    assert catch_up() == [("N1", 5, "Domestic")]
+    assert spark.read.parquet(str(tmp_path / "topic")).count() == 7
 
 
 def test_csv_files_flow_into_the_table_and_faults_are_reported(spark, run, stored, tmp_path):
@@ -53,9 +56,36 @@ def test_csv_files_flow_into_the_table_and_faults_are_reported(spark, run, store
     assert stored("out/table", "reg_number", "alt") == [("N1", 3)]
     assert values(spark.read.parquet(str(tmp_path / "out/faults")), "line_no", "columns") == [(3, ["alt"])]
 
-    save_poll(tmp_path / "poll.json", record())
-    with pytest.raises(ValueError, match="another kind of producer"):
-        run("publish-snapshots", snapshots="poll.json", topic="out/topic")
+
+def test_both_producers_share_a_topic_on_which_the_later_send_wins(spark, run, stored, tmp_path):
+    def send_file(*lines):
+        (tmp_path / "f.csv").write_text("\n".join([",".join(CSV_RECORD.names), *lines]))
+        run("csv-to-table", files="f.csv", airport_file="airports.csv", out="out")
+        return stored("out/table", "alt")
+
+    assert send_file(csv_line(lat=None), csv_line(alt=100)) == [(100,)]
+    assert send_file(csv_line(alt=200)) == [(200,)]
+    save_poll(tmp_path / "a.json", record(alt=300))
+    run("snapshots-to-table", snapshots="a.json", airport_file="airports.csv", out="out")
+    assert stored("out/table", "alt") == [(300,)]
+
+    run("stream", topic="out/topic", airport_file="airports.csv", table="out/table", progress="replay")
+    assert stored("out/table", "alt") == [(300,)]
+    run("archive", topic="out/topic", out="archived", progress="progress/1")
+    run("quarantine", topic="out/topic", airport_file="airports.csv", out="sorted", progress="progress/2")
+    archived = values(spark.read.parquet(str(tmp_path / "archived")), "seq", "sent_at", "alt")
+    assert [alt for *_, alt in archived] == [10000, 100, 200, 300]
+    assert sorted(archived, key=lambda row: row[1]) == archived
+    assert values(spark.read.parquet(str(tmp_path / "sorted/refused")), "seq") == [archived[0][:1]]
+
+
+def test_recorded_files_replay_with_their_text_unchanged(run, stored, tmp_path):
+    texts = ["12\n34", 'a,"\r\n\n"', " padded ", "ends\r", '"', "back\\", "#é"]
+    reports = [report(n, reg_number=f"N{n}", flag=text, status=text) for n, text in enumerate(texts)]
+    write_dataset(tmp_path / "data", flight_reports=reports)
+    run("record-csv", archive="data/flight_reports.parquet", out="recorded")
+    run("csv-to-table", files="recorded", airport_file="airports.csv", out="out")
+    assert stored("out/table", "reg_number", "flag", "status") == [(f"N{n}", t, t) for n, t in enumerate(texts)]
 
 
 def test_a_table_is_rebuilt_updated_and_exported(spark, run, stored, tmp_path, capsys):

@@ -1,6 +1,9 @@
 """Messages, snapshots, CSV files and enrichment. The corrupted inputs are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,6 +16,7 @@ from skyledger.ingest.messages import decode_messages, encode_messages, reshape_
 from skyledger.ingest.snapshots import snapshot_messages
 from skyledger.plans.feeds import steps
 from skyledger.schemas import CSV_RECORD, MESSAGE, RECORD, SERVED, only
+from skyledger.sources import quoted_lines
 from skyledger.sources.files import read_airports, read_csv_lines
 from tests.compare import physical_plan, run_sql
 from tests.tables import AIRPORT_FILE, csv_line, frame, lines, message, message_json, record, values
@@ -87,6 +91,13 @@ def test_the_producer_keeps_the_kind_of_number_that_the_feed_wrote(spark):
     assert [repr(json.loads(row.value)["v_speed"]) for row in published] == ["3", "3.0", "0.3", "None"]
 
 
+@pytest.mark.parametrize("stray", [7, "text", [record()], None])
+def test_a_stray_element_spares_the_records_around_it(spark, stray):
+    body = json.dumps({"response": [record(alt=1), stray, record(alt="high", speed=2)]})
+    published = snapshot_messages(frame(spark, "api_snapshots", [{"http_status": 200, "body": body}]))
+    assert values(decode_messages(published), "record_no", "alt", "speed") == [(0, 1, 800), (2, None, 2)]
+
+
 def test_each_csv_file_is_read_by_its_own_header(spark, monkeypatch):
     monkeypatch.setattr(csv_lines, "LINES_PER_BLOCK", 2)
     first = lines('a,b\n1,"x, ""y"""\n\n2\n3,"",surplus', file_id=1)
@@ -136,6 +147,29 @@ def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, settings,
     assert all(row.line == f"{row.file_id[-5:]} {row.line_no}" for row in read)
 
 
+def test_records_begin_where_a_sequential_reader_begins_them(spark, settings, monkeypatch, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "500")
+    monkeypatch.setattr(quoted_lines, "LINES_PER_CHUNK", 7)
+    rng, expected = random.Random(6), []
+    for name in "abc":
+        text = "".join(rng.choices(['"', '""', ",", "x", "\n", "\r\n"], k=1000)) + 'x"x\n'
+        (tmp_path / name).write_bytes(text.encode())
+        reader = csv.reader(io.StringIO(text, newline=""))
+        while (line_no := reader.line_num + 1) <= text.count("\n"):
+            expected.append((name, line_no, next(reader)))
+    read = values(read_csv_lines(spark, str(tmp_path)), "file_id", "line_no", "line")
+    assert [(path[-1], line_no, next(csv.reader([line]))) for path, line_no, line in read] == expected
+
+
+def test_a_quoted_line_break_makes_one_record_and_an_unclosed_quote_a_fault(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, csv_line(flight_number='"12\n34"'), csv_line()]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, csv_line(), csv_line(flight_number='"12\n34'), csv_line()]))
+    files = FlightFiles(read_csv_lines(spark, str(tmp_path)))
+    published = values(files.publishable(), "file_id", "line_no", "reg_number", "flight_number")
+    assert [row[1:] for row in published] == [(2, "N1", "12\n34"), (4, "N1", None), (2, "N1", None)]
+    assert values(files.faults, "line_no", "verdict", "columns") == [(3, "stopped", [])]
+
+
 def test_the_last_line_of_a_raw_airport_file_wins(spark, tmp_path):
     (tmp_path / "airports.csv").write_text(AIRPORT_FILE)
     lookup = dedupe_airports(read_airports(spark, str(tmp_path / "airports.csv")))

@@ -150,8 +150,8 @@ def two_corridors_dir(tmp_path_factory):
 
 
 def test_corridors_are_told_apart_and_drawn(spark, two_corridors_dir):
-    north, south, detour = learn_route_corridors(spark, two_corridors_dir).orderBy("corridor").collect()
-    assert (north.legs, south.legs, detour.legs) == (32, 20, 1)
+    detour, north, south = learn_route_corridors(spark, two_corridors_dir).orderBy("corridor").collect()
+    assert (north.legs, south.legs, detour.legs, detour.corridor, detour.line) == (32, 20, 1, None, None)
     assert (north.offset_km, south.offset_km) == pytest.approx((-89, 89), abs=4)
 
     points = north.line.removeprefix("LINESTRING (").removesuffix(")").split(",")
@@ -168,3 +168,42 @@ def test_odd_flights_lead_the_ranking_and_a_false_position_does_not(spark, two_c
     leaders = {row.reg_number: row.reason for row in ranked[:3]}
     assert leaders == {"DETOUR": "path", "LOW": "altitude", "SLOW": "speed"}
     assert ranked[2].score > 5 > 2 > ranked[3].score
+
+
+def flown(name, north, steps=range(1, 30), **fields):
+    """A leg ten degrees along the equator, whose latitude is the function ``north`` of its progress."""
+    places = ({"lat": north(step / 30), "lng": step / 3} for step in steps)
+    return [report(0, 200 * step, reg_number=name, **place, **fields) for step, place in zip(steps, places)]
+
+
+EQUATOR_ENDS = [{"line_no": 10**6 + lon, "iata": iata, "lat": "0", "lon": str(lon)} for iata, lon in (("AAA", 0), ("BBB", 10))]
+
+
+def test_corridors_of_any_shape_are_told_apart_and_every_leg_is_counted(spark, tmp_path):
+    rng = random.Random(5)
+    shapes = {
+        14: lambda at: 0,
+        12: lambda at: 0.7 * math.sin(2 * math.pi * at),
+        10: lambda at: -0.7 * math.sin(2 * math.pi * at),
+        8: lambda at: 0 if 0.2 <= at < 0.8 else 0.8,
+    }
+    reports = flown("GLIMPSE", shapes[8], steps=[2, 3, 4]) + flown("LOST", lambda at: -3.0, steps=[1])
+    for count, shape in shapes.items():
+        for n in range(count):
+            seen = sorted(rng.sample(range(1, 30), 18))
+            reports += flown(f"{count}-{n}", lambda at: shape(at) + rng.gauss(0, 0.03), seen)
+    data_dir = write_dataset(tmp_path, flight_reports=reports, airports=EQUATOR_ENDS)
+    found = values(learn_route_corridors(spark, data_dir), "corridor", "legs")
+    assert found == [(None, 1), (1, 14), (2, 12), (3, 10), (4, 9)]
+
+
+def test_in_realistic_traffic_no_trait_dominates_and_one_report_proves_nothing(spark, sample_dir, tmp_path):
+    planted = [row for n in range(30) for row in flown(f"USUAL{n}", lambda at: 0.0)]
+    planted += flown("LOW", lambda at: 0.0, alt=2500.0) + flown("SLOW", lambda at: 0.0, speed=250)
+    planted += flown("ONE", lambda at: 6.0, steps=[15], alt=100.0, speed=50)
+    reports, airports = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("flight_reports", "airports"))
+    data_dir = write_dataset(tmp_path, flight_reports=reports + planted, airports=airports + EQUATOR_ENDS)
+    ranked = score_unusual_tracks(spark, data_dir).orderBy("place").collect()
+    assert {("LOW", "altitude"), ("SLOW", "speed")} <= {(row.reg_number, row.reason) for row in ranked[:5]}
+    assert [row.score for row in ranked if row.reg_number == "ONE"] == [0]
+    assert len({row.reason for row in ranked[:40]}) == 4

@@ -130,15 +130,15 @@ def test_a_proximity_join_finds_each_pair_once(spark, rng, cell_reaches):
     ]
 
 
-def test_a_crowd_under_one_registration_is_not_compared_with_itself(spark):
-    crowd = spark.range(200_001).selectExpr(
-        "if(id = 0, 'N1', 'ZZ-ANON') AS reg_number",
+def test_no_crowd_under_one_registration_is_compared_with_itself(spark):
+    crowds = spark.range(300_001).selectExpr(
+        "if(id = 0, 'N1', concat('ZZ-', id % 3)) AS reg_number",
         "1L AS updated",
         "id / 1e7 AS lat",
-        "0D AS lng",
+        "id % 3 * 10D AS lng",
         "9000D AS alt",
     )
-    assert values(encounters(crowd), "reg_a", "reg_b", "report_pairs") == [("N1", "ZZ-ANON", 200_000)]
+    assert values(encounters(crowds), "reg_a", "reg_b", "report_pairs") == [("N1", "ZZ-0", 100_000)]
 
 
 def test_a_flood_of_copies_is_thinned_without_losing_a_key(spark):

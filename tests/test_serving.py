@@ -3,10 +3,12 @@
 import json
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import DAY_S, MICROS_PER_S
+from skyledger.plans.serving.daily_merge import merge_offers
 from skyledger.plans.serving.dashboard import PANELS
 from skyledger.plans.serving.expiry import expire
 from skyledger.plans.serving.export import export_documents, export_index_documents
@@ -31,6 +33,26 @@ def serve(spark, airports):
     return lambda *reports: served_rows(frame(spark, "flight_reports", reports), airports)
 
 
+@pytest.fixture
+def rows_written(tmp_path):
+    """A function that counts the rows in all versions of ``table``."""
+    return lambda: sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("table/*/*.parquet"))
+
+
+def test_a_merge_writes_only_the_offers_that_it_takes(spark, table, rows_written):
+    def merge(day, *offers):
+        merge_offers(table, frame(spark, "flight_reports", offers), at(day * DAY_S).date())
+        return rows_written()
+
+    table.reset(frame(spark, "flight_reports", []).selectExpr("*", "date(NULL) AS inserted_on", "0L AS writes").schema)
+    first = [report(seq, reg_number=f"N{seq}") for seq in (4, 5, 6)]
+    assert merge(0, *first) == 3
+    assert merge(1, report(1, reg_number="N4"), report(7, reg_number="N5"), report(8)) == 5
+    assert merge(0, *first) == 5
+    audit = [(reg, seq, day.day, n) for reg, seq, day, n in values(table.read(), "reg_number", "seq", "inserted_on", "writes")]
+    assert audit == [("N1", 8, 5, 1), ("N4", 4, 4, 1), ("N5", 7, 4, 2), ("N6", 6, 4, 1)]
+
+
 def test_a_refresh_leaves_nothing_of_the_old_table(table, serve):
     refresh(table, serve(report(9)))
     refresh(table, serve(report(1, reg_number="N2")))
@@ -40,7 +62,7 @@ def test_a_refresh_leaves_nothing_of_the_old_table(table, serve):
     assert table.read().drop("seq").schema == SERVED
 
 
-def test_a_new_airport_file_changes_only_the_affected_rows_and_only_once(table, serve, airports):
+def test_a_new_airport_file_changes_only_the_affected_rows_and_only_once(table, serve, airports, rows_written):
     refresh(table, serve(report(1), report(2, reg_number="N2", dep_iata="EEE")))
     without_alpha = airports.where("iata <> 'AAA'")
     changed = reenrich(table, without_alpha)
@@ -49,16 +71,17 @@ def test_a_new_airport_file_changes_only_the_affected_rows_and_only_once(table,
 
     files = table.read().inputFiles()
     assert reenrich(table, without_alpha).isEmpty()
-    assert table.read().inputFiles() == files
+    assert set(table.read().inputFiles()) == set(files) and rows_written() == 2 + 1
 
 
-def test_a_second_expiry_moves_nothing(spark, table, tmp_path):
+def test_a_second_expiry_moves_nothing(spark, table, tmp_path, rows_written):
     heard = frame(spark, "flight_reports", [report(1, second=0), report(2, second=0.5, reg_number="N2")])
     expired = DailyLog(spark, str(tmp_path / "old"), "day", heard.withColumn("day", F.current_date()).schema)
     table.replace(heard)
     for _ in range(2):
         expire(table, expired, now_us=(START_S + DAY_S + 1) * MICROS_PER_S)
         assert (values(expired.read(), "seq"), values(table.read(), "seq")) == ([(1,)], [(2,)])
+        assert rows_written() == 2 + 1
 
 
 def test_history_from_overlapping_loads_equals_that_from_one(spark, table, awkward_dir):

@@ -85,13 +85,34 @@ def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, rows, t
     assert values(table.read().where("alt = -1"), "seq") == [(3,), (4,), (5,), (6,)]
 
 
-def test_only_outdated_versions_of_the_same_run_are_removed(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr(table_module, "RETAINED_VERSIONS", 2)
+def test_only_long_unused_versions_of_the_same_run_are_removed(spark, rows, tmp_path, monkeypatch):
     StoredTable(spark, str(tmp_path)).replace(rows(("N1", 0, 0)))
-    table = StoredTable(spark, str(tmp_path))
+    table = StoredTable(spark, str(tmp_path), retain_s=60)
+    clock = iter([0, 1000, 1001, 1060])
+    monkeypatch.setattr(table_module, "time", SimpleNamespace(monotonic=lambda: next(clock)))
     for seq in range(1, 5):
         table.replace(rows(("N1", seq, 0)))
-    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 3, 4, 5]
+
+
+def test_a_reader_outlasts_many_quick_writes(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(rows(("N1", 1, 100)))
+    opened = table.read()
+    for _ in range(40):
+        table.reset(opened.schema)
+    assert values(opened, *COLUMNS) == [("N1", 1, 100)]
+
+
+def test_a_correction_wins_its_tie_also_through_merges(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(rows(("N1", 1, 100), ("N2", 2, 200)), batch=7)
+    table.correct(rows(("N1", 1, 111)), ["reg_number"], ["seq"])
+    assert table.properties() == {"batch": 7}
+    for _ in range(3):
+        assert upsert(table, rows(("N1", 1, 100))) == [("N1", 1, 111), ("N2", 2, 200)]
+    assert upsert(table, rows(("N1", 3, 300))) == [("N1", 3, 300), ("N2", 2, 200)]
 
 
 def test_rows_of_another_schema_are_refused(spark, rows, tmp_path):

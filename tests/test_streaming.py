@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.plans.serving.refresh import refresh
 from skyledger.schemas import RECORD
 from skyledger.sources.replay import Replay, table_as_topic
-from skyledger.sources.topic import FolderTopic
+from skyledger.sources.topic import BATCH_BYTES_SETTING, FolderTopic
 from skyledger.storage.daily import DailyLog
 from skyledger.storage.table import StoredTable
 from skyledger.streaming import events, message_sinks
@@ -210,21 +210,33 @@ def test_an_alert_does_not_wait_for_the_silent_aircraft(reports, crash_and_repla
     assert values(alerts.read(), "seq") == [(1,)]
 
 
-def test_a_departure_waits_for_its_landing_across_restarts(reports, crash_and_replay):
-    def start(stream):
-        return events.start_departure_pairs(stream, reports.table(), reports.table("state"), reports.progress)
+@pytest.fixture
+def match_departures(reports):
+    seen = reports.log("seen", "day", events.GROUND_REPORT)
+    return lambda stream: events.start_departure_pairs(stream, reports.table(), seen, reports.progress)
+
 
+def test_a_departure_waits_for_its_landing_across_restarts(reports, match_departures, crash_and_replay):
     def pairs():
         return values(reports.table().read(), "seq", "landed_seq", "elapsed_s")
 
     at_the_gate = [report(1, status="scheduled"), report(2, status="scheduled", reg_number="N2")]
-    finish(start(reports.receiving(*at_the_gate, report(3, status="landed"))))
+    finish(match_departures(reports.receiving(*at_the_gate, report(3, status="landed"))))
     assert pairs() == [(1, None, None), (2, None, None)]
-    crash_and_replay(start, reports, [report(5, 64800, status="landed")], StoredTable, "upsert")
+    crash_and_replay(match_departures, reports, [report(5, 64800, status="landed")], StoredTable, "upsert")
     too_late = report(6, 64800.5, status="landed", reg_number="N2")
-    finish(start(reports.receiving(report(4, 64800, status="landed"), too_late)))
+    finish(match_departures(reports.receiving(report(4, 64800, status="landed"), too_late)))
     assert pairs() == [(1, 4, 64800), (2, None, None)]
-    assert reports.table("state").read().isEmpty()
+
+
+def test_a_landing_waits_for_its_departure_and_an_earlier_one_replaces_it(reports, match_departures):
+    def deliver(row):
+        finish(match_departures(reports.receiving(row)))
+        return values(reports.table().read(), "seq", "landed_seq", "elapsed_s")
+
+    assert deliver(report(3, 90000, status="landed")) == []
+    assert deliver(report(1, 80000, status="scheduled")) == [(1, 3, 10000)]
+    assert deliver(report(2, 87000, status="landed")) == [(1, 2, 7000)]
 
 
 def test_an_aircraft_moves_between_live_counts(reports, crash_and_replay):
@@ -249,23 +261,20 @@ def test_traffic_windows_grow_across_restarts_and_set_untimely_reports_aside(spa
     batches = [[report(1, 10)], [report(2, 3600, updated=START_S), report(3, 3601, updated=START_S)]]
     for batch in batches:
         stream, side = reports.receiving(*batch), reports.path("side")
-        finish(*start_traffic_windows(stream, airports, reports.table(), side, reports.progress, 0))
+        finish(*start_traffic_windows(stream, airports, reports.table(), side, reports.progress))
     assert values(reports.table().read(), "window_s", "type", "reports") == [(START_S, "Domestic", 2)]
     assert values(spark.read.parquet(reports.path("side")), "seq") == [(3,)]
 
 
-def test_without_a_watermark_inbound_windows_take_reports_in_any_order(reports):
-    for batch in ([report(1), report(2, 86400)], [report(3), report(4, reg_number="N2")]):
-        finish(start_inbound_windows(reports.receiving(*batch), reports.table(), reports.progress))
-    assert values(reports.table().read(), "aircraft", "reports") == [(1, 1)] * 4 + [(2, 3)] * 4
-
+def test_inbound_windows_take_reports_however_late_and_count_a_replay_once(reports, crash_and_replay):
+    def start(stream):
+        return start_inbound_windows(stream, reports.table(), reports.table("state"), reports.progress)
 
-def test_with_a_watermark_old_inbound_windows_leave_the_state_but_not_the_table(reports):
-    for day in range(4):
-        stream = reports.receiving(report(day, day * 86400))
-        finish(query := start_inbound_windows(stream, reports.table(), reports.progress, 60))
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [8, 8]
-    assert reports.table().read().count() == 16
+    finish(start(reports.receiving(report(1), report(2, 30 * 86400))))
+    finish(start(reports.receiving(report(3, 30 * 86400 + 1))))
+    crash_and_replay(start, reports, [report(4), report(5, 2700, reg_number="N2")], StoredTable, "upsert")
+    counts = [row[1:] for row in values(reports.table().read(), "window_start", "aircraft", "reports")]
+    assert counts == [(1, 2)] * 3 + [(2, 3)] + [(1, 1)] * 3 + [(1, 2)] * 4
 
 
 def test_a_report_from_before_1970_is_not_dropped_as_late(spark, tmp_path):
@@ -273,22 +282,15 @@ def test_a_report_from_before_1970_is_not_dropped_as_late(spark, tmp_path):
     assert values(stream_inbound_sliding(spark, data_dir), "reports") == [(1,)] * 8
 
 
-def test_reports_beyond_the_allowed_disorder_do_not_vanish_unnoticed(reports):
-    def run(*rows):
-        finish(start_inbound_windows(reports.receiving(*rows), reports.table(), reports.progress, 60))
-
-    run(report(1, 86400))
-    run(report(2, 86401))
-    with pytest.raises(RuntimeError, match="dropped"):
-        run(report(3, 0))
-
-
-def test_a_table_is_streamed_in_several_batches(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(("max_bytes", "batches"), [(2**30, range(3, 4)), (20_000, range(10, 50))])
+def test_a_table_is_streamed_in_batches_of_bounded_size(spark, settings, sample_dir, tmp_path, max_bytes, batches):
+    settings(BATCH_BYTES_SETTING, str(max_bytes))
     path, sizes = f"{sample_dir}/flight_messages.parquet", []
     topic = table_as_topic(spark, path)
     stream = topic.read_stream(spark)
     finish(for_each_batch(stream, lambda rows: sizes.append(rows.count()), str(tmp_path), None))
-    assert len(sizes) == 3 and sum(sizes) == spark.read.parquet(path).count()
+    assert len(sizes) in batches and sum(sizes) == spark.read.parquet(path).count()
+    settings(BATCH_BYTES_SETTING, str(2**30))
     assert table_as_topic(spark, topic.path).path == topic.path
     assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
