@@ -4,11 +4,12 @@ Operators decide on a few bytes per document. They name each row by its ``doc_ke
 works where ids are null or repeated, and ``apply_copies`` then filters or repeats the full rows.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import ColumnOrName
 from skyledger.operators.broadcast import broadcast_if_small
+from skyledger.operators.sequences import ROWS_PER_SORTED_CHUNK, Sequences
 from skyledger.storage.workspace import materialize
 
 
@@ -62,6 +63,9 @@ def apply_copies(docs: DataFrame, decisions: DataFrame, copies: str, key: Column
 
 
 def _shared_out(repeats: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_key").orderBy(F.xxhash64(F.col("doc").cast("string")))
-    placed = repeats.withColumn("place", F.row_number().over(in_order))
+    """The rows of a key take turns. They are counted in chunks, as one key may hold very many."""
+    variant = F.xxhash64(F.col("doc").cast("string"))
+    in_order = numbered(numbered(repeats).orderBy("doc_key", variant, "row_no"))
+    chunks = Sequences.by_width(in_order, ["doc_key"], ["row_no"], ROWS_PER_SORTED_CHUNK)
+    placed = chunks.with_totals({"place": (F.sum, F.lit(1))}).rows
     return placed.selectExpr("doc", "(copies + rows - place) DIV rows AS copies")
