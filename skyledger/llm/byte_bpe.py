@@ -9,19 +9,21 @@ encoding of theirs, because the first merge across a boundary would also happen
 So once a window comes back with the same first and last token, all adjacent pairs are ones that an
 encoding has produced, and nothing outside it can change. Until then the window doubles.
 
-Where the split pattern ends a piece no merge can cross, and the join is plain concatenation.
+Where the split pattern ends a piece no merge can cross, and the join is plain concatenation. So a
+task encodes only the distinct pieces of a batch, and climbs all their trees together, level by level.
 """
 
 import base64
 import heapq
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +37,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_BYTES = 8
 LEAF_CHARS = 1 << 16
 LEAF_IDS = 1 << 14
-MEMO_ENTRIES, MEMO_KEY_LENGTH = 400_000, 64
-OUTPUT_BATCH_BYTES = 1 << 22
+# A matrix of windows costs the square of their length, so longer ones are merged with a heap.
+MATRIX_WINDOW_BYTES = 128
+MATRIX_CELLS = 1 << 17
+BATCH_BYTES = 1 << 22
 
 _PIECE = regex.compile(SPLIT_PATTERN)
+# The same pattern for ASCII text, which the standard engine splits faster.
+_ASCII_PIECE = re.compile(r" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?[^\sA-Za-z\d]+|\s+(?!\S)|\s+", re.ASCII)
 # Unicode white space. After anything else it always starts a piece, whatever lies beyond the two.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SURE_BOUNDARY = re.compile(rf"(?<=[^{_SPACE}])[{_SPACE}]")
-_WORD = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-
-Tokens = tuple[bytes, ...]
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -62,14 +65,12 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Special tokens are ordinary text. A null or empty text has no ids. Every row is kept, a column
     of that name is replaced, and nothing is shuffled.
     """
+    encoder = Encoder(ranks)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(ranks)
         for texts in batches:
-            packed = (encoder.encode(text.as_py().decode(errors="replace")) for text in texts)
-            for rows in _bounded_batches(packed):
-                offsets = np.cumsum([0, *map(len, rows)]) // 4
-                yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), np.int32))
+            for rows in _bounded_batches(text.as_py() for text in texts):
+                yield encoder.encode([row.decode(errors="replace") for row in rows])
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(text_bytes()))
 
@@ -80,10 +81,9 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     The result is null if the ids are null or hold a null or unknown one. Every row is kept, a
     column of that name is replaced, and nothing is shuffled.
     """
-    by_id = dict(zip(ranks.values(), ranks))
+    vocabulary = _vocabulary(ranks)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         for lists in batches:
             decoded = (_decode(ids.values, vocabulary) if ids.is_valid else None for ids in lists)
             for rows in _bounded_batches(decoded):
@@ -93,53 +93,113 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
 
 class Encoder:
-    """Encodes texts by one vocabulary, remembering a bounded number of words and windows."""
+    """Encodes batches of texts by one vocabulary.
+
+    An encoding has an entry per byte of its data: the id of the token that starts there, or ``blank``.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
+        self.blank = max(ranks.values()) + 1
         self._ranks = ranks
-        self._word_ids = _Memo(self._encode_word)
-        self._merged = _Memo(self._merge)
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed as 32-bit integers."""
-        if len(text) > LEAF_CHARS and (seam := _SURE_BOUNDARY.search(text, len(text) // 2)):
-            return self.encode(text[: seam.start()]) + self.encode(text[seam.start() :])
-        return b"".join(map(self._word_ids.__getitem__, _WORD.findall(text)))
-
-    def reduce(self, data: bytes) -> Tokens:
-        """The tokens of one piece. Cuts at powers of two keep the halves of a long run aligned."""
-        if len(data) <= LEAF_BYTES:
-            return self._merged[data]
-        half = 1 << (len(data) - 1).bit_length() - 1
-        return self.join(self.reduce(data[:half]), self.reduce(data[half:]))
-
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of the bytes of two encodings. It is associative, with no tokens as its unit."""
-        before = after = 1
-        while left and right:
-            old = left[-before:] + right[:after]
-            new = self._merged[b"".join(old)]
-            if before < len(left) and new[0] != old[0]:
-                before *= 2
-            elif after < len(right) and new[-1] != old[-1]:
-                after *= 2
-            else:
-                return left[:-before] + new + right[after:]
-        return left + right
-
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a stretch between sure boundaries, which is usually a single piece."""
-        if _PIECE.match(word).end() < len(word):
-            packed = bytearray()
-            for piece in _PIECE.finditer(word):
-                packed += self._word_ids[piece[0]]
-            return bytes(packed)
-        data = word.encode()
-        tokens = (data,) if data in self._ranks else self.reduce(data)
-        return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-
-    def _merge(self, data: bytes) -> Tokens:
-        """Plain BPE: merge the adjacent pair of lowest rank, the leftmost among equals, until none is left."""
+        self._vocabulary = _vocabulary(ranks)
+        self._sizes = pc.binary_length(self._vocabulary).fill_null(0).to_numpy()
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        merges = {
+            ranks[token[:cut]] * (self.blank + 1) + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(list(merges), np.int64)
+        self._pair_ids = np.array([*merges.values(), self.blank], np.int32)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each of one or more ``texts``."""
+        split = [_pieces(text) for text in texts]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(np.cumsum([0, *map(len, split)])), encoded.values)
+
+    def reduce(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The encoding of these separate ranges of ``data``. Each is halved at powers of two."""
+        ids = np.full(len(data), self.blank, np.int32)
+        leaves, limits = _steps(starts, ends, LEAF_BYTES)
+        self._merge(data, leaves, np.minimum(leaves + LEAF_BYTES, limits), ids)
+        half = LEAF_BYTES
+        while (longer := ends - starts > half).any():
+            starts, ends = starts[longer], ends[longer]
+            seams, limits = _steps(starts + half, ends, 2 * half)
+            ids = self.join(data, ids, seams - half, seams, np.minimum(seams + half, limits))
+            half *= 2
+        return ids
+
+    def join(
+        self, data: np.ndarray, ids: np.ndarray, starts: np.ndarray, seams: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """``ids`` with the encodings on both sides of each seam joined. An empty side changes nothing."""
+        is_bound = np.append(ids != self.blank, False)
+        is_bound[ends] = True
+        bounds = np.flatnonzero(is_bound)
+        # From here on, places are counted in tokens.
+        start, seam, end = np.searchsorted(bounds, [starts, seams, ends])[:, (starts < seams) & (seams < ends)]
+        low, high, joined = seam - 1, seam + 1, ids.copy()
+        while len(seam):
+            self._merge(data, bounds[low], bounds[high], joined)
+            first, last = bounds[low], bounds[high - 1]
+            grow_left = (low > start) & (joined[first] != ids[first])
+            grow_right = (high < end) & (joined[last] != ids[last])
+            low = np.maximum(low - grow_left * (seam - low), start)
+            high = np.minimum(high + grow_right * (high - seam), end)
+            start, low, seam, high, end = np.array([start, low, seam, high, end])[:, grow_left | grow_right]
+        return joined
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """A piece that is itself a token is that token, even if no merges lead to it."""
+        bounds = np.append(0, np.cumsum(pc.binary_length(pieces).to_numpy()))
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8, bounds[-1])
+        known = pc.index_in(pieces, self._vocabulary).fill_null(self.blank).to_numpy()
+        starts, ends, whole = bounds[:-1], bounds[1:], known != self.blank
+        ids = self.reduce(data, starts[~whole], ends[~whole])
+        ids[starts[whole]] = known[whole]
+        places = np.flatnonzero(ids != self.blank)
+        return pa.ListArray.from_arrays(np.searchsorted(places, bounds), ids[places])
+
+    def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, into: np.ndarray) -> None:
+        """Plain BPE in each window: merge the pair of lowest rank, the leftmost among equals, until none is left."""
+        sizes = ends - starts
+        for width in 1 << np.arange(MATRIX_WINDOW_BYTES.bit_length()):
+            windows, rows = np.flatnonzero((width // 2 < sizes) & (sizes <= width)), MATRIX_CELLS // width
+            for first in range(0, len(windows), rows):
+                chosen = windows[first : first + rows, None]
+                places = starts[chosen] + np.arange(width + 1)
+                inside = places < ends[chosen]
+                matrix, places = np.full(inside.shape, self.blank, np.int32), places[inside]
+                matrix[inside] = self._byte_ids[data[places]]
+                into[places] = self._merge_rows(matrix)[inside]
+        long = sizes > MATRIX_WINDOW_BYTES
+        for start, end in zip(starts[long], ends[long]):
+            into[start:end] = self._merge_long(data[start:end].tobytes())
+
+    def _merge_rows(self, matrix: np.ndarray) -> np.ndarray:
+        """One merge per row and round. Every row ends in a blank, which keeps it apart from the next."""
+        ids, rows = matrix.ravel(), np.arange(len(matrix))
+        # For the token that starts in each cell: its merge with the next one, and where the one before starts.
+        offers, earlier = self._merged(ids, np.roll(ids, -1)), np.arange(-1, len(ids) - 1)
+        while len(rows):
+            start = rows * matrix.shape[1] + offers.reshape(matrix.shape).take(rows, axis=0).argmin(axis=1)
+            merging = offers[start] != self.blank
+            rows, start = rows[merging], start[merging]
+            token, before = offers[start], earlier[start]
+            middle, end = start + self._sizes[ids[start]], start + self._sizes[token]
+            ids[start], ids[middle], offers[middle], earlier[end] = token, self.blank, self.blank, start
+            offers[before], offers[start] = self._merged(ids[before], token), self._merged(token, ids[end])
+        return ids.reshape(matrix.shape)
+
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair makes, or ``blank``, which ranks after all tokens."""
+        return self._pair_ids[self._pairs.get_indexer(left.astype(np.int64) * (self.blank + 1) + right)]
+
+    def _merge_long(self, data: bytes) -> list[int]:
         rank_of, size = self._ranks.get, len(data)
         # For the token that starts at each offset: where it ends (0 once merged away) and the one before starts.
         ends, earlier = list(range(1, size + 2)), list(range(-1, size))
@@ -155,22 +215,27 @@ class Encoder:
                 heapq.heappush(pairs, (rank, earlier[start], end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(pairs, (rank, start, ends[end]))
-        return tuple([data[start:end] for start, end in zip(range(size), ends) if end])
+        return [rank_of(data[start:end]) if end else self.blank for start, end in zip(range(size), ends)]
 
 
-class _Memo(dict):
-    """The results of a function for short keys, forgotten all at once when there are too many."""
+def _pieces(text: str) -> pa.Array:
+    """The matches of the split pattern, in UTF-8. A long text is halved where a piece surely ends."""
+    if len(text) > LEAF_CHARS and (seam := _SURE_BOUNDARY.search(text, len(text) // 2)):
+        return pa.concat_arrays([_pieces(text[: seam.start()]), _pieces(text[seam.start() :])])
+    return pa.array((_ASCII_PIECE if text.isascii() else _PIECE).findall(text), pa.binary())
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
 
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
+def _steps(starts: np.ndarray, ends: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values of ``range(start, end, step)`` for all these ranges, and the ``end`` of each value's range."""
+    counts = -((starts - ends) // step)
+    origins = starts - step * (np.cumsum(counts) - counts)
+    return np.repeat(origins, counts) + step * np.arange(counts.sum()), np.repeat(ends, counts)
+
+
+def _vocabulary(ranks: Mapping[bytes, int]) -> pa.Array:
+    """The bytes of each id; null for an id that is not used."""
+    by_id = dict(zip(ranks.values(), ranks))
+    return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
 def _decode(ids: pa.Array, vocabulary: pa.Array) -> bytes | None:
@@ -190,7 +255,7 @@ def _bounded_batches(values: Iterator[bytes | None]) -> Iterator[list]:
     for value in values:
         batch.append(value)
         size += len(value or b"")
-        if size >= OUTPUT_BATCH_BYTES:
+        if size >= BATCH_BYTES:
             yield batch
             batch, size = [], 0
     if batch:

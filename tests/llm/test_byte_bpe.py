@@ -3,8 +3,8 @@
 import hashlib
 import random
 import unicodedata
-from array import array
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -16,6 +16,7 @@ from skyledger.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_ROWS, documents_of, frame, in_order, read_rows, write_corpus
 
 RANKS = load_ranks()
+ENCODER = Encoder(RANKS)
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\x1c", "　", "'", "'s", "ll", "a", "the", "7", "é", "中", "😀", "."]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
@@ -23,7 +24,7 @@ REPEATABLE = settings(max_examples=500, deadline=None, derandomize=True, databas
 
 
 def encode(text):
-    return array("i", Encoder(RANKS).encode(text)).tolist()
+    return ENCODER.encode([text])[0].as_py()
 
 
 @REPEATABLE
@@ -38,10 +39,24 @@ def test_texts_cut_at_every_sure_boundary_encode_as_a_whole(text):
 @REPEATABLE
 @given(st.lists(st.text("aab=-0", max_size=24).map(str.encode), min_size=3, max_size=3))
 def test_joining_is_associative_and_equals_encoding_the_whole(parts):
-    encoder = Encoder(RANKS)
-    a, b, c = map(encoder.reduce, parts)
-    whole = encoder.reduce(b"".join(parts))
-    assert encoder.join(encoder.join(a, b), c) == whole == encoder.join(a, encoder.join(b, c))
+    data, bounds = np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
+    start, first_seam, second_seam, end = bounds[:, None]
+    apart = ENCODER.reduce(data, bounds[:-1], bounds[1:])
+    left_first = ENCODER.join(data, ENCODER.join(data, apart, start, first_seam, second_seam), start, second_seam, end)
+    right_first = ENCODER.join(data, ENCODER.join(data, apart, first_seam, second_seam, end), start, first_seam, end)
+    assert left_first.tolist() == ENCODER.reduce(data, start, end).tolist() == right_first.tolist()
+
+
+@REPEATABLE
+@given(st.lists(TEXTS, min_size=1, max_size=5))
+def test_the_texts_of_a_batch_do_not_affect_each_other(texts):
+    assert ENCODER.encode(texts).to_pylist() == list(map(LIBRARY.encode_ordinary, texts))
+
+
+def test_ascii_text_is_split_as_any_other():
+    fragments = [*map(chr, range(128)), *["'", " ", "\n", "s", "t", "re", "ve", "m", "ll", "d"] * 10]
+    text = "".join(random.Random(2).choices(fragments, k=200_000))
+    assert encode(text) == LIBRARY.encode_ordinary(text)
 
 
 def test_every_character_is_split_as_the_library_splits_it():
