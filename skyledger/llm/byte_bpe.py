@@ -68,9 +68,7 @@ def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     encoder = Encoder(ranks)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in _bounded_batches(text.as_py() for text in texts):
-                yield encoder.encode([row.decode(errors="replace") for row in rows])
+        return _encode_batches(batches, encoder)
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(text_bytes()))
 
@@ -92,6 +90,20 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return docs.withColumn("decoded", F.arrow_udf(decode, "binary")("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """``decode_tokens`` of ``encode_texts`` in one pass, so that a task needs one Python process, not two."""
+    encoder, vocabulary = Encoder(ranks), _vocabulary(ranks)
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in _encode_batches(batches, encoder):
+            decoded = pa.array([_decode(ids.values, vocabulary) for ids in lists], pa.binary())
+            yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
+
+    both = F.arrow_udf(round_trip, "struct<ids: array<int>, decoded: binary>")(text_bytes())
+    parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.decoded")}
+    return docs.withColumn("token_ids", both).withColumns(parts)
+
+
 class Encoder:
     """Encodes batches of texts by one vocabulary.
 
@@ -218,6 +230,12 @@ class Encoder:
         return [rank_of(data[start:end]) if end else self.blank for start, end in zip(range(size), ends)]
 
 
+def _encode_batches(batches: Iterator[pa.Array], encoder: Encoder) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        for rows in _bounded_batches(text.as_py() for text in texts):
+            yield encoder.encode([row.decode(errors="replace") for row in rows])
+
+
 def _pieces(text: str) -> pa.Array:
     """The matches of the split pattern, in UTF-8. A long text is halved where a piece surely ends."""
     if len(text) > LEAF_CHARS and (seam := _SURE_BOUNDARY.search(text, len(text) // 2)):

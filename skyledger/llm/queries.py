@@ -8,7 +8,7 @@ token ids are reported as digests, which makes runs easy to compare.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from skyledger.llm.byte_bpe import encode_and_decode, load_ranks
 from skyledger.llm.exact_dedup import group_exact_copies
 from skyledger.llm.language_id import identify_languages, learn_languages
 from skyledger.llm.line_templates import drop_template_lines
@@ -70,9 +70,8 @@ def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFra
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its number of tokens and digests of their ids and of what they decode to."""
-    ranks = load_ranks()
-    encoded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return decode_tokens(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, load_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

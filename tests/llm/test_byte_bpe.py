@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from skyledger.llm import byte_bpe
-from skyledger.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_texts, load_ranks
+from skyledger.llm.byte_bpe import SPLIT_PATTERN, Encoder, decode_tokens, encode_and_decode, encode_texts, load_ranks
 from skyledger.llm.queries import token_round_trip
 from tests.llm.corpus import ODD_ROWS, documents_of, frame, in_order, read_rows, write_corpus
 
@@ -90,6 +90,7 @@ def test_other_columns_pass_through_the_round_trip(spark):
     docs = frame(spark, ODD_ROWS).selectExpr("*", "1 AS token_ids", "2 AS decoded")
     coded = decode_tokens(encode_texts(docs, RANKS), RANKS)
     assert documents_of(coded.where("string(decoded) = coalesce(text, '')")) == in_order(ODD_ROWS)
+    assert encode_and_decode(docs, RANKS).collect() == coded.collect()
 
 
 def test_ids_that_stand_for_nothing_decode_to_null(spark):
