@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import queries
-from skyledger.llm.byte_bpe import decode_tokens, encode_texts, load_ranks
+from skyledger.llm.byte_bpe import encode_and_decode, load_ranks
 from skyledger.llm.exact_dedup import drop_exact_copies
 from skyledger.llm.mixing import cyclic_weights, mix_sources
 from skyledger.llm.quality import drop_low_quality
@@ -41,8 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every row's text by ``token_ids``, their number, and whether they decode to that text."""
-    ranks = load_ranks()
-    coded = decode_tokens(encode_texts(docs, ranks), ranks)
+    coded = encode_and_decode(docs, load_ranks())
     added = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.col("decoded") == text_bytes()}
     return coded.withColumns(added).drop("text", "decoded")
 
