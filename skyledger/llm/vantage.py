@@ -1,10 +1,15 @@
 """All pairs of 64-bit fingerprints within a Hamming distance, found with vantage-point trees.
 
 A node splits its fingerprints at their median distance from a vantage point. By the triangle
-inequality, two fingerprints within ``radius`` of each other lie at distances from the vantage point
-that differ by at most ``radius``, so only those near the cut need to meet the other side.
+inequality, two close fingerprints lie at nearly the same distance from it, so only those near the
+cut need to meet the other side.
 
-The top of the tree is grown with DataFrames, level by level, into shards that overlap at their
+Distances over all 64 bits crowd around 32, which puts 29% of a node within three bits of its cut.
+But a close pair differs by at most half the radius in one of its halves. So there are two trees, and
+each measures distances over one half. Then 14% lie at a cut, and the work grows with the power 1.23
+of the number of fingerprints instead of 1.58. A node that its half cannot split measures all bits.
+
+The top of each tree is grown with DataFrames, level by level, into shards that overlap at their
 boundaries, so that every close pair shares a shard. The rest is grown within each shard's task.
 """
 
@@ -14,14 +19,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.rows import shuffle_partitions
 from skyledger.operators.broadcast import broadcast_if_small
 from skyledger.storage.workspace import Rounds, materialize
 
-MIN_SHARD_SIZE, MAX_SHARD_SIZE = 1 << 15, 1 << 22
+# Masks of the bits over which a distance is measured, as signed 64-bit integers.
+LOW_HALF, HIGH_HALF, ALL_BITS = 0xFFFFFFFF, ~0xFFFFFFFF, -1
+MAX_DISTANCE = 64
+
+MIN_SHARD_SIZE, MAX_SHARD_SIZE = 1 << 17, 1 << 22
 PAIRS_PER_LEAF = 1 << 16
 # A split is given up if a branch would keep more than this share of the work.
 MAX_BRANCH_SHARE = 0.95
@@ -41,78 +50,114 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int | None
     def link_shard(shard: pa.Table) -> pa.Table:
         members = np.sort(shard["fingerprint"].to_numpy())
         leaders = np.arange(len(members))
-        for left, right in close_pairs(members, radius):
+        for left, right in close_pairs(members, radius, shard["mask"][0].as_py()):
             _unite(leaders, np.searchsorted(members, left), np.searchsorted(members, right))
         led = np.flatnonzero(leaders != np.arange(len(members)))
         return pa.table({"source": members[led], "target": members[_roots(leaders, led)]})
 
     shards = overlapping_shards(fingerprints, radius, shard_size)
-    return shards.groupBy("shard").applyInArrow(link_shard, "source long, target long")
+    return shards.groupBy("shard", "mask").applyInArrow(link_shard, "source long, target long")
 
 
 def overlapping_shards(fingerprints: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Each ``fingerprint`` with every ``shard`` that needs it.
+    """Each ``fingerprint`` with every ``shard`` that needs it, and the ``mask`` by which that shard measures.
 
     A shard's id is a hash of its path and serves as its vantage point. A shard above
     ``shard_size`` is split, unless the radius is so wide that one branch would be nearly as large.
     """
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("shard")))
-    spread = F.percentile(distance, [1 - MAX_BRANCH_SHARE, 0.5, MAX_BRANCH_SHARE]).alias("spread")
-    low, middle, high = (F.col("spread")[place] for place in range(3))
-    cut = F.col("cut")
-    inner = F.when(distance <= cut + radius, F.xxhash64("shard", F.lit("inner")))
+    distance, cut = _vantage_distance(), F.col("cut")
+    inner = F.when(distance <= cut + _reach(radius), F.xxhash64("shard", F.lit("inner")))
     outer = F.when(distance > cut, F.xxhash64("shard", F.lit("outer")))
+    branches = F.explode(F.array_compact(F.array(inner, outer))).alias("shard")
+    next_mask = F.when(cut == MAX_DISTANCE, ALL_BITS).otherwise(F.col("mask")).alias("mask")
 
     levels, finished = Rounds(), []
-    level = levels.materialize(fingerprints.select("fingerprint", F.xxhash64(F.lit("root")).alias("shard")))
+    roots = fingerprints.select("fingerprint", F.explode(F.lit([LOW_HALF, HIGH_HALF])).alias("mask"))
+    level = roots.withColumn("shard", F.xxhash64("mask"))
     while True:
-        nodes = level.groupBy("shard").agg(F.count("*").alias("size"), spread)
-        nodes = nodes.withColumn("cut", F.floor(middle - (radius + 1) / 2))
-        splits = (F.col("size") > shard_size) & (low <= cut) & (high > cut + radius)
-        nodes = materialize(nodes.select("shard", F.when(splits, cut).alias("cut")))
+        nodes = materialize(_cuts(level, radius, shard_size))
         total, splitting = nodes.agg(F.count("*"), F.count("cut")).first()
         if not splitting:
             return reduce(DataFrame.unionByName, finished, level)
-        routed = level.join(broadcast_if_small(nodes), "shard")
+        routed = level.join(broadcast_if_small(nodes), ["shard", "mask"])
         if splitting < total:
             finished.append(materialize(routed.where(cut.isNull()).drop("cut")))
-        branches = F.explode(F.array_compact(F.array(inner, outer))).alias("shard")
-        level = levels.materialize(routed.select("fingerprint", branches))
+        level = levels.materialize(routed.select("fingerprint", next_mask, branches))
+
+
+def close_pairs(
+    fingerprints: np.ndarray, radius: int, mask: int = ALL_BITS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair of distinct int64 ``fingerprints`` within ``radius``, once, in arrays of bounded size.
+
+    A pair belongs to the low half if it differs there by at most half the radius, and otherwise to
+    the high half. Only the pairs of the halves in ``mask`` are returned.
+    """
+    for half in (LOW_HALF, HIGH_HALF):
+        if half & mask:
+            for left, right in _descend(fingerprints.view(np.uint64), radius, half):
+                own = (_distances(left, right, LOW_HALF) <= radius // 2) == (half == LOW_HALF)
+                yield left[own].view(np.int64), right[own].view(np.int64)
+
 
+def _vantage_distance() -> Column:
+    return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("shard")).bitwiseAND(F.col("mask")))
 
-def close_pairs(fingerprints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every pair of distinct int64 ``fingerprints`` within ``radius``, once, in arrays of bounded size."""
+
+def _reach(radius: int) -> Column:
+    return F.when(F.col("mask") == ALL_BITS, radius).otherwise(radius // 2)
+
+
+def _cuts(level: DataFrame, radius: int, shard_size: int) -> DataFrame:
+    """Each shard's ``cut``: null if it is finished, and ``MAX_DISTANCE`` if it is to try again with all bits."""
+    spread = F.percentile(_vantage_distance(), [1 - MAX_BRANCH_SHARE, 0.5, MAX_BRANCH_SHARE])
+    nodes = level.groupBy("shard", "mask").agg(F.count("*").alias("size"), spread.alias("spread"))
+    low, middle, high = (F.col("spread")[place] for place in range(3))
+    median_cut = F.floor(middle - (_reach(radius) + 1) / 2)
+    separates = (low <= median_cut) & (high > median_cut + _reach(radius))
+    cut = F.when(separates, median_cut).when(F.col("mask") != ALL_BITS, MAX_DISTANCE)
+    return nodes.select("shard", "mask", F.when(F.col("size") > shard_size, cut).alias("cut"))
+
+
+def _descend(fingerprints: np.ndarray, radius: int, half: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs within ``radius``, among them all that differ by at most half of it in ``half``."""
     random = np.random.default_rng(0)
     # Pending work: the pairs within one set (``others`` is None), or between two sets.
-    pending = [(fingerprints.view(np.uint64), None)]
+    pending = [(fingerprints, None)]
     while pending:
         points, others = pending.pop()
         work = _pair_count(points, others)
-        if work > PAIRS_PER_LEAF:
-            branches = _branches(points, others, random.integers(2**64, dtype=np.uint64), radius)
+        measures = [(half, radius // 2), (ALL_BITS, radius)] if work > PAIRS_PER_LEAF else []
+        for mask, reach in measures:
+            branches = _branches(points, others, random.integers(2**64, dtype=np.uint64), mask, reach)
             if sum(itertools.starmap(_pair_count, branches)) <= MAX_BRANCH_SHARE * work:
                 pending += branches
-                continue
-        if work:
-            yield from _compare_all(points, others, radius)
+                break
+        else:
+            if work:
+                yield from _compare_all(points, others, radius)
+
+
+def _distances(points: np.ndarray, others: np.ndarray | np.uint64, mask: int) -> np.ndarray:
+    return np.bitwise_count((points ^ others) & np.uint64(mask % 2**64))
 
 
 def _pair_count(points: np.ndarray, others: np.ndarray | None) -> int:
     return len(points) * (len(points) - 1) // 2 if others is None else len(points) * len(others)
 
 
-def _branches(points: np.ndarray, others: np.ndarray | None, vantage: np.uint64, radius: int) -> list[tuple]:
+def _branches(points: np.ndarray, others: np.ndarray | None, vantage: np.uint64, mask: int, reach: int) -> list:
     if others is not None and len(others) > len(points):
         points, others = others, points
-    distances = np.bitwise_count(points ^ vantage)
+    distances = _distances(points, vantage, mask)
     cut = int(np.abs(np.bincount(distances).cumsum() - len(points) / 2).argmin())
     inside = distances <= cut
     if others is None:
-        near_cut = (distances > cut - radius) & (distances <= cut + radius)
+        near_cut = (distances > cut - reach) & (distances <= cut + reach)
         across = (points[inside & near_cut], points[~inside & near_cut])
         return [(points[inside], None), (points[~inside], None), across]
-    reach = np.bitwise_count(others ^ vantage)
-    return [(points[inside], others[reach <= cut + radius]), (points[~inside], others[reach > cut - radius])]
+    theirs = _distances(others, vantage, mask)
+    return [(points[inside], others[theirs <= cut + reach]), (points[~inside], others[theirs > cut - reach])]
 
 
 def _compare_all(points: np.ndarray, others: np.ndarray | None, radius: int) -> Iterator[tuple]:
@@ -124,7 +169,7 @@ def _compare_all(points: np.ndarray, others: np.ndarray | None, radius: int) ->
         if others is None:
             left, right = left[left < right], right[left < right]
         if len(left):
-            yield block[left].view(np.int64), partners[right].view(np.int64)
+            yield block[left], partners[right]
 
 
 def _roots(leaders: np.ndarray, nodes: np.ndarray) -> np.ndarray:

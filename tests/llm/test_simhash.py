@@ -6,12 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from skyledger.llm import texts, vantage
 from skyledger.llm.queries import near_copy_groups
 from skyledger.llm.simhash import drop_near_copies, fingerprint_of, group_fingerprints
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents_of, frame, in_order, prose, read_rows, write_corpus
 
+TREES = 2
+
 
 def plain_fingerprint(text):
     words = re.findall(r"\S+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""), re.ASCII)
@@ -38,7 +41,8 @@ def fingerprints():
     rng = np.random.default_rng(5)
 
     def flips(count, most):
-        return np.array([sum(1 << int(bit) for bit in set(rng.integers(64, size=rng.integers(1, most + 1)))) for _ in range(count)], np.uint64)
+        chosen = (set(rng.integers(64, size=rng.integers(1, most + 1))) for _ in range(count))
+        return np.array([sum(1 << int(bit) for bit in bits) for bits in chosen], np.uint64)
 
     scattered = rng.integers(2**64, size=1500, dtype=np.uint64)
     chains = [start ^ np.bitwise_xor.accumulate(flips(30, 5)) for start in scattered[:40]]
@@ -64,7 +68,29 @@ def test_overlapping_shards_lose_no_link(spark, fingerprints, no_broadcasts):
 def test_shards_respect_their_size(spark, fingerprints):
     points = spark.createDataFrame(pa.table({"fingerprint": fingerprints}))
     sizes = [row[1] for row in vantage.overlapping_shards(points, 3, 1500).groupBy("shard").count().collect()]
-    assert max(sizes) <= 1500 and len(fingerprints) < sum(sizes) < 2.5 * len(fingerprints)
+    assert max(sizes) <= 1500 and len(fingerprints) < sum(sizes) / TREES < 1.5 * len(fingerprints)
+
+
+def test_fingerprints_that_agree_in_one_half_are_split_by_all_bits(spark):
+    alike = np.unique(np.random.default_rng(6).integers(2**32, size=1000))
+    alike = np.union1d(alike, alike[:200] ^ 0b10101)
+    shards = vantage.overlapping_shards(spark.createDataFrame(pa.table({"fingerprint": alike})), 3, 1000)
+    found = set()
+    for _, mask, members in shards.groupBy("shard", "mask").agg(F.collect_list("fingerprint")).collect():
+        assert len(members) <= 1000
+        for left, right in vantage.close_pairs(np.array(members), 3, mask):
+            found.update(map(frozenset, zip(left, right)))
+    assert found == set(map(frozenset, alike[all_close_pairs(alike, 3)]))
+
+
+def test_comparisons_grow_far_slower_than_the_pairs(monkeypatch):
+    def comparisons(count):
+        leaves = []
+        monkeypatch.setattr(vantage, "_compare_all", lambda *leaf: leaves.append(leaf[:2]) or ())
+        list(vantage.close_pairs(np.random.default_rng(7).integers(-(2**63), 2**63, size=count), 3))
+        return sum(vantage._pair_count(*leaf) for leaf in leaves)
+
+    assert comparisons(100_000) < 10**1.35 * comparisons(10_000)
 
 
 @pytest.mark.parametrize("text", ["", " \n", "One", "one\x0bTWO" + " " * 40, "É\xa0b c d", "a a a a b", prose(1)])
