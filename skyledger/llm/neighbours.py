@@ -228,7 +228,8 @@ def _sampled(queries: DataFrame, size: int) -> pa.Table:
 def _in_blocks(residents: DataFrame, visits: DataFrame) -> list:
     """Both sides grouped so that every block of a cell's residents meets every block of its visits."""
     sides = {"row_block": residents, "query_block": visits}
-    arrivals = reduce(DataFrame.unionByName, (rows.select("cell", F.lit(name).alias("side")) for name, rows in sides.items()))
+    marked = (rows.select("cell", F.lit(name).alias("side")) for name, rows in sides.items())
+    arrivals = reduce(DataFrame.unionByName, marked)
     counts = (F.ceil(F.count_if(F.col("side") == name) / BLOCK_ROWS).alias(name) for name in sides)
     blocks = arrivals.groupBy("cell").agg(*counts).where("row_block > 0 AND query_block > 0")
     blocks = broadcast_if_small(materialize(blocks))

@@ -59,4 +59,5 @@ def test_a_new_batch_is_screened_against_a_reopened_snapshot(spark, tmp_path, mo
     strangers = spark.range(5000).selectExpr("unhex(sha2(string(id), 256)) AS digest")
     assert 0 < snapshot.screen(strangers).count() < 50
     batch = [(200, "OLD 7"), (201, "old 7"), (8, "old 8"), (202, "new"), (203, "New"), (9, "changed")]
-    assert documents_of(drop_known(frame(spark, batch), [snapshot])) == [(203, "New", None, None), (9, "changed", None, None)]
+    fresh = drop_known(frame(spark, batch), [snapshot])
+    assert documents_of(fresh) == [(203, "New", None, None), (9, "changed", None, None)]
