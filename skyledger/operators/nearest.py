@@ -32,15 +32,24 @@ def join_nearest(rows: DataFrame, point: Point, sites: DataFrame) -> DataFrame:
     Those columns break ties, in their order. All positions must be on the globe. Without any site
     there are no rows.
     """
-    details = [name for name in sites.columns if name not in ("lat", "lon")]
+    return join_indexed(rows, point, materialize(index_sites(sites)))
+
+
+def index_sites(sites: DataFrame) -> DataFrame:
+    """The index of ``sites``, a plain table. Store it once per edition of the sites to serve any number of jobs."""
+    # Sites at one spot could never rule each other out, so only the one that wins the tie is indexed.
+    return _candidate_index(top_per_key(sites, ["lat", "lon"], _details(sites.columns), 1).drop("place"))
+
+
+def join_indexed(rows: DataFrame, point: Point, index: DataFrame) -> DataFrame:
+    """``join_nearest`` against the stored result of ``index_sites``."""
+    details = _details(index.schema["_sites"].dataType.elementType.names)
     lat, lon = point.columns()
 
     def measured(site: Column) -> Column:
         km = distance_km(point, Point.inside(site))
         return F.struct(km.alias("km"), *(site[name].alias(name) for name in details))
 
-    # Sites at one spot could never rule each other out, so only the one that wins the tie is indexed.
-    index = materialize(_candidate_index(top_per_key(sites, ["lat", "lon"], details, 1).drop("place")))
     # Of the nested cells around a position, exactly one is in the index.
     cells = F.array(*(_cell_number(F.lit(size), lat, lon) for size in CELL_DEGREES))
     nearest = evaluated_once(F.array_min(F.transform("_sites", measured)))
@@ -51,6 +60,10 @@ def join_nearest(rows: DataFrame, point: Point, sites: DataFrame) -> DataFrame:
     )
 
 
+def _details(columns: list[str]) -> list[str]:
+    return [name for name in columns if name not in ("lat", "lon")]
+
+
 def _cell_number(size: Column, lat: Column, lon: Column) -> Column:
     """A number for the cell of that size around a position, different from that of any other cell."""
     rows = (180 / size).cast("long")
