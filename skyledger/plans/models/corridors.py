@@ -3,8 +3,9 @@
 A leg is described by its offsets from the direct line along the whole route, so no shape is
 assumed. A route's commonest rough shapes are candidates for corridors. Every leg supports the
 candidates that it follows, and the best supported ones that differ from each other become the
-corridors, so their number is learned rather than set. Each is then moved to the median of its legs.
-Legs are compared with a bounded number of candidates, and never with each other.
+corridors, so their number is learned rather than set. The legs that follow none then put forward the
+next block of shapes, until all of theirs have been tried. So a rare corridor is found without comparing
+the bulk of a busy route's legs with every shape. Each corridor is then moved to the median of its legs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,9 +35,10 @@ HALF_WIDTH, WIDENING = 0.012, 0.15
 # Two corridors lie at least so many half widths apart.
 SPACING = 1.25
 
-# Shapes are told apart in steps of this share of the route. A route's candidates are so many of
-# them, each seen in at least so many sections.
-SHAPE_STEP, CANDIDATES, MIN_SECTIONS = 0.03, 64, 4
+# Shapes are told apart in steps of this share of the route. A candidate is seen in at least so many sections.
+SHAPE_STEP, MIN_SECTIONS = 0.03, 4
+# So many shapes of a route are tried first. Blocks grow by this factor, so that many shapes take few passes.
+FIRST_BLOCK, BLOCK_GROWTH = 64, 4
 
 _CORRIDOR = [*ROUTE, "track"]
 
@@ -95,23 +97,55 @@ def _half_width(centre: Column) -> Column:
 
 def _seeds(legs: DataFrame) -> DataFrame:
     """A first ``profile`` for each ``track``: that of a leg which many others follow."""
+    strays, untried, block = legs, _shapes(legs), FIRST_BLOCK
+    tried = chosen = None
+    while True:
+        candidates = materialize(_candidates(untried, block))
+        chosen = materialize(_admitted(_ranked(strays, candidates), chosen))
+        seeds = chosen.select(*ROUTE, F.posexplode("chosen.centre").alias("track", "profile"))
+        tried = candidates if tried is None else tried.union(candidates)
+
+        # A route that did not fill its block has no shape left.
+        unfinished = candidates.where(F.col("candidate.place") == block).select(*ROUTE)
+        if unfinished.isEmpty():
+            return seeds
+        strays = _nearest(strays.join(broadcast_if_small(unfinished), ROUTE, "semi"), seeds)
+        strays = materialize(strays.where(F.isnull("track")).select(*legs.columns))
+        untried, block = _shapes(strays).join(tried, [*ROUTE, "shape"], "anti"), block * BLOCK_GROWTH
+
+
+def _shapes(legs: DataFrame) -> DataFrame:
+    """Each rough ``shape`` of a route, with its ``weight`` and the profile of one of its legs as ``centre``."""
     seen = F.size(F.array_compact("profile"))
     shape = F.transform("profile", lambda offset: F.round(offset / SHAPE_STEP)).alias("shape")
-    shapes = legs.where(seen >= MIN_SECTIONS).groupBy(*ROUTE, shape).agg(
+    return legs.where(seen >= MIN_SECTIONS).groupBy(*ROUTE, shape).agg(
         F.sum(seen).alias("weight"), F.min_by("profile", F.xxhash64(*LEG)).alias("centre")
     )
-    candidates = top_per_key(shapes, ROUTE, [F.desc("weight"), F.xxhash64("shape"), "shape"], CANDIDATES)
+
+
+def _candidates(shapes: DataFrame, block: int) -> DataFrame:
+    """A ``candidate`` for each of the ``block`` heaviest ``shapes`` of a route."""
+    heaviest = top_per_key(shapes, ROUTE, [F.desc("weight"), F.xxhash64("shape"), "shape"], block)
     candidate = F.struct("place", "centre", _half_width(F.col("centre")).alias("half_width"))
-    candidates = materialize(candidates.select(*ROUTE, candidate.alias("candidate")))
+    return heaviest.select(*ROUTE, "shape", candidate.alias("candidate"))
+
+
+def _ranked(legs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each route's candidates, ``ranked`` by their support among ``legs``."""
     # Support is counted in sections, or a leg that was seen only near the airports would suit all.
     shared = F.size(F.array_compact(F.zip_with("profile", "candidate.centre", lambda a, b: a - b)))
     supported = (
-        legs.join(broadcast_if_small(candidates), ROUTE)
+        legs.join(broadcast_if_small(candidates.drop("shape")), ROUTE)
         .where(separation(F.col("profile"), F.col("candidate.centre")) <= F.col("candidate.half_width"))
         .groupBy(*ROUTE, "candidate")
         .agg(F.count("*").alias("legs"), (-F.sum(shared)).alias("rank"))
         .select(*ROUTE, F.struct("rank", "candidate.*", "legs").alias("candidate"))
     )
+    return supported.groupBy(ROUTE).agg(F.sort_array(F.collect_list("candidate")).alias("ranked"))
+
+
+def _admitted(ranked: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Each route's ``chosen`` candidates: the ``earlier`` ones, and those of ``ranked`` that add a corridor."""
 
     def admit(chosen: Column, new: Column) -> Column:
         def too_near(old: Column) -> Column:
@@ -120,9 +154,10 @@ def _seeds(legs: DataFrame) -> DataFrame:
         refused = (F.size(chosen) > 0) & ((new["legs"] < 2) | F.exists(chosen, too_near))
         return F.when(refused, chosen).otherwise(F.concat(chosen, F.array(new)))
 
-    ranked = supported.groupBy(ROUTE).agg(F.sort_array(F.collect_list("candidate")).alias("ranked"))
-    chosen = F.aggregate("ranked", F.slice("ranked", 1, 0), admit)
-    return ranked.select(*ROUTE, F.posexplode(chosen["centre"]).alias("track", "profile"))
+    if earlier is None:
+        return ranked.select(*ROUTE, F.aggregate("ranked", F.slice("ranked", 1, 0), admit).alias("chosen"))
+    extended = F.coalesce(F.aggregate("ranked", "chosen", admit), "chosen")
+    return earlier.join(ranked, ROUTE, "left").select(*ROUTE, extended.alias("chosen"))
 
 
 def _nearest(legs: DataFrame, centres: DataFrame) -> DataFrame:

@@ -1,19 +1,24 @@
 """The learned models: accuracy on held-out data, and what they find in made-up flights."""
 
+import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.models import phases
 from skyledger.plans.models.aircraft_type import predict_aircraft_type
-from skyledger.plans.models.corridors import learn_route_corridors
+from skyledger.plans.models.corridors import assign_corridors, learn_route_corridors
 from skyledger.plans.models.destination import predict_destination
 from skyledger.plans.models.forecast import forecast_airport_traffic
+from skyledger.plans.models.paths import LEG
 from skyledger.plans.models.time_to_landing import predict_time_to_landing
 from skyledger.plans.models.unusual_tracks import score_unusual_tracks
+from skyledger.schemas import ROUTE
 from skyledger.sqlfiles import load_sql
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.tables import frame, report, values, write_dataset
@@ -197,6 +202,24 @@ def test_corridors_of_any_shape_are_told_apart_and_every_leg_is_counted(spark, t
     assert found == [(None, 1), (1, 14), (2, 12), (3, 10), (4, 9)]
 
 
+@pytest.mark.parametrize("detours", [0, 340])
+def test_a_rare_corridor_is_found_behind_many_heavier_shapes(spark, detours):
+    gaps = list(itertools.combinations(range(10), 3))
+    legs = {f"MAIN{n}": {at: 0.0 for at in range(10) if at not in unseen} for n, unseen in enumerate(gaps * 2)}
+    # Any two of these differ in at least two sections, so none follows another.
+    zigzags = [sides for sides in itertools.product((-0.5, 0.5), repeat=10) if sides.count(0.5) % 2]
+    legs |= {f"DETOUR{n}": dict(enumerate(zigzags[n])) for n in range(detours)}
+    legs |= {f"RARE{n}": dict.fromkeys(range(3, 7), 0.1) for n in range(2)}
+    offsets = [(name, *seen) for name, leg in legs.items() for seen in leg.items()]
+    sections = spark.createDataFrame(offsets, "name string, section int, offset double")
+    keys = dict.fromkeys(LEG, F.col("name")) | dict.fromkeys(ROUTE, F.lit("AAA"))
+    sections = sections.withColumns(keys | {"direct_km": F.lit(1000.0), "progress": F.col("section") / 10})
+
+    found = values(assign_corridors(sections), "reg_number", "track")
+    tracks = Counter((name.rstrip("0123456789"), track) for name, track in found)
+    assert tracks == Counter({("MAIN", 0): 240, ("RARE", 1): 2, ("DETOUR", None): detours})
+
+
 def test_in_realistic_traffic_no_trait_dominates_and_one_report_proves_nothing(spark, sample_dir, tmp_path):
     planted = [row for n in range(30) for row in flown(f"USUAL{n}", lambda at: 0.0)]
     planted += flown("LOW", lambda at: 0.0, alt=2500.0) + flown("SLOW", lambda at: 0.0, speed=250)
