@@ -2,7 +2,8 @@
 
 A line descends by its number of tokens and then by its leading tokens to a leaf (He, Zhu, Zheng
 and Lyu, 2017). Within the leaf, the positions where it differs from its relatives become fields,
-which turns it into a template. Lines whose template recurs across documents are dropped.
+which turns it into a template. Lines whose template recurs across documents are dropped. A few texts
+may share a short line by chance, but not a long one, which therefore recurs from its second text on.
 
 A log parser compares each line with the templates so far, which depends on the order of the lines
 and puts a whole leaf into one task. Here a leaf is generalised by counting, so the result is the
@@ -60,23 +61,28 @@ class TemplateTree:
         return F.greatest(F.size("tokens") - self.leading_tokens, F.lit(0))
 
 
-def drop_template_lines(docs: DataFrame, min_docs: int = 5, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def drop_template_lines(
+    docs: DataFrame, min_docs: int = 5, tree: TemplateTree = TemplateTree(), long_tokens: int = 8
+) -> DataFrame:
     """``docs`` without the lines whose template occurs in ``min_docs`` different texts.
 
+    A template of at least ``long_tokens`` tokens that fewer texts share stays only in the first of
+    them, so what near copies have in common is kept once. The first text is that with the smallest
+    ``doc_id``; null ids come last, and a hash of the text decides between equal ones.
+
     Lines end at a line feed. ``text`` is replaced by the remaining lines, ``n_lines`` counts the
     lines before and ``n_dropped`` those removed; columns of these names are replaced. Copies of a
     text, and so repeated rows, count as one document and get the same result. Blank lines always
-    stay, a null text stays null with no lines, and no row is dropped. Ids play no part.
+    stay, a null text stays null with no lines, and no row is dropped.
     """
     parsed = _parsed(_lines(docs))
-    uses = materialize(parsed.select("text_key", "line_no", "line_key", "form", tree.stretches().alias("cuts")))
+    long, cuts = (F.size("tokens") >= long_tokens).alias("long"), tree.stretches().alias("cuts")
+    uses = materialize(parsed.select("doc_id", "text_key", "line_no", "line_key", "form", long, cuts))
     learned = broadcast_if_small(materialize(_learned_templates(docs, uses, tree)))
     uses = uses.join(learned, "form", "left").select(
-        "text_key", "line_no", F.coalesce("template", "form").alias("template")
+        "doc_id", "text_key", "line_no", "long", F.coalesce("template", "form").alias("template")
     )
-    spread = uses.groupBy("template").agg(F.count_distinct("text_key").alias("docs"))
-    recurring = materialize(spread.where(F.col("docs") >= min_docs).select("template"))
-    condemned = uses.join(broadcast_if_small(recurring), "template", "semi")
+    condemned = _condemned(uses, min_docs)
     drops = materialize(condemned.groupBy("text_key").agg(F.collect_set("line_no").alias("dropped")))
 
     # The other columns travel in a struct, where their names cannot clash.
@@ -94,6 +100,19 @@ def drop_template_lines(docs: DataFrame, min_docs: int = 5, tree: TemplateTree =
     ).select("doc.*", "n_lines", "n_dropped")
 
 
+def _condemned(uses: DataFrame, min_docs: int) -> DataFrame:
+    """The ``uses`` of common templates, and those of other long ones outside their first text."""
+    spread = uses.groupBy("template", "long").agg(F.count_distinct("text_key").alias("docs"))
+    spread = spread.withColumn("common", F.col("docs") >= min_docs)
+    recurring = materialize(spread.where("common OR long AND docs > 1").select("template", "common"))
+    recurring = broadcast_if_small(recurring)
+
+    first = F.min_by("text_key", F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first")
+    firsts = uses.join(recurring.where("NOT common"), "template", "semi").groupBy("template").agg(first)
+    keepers = materialize(firsts.unionByName(recurring.where("common").select("template"), allowMissingColumns=True))
+    return uses.join(broadcast_if_small(keepers), "template").where(~F.col("first").eqNullSafe(F.col("text_key")))
+
+
 def _learned_templates(docs: DataFrame, uses: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` of each ``form`` that gains a field. Only related lines are parsed again."""
     stretches = uses.select("line_key", "form", F.explode("cuts").alias("stretch"))
@@ -124,8 +143,8 @@ def _text_key() -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select("text", evaluated_once(_text_key()).alias("text_key"))
-    lines = keyed.select("text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    keyed = docs.select("doc_id", "text", evaluated_once(_text_key()).alias("text_key"))
+    lines = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("line_key", F.xxhash64("line"))
 
 

@@ -41,10 +41,12 @@ def test_realistic_documents_are_cleaned_as_the_rules_say(spark, sample_dir):
     forms = {line: tokens_of(line) for text in docs.values() for line in text.split("\n")}
     templates = plain_templates(set(forms.values()))
     spread = Counter(t for text in set(docs.values()) for t in {templates[forms[line]] for line in text.split("\n")})
+    first = {templates[forms[line]]: docs[n] for n in sorted(docs, reverse=True) for line in docs[n].split("\n")}
     expected = []
     for doc_id, text in docs.items():
         lines = text.split("\n")
         kept = [line for line in lines if not forms[line] or spread[templates[forms[line]]] < 5]
+        kept = [line for line in kept if len(forms[line]) < 8 or first[templates[forms[line]]] == text]
         expected.append((doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert in_order(documents_without_boilerplate(spark, sample_dir).collect()) == in_order(expected)
     assert any(dropped for *_, dropped in expected)
@@ -68,3 +70,18 @@ def test_templates_with_variable_fields_go_and_everything_else_stays(spark, no_b
     assert documents_of(result) == in_order([*cleaned, *copies, (200, "", None, None), *ODD_ROWS])
     counts = {row.doc_id: (row.n_lines, row.n_dropped) for row in result.drop("text").collect()}
     assert [counts[doc_id] for doc_id in (0, 200, 1001, 1002)] == [(9, 4), (1, 1), (0, 0), (1, 0)]
+
+
+def test_a_long_line_in_few_texts_stays_only_in_the_first(spark):
+    notice, passage = "please subscribe to our letter for more news", prose("passage", 25)
+    footer = "this footer is in enough texts to go everywhere"
+    pages = [
+        (4, [notice, "four", footer], ["four"]),
+        (2, [notice, "two", footer], [notice, "two"]),
+        (9, [notice, "two", footer], [notice, "two"]),
+        (3, [passage, notice, "three", footer], [passage, "three"]),
+        (None, [notice, "nameless", footer], ["nameless"]),
+        (5, ["five", passage, passage, footer], ["five"]),
+    ]
+    result = drop_template_lines(frame(spark, [(doc_id, "\n".join(lines)) for doc_id, lines, _ in pages]))
+    assert documents_of(result) == in_order((doc_id, "\n".join(kept), None, None) for doc_id, _, kept in pages)
