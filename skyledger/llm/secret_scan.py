@@ -1,9 +1,9 @@
 """Finding secrets, and the other parts of the credentials that they belong to.
 
 Strong patterns are reported wherever they match. A user name, a short password or a host is
-harmless on its own, so it is only a weak candidate. It is reported if an interval join finds a
-complementary part close by in the same scope: a secret for an identifier or endpoint, and one of
-those for a secret. A scope ends at a blank line or a ``[section]`` heading.
+harmless on its own, so it is only a weak candidate. It is reported if a join finds a complementary
+part in the same interval of the text: a secret for an identifier or endpoint, and one of those for a
+secret. That interval is the part's whole scope, which ends at a blank line or a ``[section]`` heading.
 """
 
 import bisect
@@ -68,13 +68,13 @@ _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]+\][ \t\r]*(?:\n|\Z))")
 _PARTS = "array<struct<start: int, rule: int, end: int, scope: int, links: boolean>>"
 
 
-def scan_secrets(docs: DataFrame, reach: int = 200, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
     """A row per document: ``doc_id`` and its ``spans`` (``kind``, ``role``, ``weak``, ``start``, ``end``).
 
-    Parts link if at most ``reach`` characters lie between them. Offsets count code points, ends are
-    exclusive, and spans are ordered by start and then by rule. The secrets themselves are never
-    stored or shuffled. A null or empty text has no spans. Rows are scanned separately, even if they
-    share an id or have none. Other columns are ignored.
+    Parts of one scope link at any distance, unless ``reach`` limits the characters between them.
+    Offsets count code points, ends are exclusive, and spans are ordered by start and then by rule.
+    The secrets themselves are never stored or shuffled. A null or empty text has no spans. Rows are
+    scanned separately, even if they share an id or have none. Other columns are ignored.
     """
     scanned = numbered(docs.select("doc_id", _candidates(rules).alias("parts")))
     kinds, roles, weak = (F.lit([getattr(rule, name) for rule in rules]) for name in ("kind", "role", "weak"))
@@ -102,12 +102,16 @@ def scan_secrets(docs: DataFrame, reach: int = 200, rules: Sequence[Rule] = RULE
     return scanned.join(linked, "row_no", "left").select("doc_id", spans.alias("spans"))
 
 
-def _with_complement(candidates: DataFrame, parts: DataFrame, reach: int) -> DataFrame:
+def _with_complement(candidates: DataFrame, parts: DataFrame, reach: int | None) -> DataFrame:
     """An interval join on stretches of the text, each summarised by the outermost ends of its parts.
 
     A candidate's reach spans at least two stretches, so in each of them only one end can fail the
     test. That makes the summaries exact, and a scope crowded with parts does not make pairs.
+    Without a ``reach``, it is enough to know which of the two sides a scope holds.
     """
+    if reach is None:
+        sides = parts.select("row_no", "scope", (~F.col("is_secret")).alias("is_secret")).distinct()
+        return candidates.join(sides, sides.columns, "semi")
     width = max(reach, 1)
 
     def stretches(first: Column, last: Column) -> Column:

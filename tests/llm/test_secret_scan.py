@@ -49,7 +49,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         f"{ACCESS_ID}\n \n{KEY}": [("access", ACCESS_ID)],
         f"[one]\n{ACCESS_ID}\n[two]\n{KEY}": [("access", ACCESS_ID)],
         f"{ACCESS_ID}{' ' * 200}{KEY}": [("access", ACCESS_ID), ("key", KEY)],
-        f"{ACCESS_ID}{' ' * 201}{KEY}": [("access", ACCESS_ID)],
+        f"{ACCESS_ID}{' ' * 201}{KEY}": [("access", ACCESS_ID), ("key", KEY)],
         "user=ann; pwd=t0p!; Server=db.test:5432": [("user", "ann"), ("password", "t0p!"), ("host", "db.test:5432")],
         "user=ann host=db.test at 192.0.2.1": [],
         "pwd=t0p! pwd=other": [],
@@ -62,6 +62,19 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         assert [(span.kind, texts[doc_id][span.start : span.end]) for span in spans] == cases[texts[doc_id]]
 
 
+def test_parts_link_across_a_long_section_but_not_beyond_it(spark):
+    options = "retries = 3\n" * 500
+    text = f"[db]\nuser=ann\nhost=db.test\n{options}pwd=t0p!\n[other]\npwd=alone"
+    spans = scan_secrets(frame(spark, [(1, text)])).first().spans
+    assert [text[span.start : span.end] for span in spans] == ["ann", "db.test", "t0p!"]
+
+
+def test_a_given_reach_is_exact(spark):
+    docs = frame(spark, [(gap, f"{ACCESS_ID}{' ' * gap}{KEY}") for gap in (200, 201)])
+    kinds = {gap: [span.kind for span in spans] for gap, spans in scan_secrets(docs, reach=200).collect()}
+    assert kinds == {200: ["access", "key"], 201: ["access"]}
+
+
 def test_rows_that_share_an_id_do_not_complete_each_other(spark):
     found = scan_secrets(frame(spark, [(1, "user=ann user=bob"), (1, "pwd=t0p! pwd=t0p!")])).collect()
     assert [row.spans for row in found] == [[], []]
