@@ -49,7 +49,9 @@ def reenrich(table: StoredTable, airports: DataFrame) -> DataFrame:
         .select(*stored.columns, F.col("old.type").alias("old_type"))
     )
     if not changed.isEmpty():
-        table.correct(changed, ["reg_number"], table.properties().get("ordered_by", ["seq"]))
+        properties = table.properties()
+        order = properties.get("ordered_by", ["seq"])
+        table.upsert(changed.drop("old_type"), ["reg_number"], order, revision=table.version(), **properties)
     return changed
 
 

@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from skyledger.operators.latest import latest_per_key
 from skyledger.storage.filesystem import Folder, OwnFolder
@@ -24,6 +24,7 @@ from skyledger.storage.filesystem import Folder, OwnFolder
 MAX_PARTS = 8
 DEFAULT_RETAIN_S = 6 * 3600
 _MANIFEST = "_manifest.json"
+_REVISION = "_revision"
 
 
 @dataclass
@@ -55,6 +56,10 @@ class StoredTable:
         """Whether any version has been committed."""
         return self._newest_version() is not None
 
+    def version(self) -> int:
+        """A number that grows with every committed write."""
+        return int((self._newest_version() or "v0")[1:])
+
     def properties(self) -> dict[str, Any]:
         """What the latest write recorded beside its rows."""
         return self._manifest().properties if self.exists() else {}
@@ -69,7 +74,7 @@ class StoredTable:
         parts = [self._scan(manifest, part) for part in manifest.parts] or [self._scan(manifest)]
         if where is not None:
             parts = [part.where(where) for part in parts]
-        return parts[0] if len(parts) == 1 else _merge(parts, manifest.key, manifest.order)
+        return (parts[0] if len(parts) == 1 else _merge(parts, manifest.key, manifest.order)).drop(_REVISION)
 
     def reset(self, schema: StructType, **properties: Any) -> None:
         """Start over with no rows and the given schema, whether or not the table exists."""
@@ -85,11 +90,12 @@ class StoredTable:
         self._commit(_Manifest(rows.schema.jsonValue(), properties=properties), rows)
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], **properties: Any
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], revision: int | None = None, **properties: Any
     ) -> None:
         """Insert new keys, and replace the whole row of a known key if ``order`` is greater.
 
-        Stale and replayed rows therefore change nothing. Rows with a null key are left out.
+        Stale and replayed rows therefore change nothing. Of rows equal in ``order``, that stored with
+        the greater ``revision`` wins, and any revision beats none. Rows with a null key are left out.
         """
         manifest = self._manifest() if self.exists() else _Manifest(rows.schema.jsonValue())
         stored = StructType.fromJson(manifest.schema)
@@ -97,17 +103,12 @@ class StoredTable:
             raise ValueError(f"cannot upsert {rows.dtypes} into {stored.simpleString()}")
         settled = self._settled_parts(manifest.parts)
         rewritten = [self._scan(manifest, part) for part in manifest.parts[len(settled) :]]
-        added = _merge([*rewritten, rows.select(*stored.names)], key, order)
+        offered = rows.select(*stored.names, F.lit(revision).cast("long").alias(_REVISION))
+        added = _merge([*rewritten, offered], key, order)
         if rewritten and rows.isEmpty():
             settled, added = manifest.parts, None
         self._commit(_Manifest(manifest.schema, settled, key, order, properties), added)
 
-    def correct(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
-        """Store ``rows`` in place of those with the same key and ``order``, and nothing else."""
-        manifest = self._manifest()
-        manifest.key, manifest.order = key, order
-        self._commit(manifest, rows.to(StructType.fromJson(manifest.schema).toNullable()), wins_ties=True)
-
     def _settled_parts(self, parts: list[str]) -> list[str]:
         """The parts that an upsert leaves alone: all, until there are too many.
 
@@ -133,17 +134,17 @@ class StoredTable:
         return _Manifest(**json.loads(self._folder.read_text(f"{version}/{_MANIFEST}")))
 
     def _scan(self, manifest: _Manifest, *parts: str) -> DataFrame:
-        reader = self._spark.read.schema(StructType.fromJson(manifest.schema))
+        reader = self._spark.read.schema(StructType.fromJson(manifest.schema).add(_REVISION, LongType()))
         return reader.parquet(*(self._folder / part for part in parts))
 
-    def _commit(self, manifest: _Manifest, rows: DataFrame | None, wins_ties: bool = False) -> None:
+    def _commit(self, manifest: _Manifest, rows: DataFrame | None) -> None:
         previous = self._newest_version()
         number = int(next(self._newest_first(), "v0")[1:]) + 1
         version = f"v{number:010d}"
         folder = self._written[version] = OwnFolder(self._spark, self._folder / version)
         if rows is not None:
             rows.write.mode("append").parquet(folder.path)
-            manifest.parts.insert(0 if wins_ties else len(manifest.parts), version)
+            manifest.parts.append(version)
         if self._newest_version() != previous:
             raise RuntimeError(f"another writer changed {self._folder.path} during this write")
         folder.write_text(_MANIFEST, json.dumps(asdict(manifest)))
@@ -156,7 +157,7 @@ class StoredTable:
 
 
 def _merge(parts: list[DataFrame], key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key; of rows that tie in ``order``, that of the earliest part stays."""
+    """One row per key; of rows that tie in ``order`` and revision, that of the earliest part stays."""
     ranked = [part.withColumn("_seniority", F.lit(-age)) for age, part in enumerate(parts)]
-    merged = latest_per_key(reduce(DataFrame.unionByName, ranked), key, [*order, "_seniority"])
+    merged = latest_per_key(reduce(DataFrame.unionByName, ranked), key, [*order, _REVISION, "_seniority"])
     return merged.drop("_seniority")

@@ -16,6 +16,7 @@ from skyledger.plans.serving.history import daily_states, load_history
 from skyledger.plans.serving.refresh import reenrich, refresh, served_rows
 from skyledger.schemas import SERVED
 from skyledger.sqlfiles import load_sql
+from skyledger.storage import table as table_module
 from skyledger.storage.daily import DailyLog
 from skyledger.storage.table import StoredTable
 from skyledger.streaming.current_state import saved_dashboard_panels
@@ -74,6 +75,20 @@ def test_a_new_airport_file_changes_only_the_affected_rows_and_only_once(table,
     assert set(table.read().inputFiles()) == set(files) and rows_written() == 2 + 1
 
 
+def test_repeated_airport_updates_are_compacted_and_outlast_a_replay(table, serve, airports, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_PARTS", 3)
+    table.replace(serve(report(1)), batch=7)
+    without_alpha = airports.where("iata <> 'AAA'")
+    for edition, kind in ((without_alpha, "Unknown"), (airports, "Domestic"), (without_alpha, "Unknown")):
+        reenrich(table, edition)
+        assert values(table.read(), "seq", "type") == [(1, kind)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert table.properties() == {"batch": 7}
+
+    table.upsert(serve(report(1)), ["reg_number"], ["seq"])
+    assert values(table.read(), "seq", "type") == [(1, "Unknown")]
+
+
 def test_a_second_expiry_moves_nothing(spark, table, tmp_path, rows_written):
     heard = frame(spark, "flight_reports", [report(1, second=0), report(2, second=0.5, reg_number="N2")])
     expired = DailyLog(spark, str(tmp_path / "old"), "day", heard.withColumn("day", F.current_date()).schema)

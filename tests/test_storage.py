@@ -108,7 +108,7 @@ def test_a_correction_wins_its_tie_also_through_merges(spark, rows, tmp_path, mo
     monkeypatch.setattr(table_module, "MAX_PARTS", 3)
     table = StoredTable(spark, str(tmp_path))
     table.replace(rows(("N1", 1, 100), ("N2", 2, 200)), batch=7)
-    table.correct(rows(("N1", 1, 111)), ["reg_number"], ["seq"])
+    table.upsert(rows(("N1", 1, 111)), ["reg_number"], ["seq"], revision=table.version(), **table.properties())
     assert table.properties() == {"batch": 7}
     for _ in range(3):
         assert upsert(table, rows(("N1", 1, 100))) == [("N1", 1, 111), ("N2", 2, 200)]
