@@ -7,6 +7,8 @@ by counting how often true and false candidates show it.
 
 Cases are first reduced to situations: an origin, a cell of the map, a heading and a phase of flight.
 Only distinct situations meet the candidates, and flights along one route keep repeating the same.
+An origin gains candidates as traffic grows, so those pairs outgrow the reports and are never sorted,
+shuffled or stored: training counts them as they arise, and a prediction ranks them within one row.
 """
 
 import math
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import evaluated_once
 from skyledger.functions.geo import Point, bearing_deg, distance_km, turn_deg
 from skyledger.ingest.airports import airport_lookup, join_airport, located
 from skyledger.operators.broadcast import broadcast_if_small
@@ -62,13 +65,14 @@ def train(cases: DataFrame, airports: DataFrame, path: str) -> None:
     routes = join_airport(routes, located(airports), "dep_iata", "origin")
     routes = join_airport(routes, located(airports), "candidate", "target")
     course = bearing_deg(Point.inside("origin"), Point.inside("target"))
-    routes.withColumn("course", course).write.parquet(f"{path}/routes")
+    routes = write_and_read(routes.withColumn("course", course), f"{path}/routes")
     links.select("dep_iata", "candidate", "airline_iata").distinct().write.parquet(f"{path}/airlines")
 
     true_cases = F.sum(F.expr("if(candidate = arr_iata, cases, 0)"))
     odds = (true_cases + math.exp(UNSEEN_CLUE_WORTH)) / (F.sum("cases") - true_cases + 1)
     counted = examples.groupBy(*_SITUATION, "arr_iata").agg(F.count("*").alias("cases"))
-    shown = _with_candidates(counted, path).withColumn("clue", F.explode(F.array(*_clues())))
+    clues = F.array(*_clues(Point.inside("target"), F.col("course"), _course_flown()))
+    shown = counted.join(broadcast_if_small(routes), "dep_iata", "left").withColumn("clue", F.explode(clues))
     shown.groupBy("clue").agg(F.log(odds).alias("worth")).write.parquet(f"{path}/clues")
 
 
@@ -78,20 +82,25 @@ def predict(cases: DataFrame, path: str, keep: Sequence[str] = ("seq",)) -> Data
     An origin that the model has never seen gets the commonest destination.
     """
     spark = cases.sparkSession
-    # The map has at most 2 * GRADES ** 2 entries, whatever the size of the data.
-    clues = spark.read.parquet(f"{path}/clues")
-    worths = clues.agg(F.map_from_entries(F.collect_list(F.struct("clue", "worth")))).scalar()
+    worths = _worths(spark, path)
     commonest = spark.read.parquet(f"{path}/destinations").agg(_best("cases")).scalar()
-    airlines = spark.read.parquet(f"{path}/airlines").withColumn("same_airline", F.lit(SAME_AIRLINE_WORTH))
-    evidence = sum(F.coalesce(F.try_element_at(worths, clue), F.lit(UNSEEN_CLUE_WORTH)) for clue in _clues())
+
+    def ranked(route: Column) -> Column:
+        clues = _clues(Point.inside(route), route["course"], F.col("course_flown"))
+        evidence = sum(F.coalesce(F.get(worths, clue.cast("int")), F.lit(UNSEEN_CLUE_WORTH)) for clue in clues)
+        same_airline = F.when(F.array_contains(route["airlines"], F.col("airline_iata")), SAME_AIRLINE_WORTH)
+        score = route["prior"] + evidence + same_airline.otherwise(0)
+        return F.struct(-score, route["candidate"].alias("candidate"))
+
+    best = F.array_min(F.transform("routes", ranked))["candidate"]
     situated = _with_situation(cases).select(*keep, F.struct(*_SITUATION, "airline_iata").alias("situation"))
     answers = materialize(
-        _with_candidates(situated.select("situation").distinct().select("situation", "situation.*"), path)
-        .join(broadcast_if_small(airlines), ["dep_iata", "candidate", "airline_iata"], "left")
-        .withColumn("score", F.col("prior") + evidence + F.zeroifnull("same_airline"))
-        .groupBy("situation")
-        .agg(_best("score").alias("best"))
-        .select("situation", F.coalesce("best", commonest).alias("predicted_iata"))
+        situated.select("situation")
+        .distinct()
+        .select("situation", "situation.*")
+        .join(broadcast_if_small(_routes_by_origin(spark, path)), "dep_iata", "left")
+        .withColumn("course_flown", evaluated_once(_course_flown()))
+        .select("situation", F.coalesce(best, commonest).alias("predicted_iata"))
     )
     return situated.join(answers, "situation").drop("situation")
 
@@ -120,24 +129,38 @@ def _with_situation(cases: DataFrame) -> DataFrame:
     )
 
 
-def _with_candidates(cases: DataFrame, path: str) -> DataFrame:
-    routes = cases.sparkSession.read.parquet(f"{path}/routes")
-    return cases.join(broadcast_if_small(routes), "dep_iata", "left")
+def _routes_by_origin(spark: SparkSession, path: str) -> DataFrame:
+    """A row per origin, whose ``routes`` hold each of its candidates and the airlines that flew it."""
+    airlines = spark.read.parquet(f"{path}/airlines")
+    airlines = airlines.groupBy("dep_iata", "candidate").agg(F.collect_list("airline_iata").alias("airlines"))
+    routes = spark.read.parquet(f"{path}/routes").join(airlines, ["dep_iata", "candidate"], "left")
+    route = F.struct("candidate", "prior", "course", "target.lat", "target.lon", "airlines")
+    origin = F.any_value("origin").alias("origin")
+    return materialize(routes.groupBy("dep_iata").agg(origin, F.collect_list(route).alias("routes")))
+
+
+def _worths(spark: SparkSession, path: str) -> Column:
+    """The worth of each clue at the index of its number; null if unseen. Its size does not depend on the data."""
+    seen = dict(spark.read.parquet(f"{path}/clues").select("clue", "worth").collect())
+    return F.lit([seen.get(clue) for clue in range(2 * GRADES**2)]).cast("array<double>")
 
 
 def _best(score: str) -> Column:
     return F.min(F.struct(-F.col(score), "candidate"))["candidate"]
 
 
-def _clues() -> list[Column]:
+def _course_flown() -> Column:
+    return bearing_deg(Point.inside("origin"), POSITION)
+
+
+def _clues(target: Point, course: Column, course_flown: Column) -> list[Column]:
     """Two numbered observations about a candidate: its direction, and its distance."""
 
     def octave(value: Column) -> Column:
         return F.coalesce(F.floor(F.log2(1 + value)), F.lit(GRADES - 1))
 
-    origin, target = Point.inside("origin"), Point.inside("target")
     off_heading = F.abs(turn_deg("heading", bearing_deg(POSITION, target)))
-    off_course = F.abs(turn_deg(bearing_deg(origin, POSITION), "course"))
+    off_course = F.abs(turn_deg(course_flown, course))
     direction = GRADES * octave(off_heading) + octave(off_course)
     distance = GRADES * F.col("phase") + octave(distance_km(POSITION, target))
     return [direction, GRADES**2 + distance]

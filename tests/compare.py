@@ -57,6 +57,18 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_in_a_step(rows: DataFrame) -> int:
+    """Compute ``rows`` and give the greatest row count within their plan. Adaptive execution must be off."""
+    rows.collect()
+    steps, most = [rows._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+    return most
+
+
 def great_circle_km(start: tuple[float, float], end: tuple[float, float]) -> float:
     """The distance between two (lat, lon) pairs, in plain Python."""
     north, east = math.radians(end[0] - start[0]), math.radians(end[1] - start[1])

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.plans.models import phases
+from skyledger.operators.broadcast import DEFAULT_MAX_BYTES, MAX_BYTES_SETTING
+from skyledger.plans.models import destination, phases
 from skyledger.plans.models.aircraft_type import predict_aircraft_type
 from skyledger.plans.models.corridors import assign_corridors, learn_route_corridors
 from skyledger.plans.models.destination import predict_destination
@@ -20,7 +21,8 @@ from skyledger.plans.models.time_to_landing import predict_time_to_landing
 from skyledger.plans.models.unusual_tracks import score_unusual_tracks
 from skyledger.schemas import ROUTE
 from skyledger.sqlfiles import load_sql
-from tests.compare import assert_same_rows, rows_of, run_sql
+from skyledger.storage.workspace import materialize
+from tests.compare import assert_same_rows, most_rows_in_a_step, rows_of, run_sql
 from tests.tables import frame, report, values, write_dataset
 
 
@@ -55,6 +57,26 @@ def test_destinations_are_far_better_than_the_commonest_of_the_origin(spark, tra
     assert accuracy > 0.25 + np.mean([commonest == filed for _, filed, commonest in truth if filed])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_MAX_BYTES, -1])
+def test_all_destinations_of_a_hub_are_ranked_without_a_row_per_pair(
+    spark, settings, monkeypatch, tmp_path, broadcast_bytes
+):
+    settings(MAX_BYTES_SETTING, str(broadcast_bytes))
+    settings("spark.sql.autoBroadcastJoinThreshold", str(broadcast_bytes))
+    settings("spark.sql.adaptive.enabled", "false")
+    stored = []
+    monkeypatch.setattr(destination, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+
+    # Each airline flies to two airports. Nothing else tells them apart, so ties go to the first code.
+    flown = [report(n, arr_iata=f"A{n:03}", airline_iata=f"L{n // 2}") for n in range(200)]
+    expected = {f"L{n}": f"A{2 * n:03}" for n in range(100)} | {"NEW": "A000", None: "A000"}
+    asked = [report(seq, 86400, airline_iata=airline) for seq, airline in enumerate(expected, len(flown))]
+    predicted = predict_destination(spark, write_dataset(tmp_path, flight_reports=flown + asked))
+
+    assert values(predicted, "seq", "predicted_iata") == list(enumerate(expected.values(), len(flown)))
+    assert max(map(most_rows_in_a_step, stored)) <= len(flown + asked)
+
+
 def test_the_forecast_beats_repeating_the_day_before(spark, training_dir):
     truth = known("last_day_departures", training_dir)
     forecast = forecast_airport_traffic(spark, training_dir).collect()
