@@ -32,6 +32,7 @@ class Rule:
     Matches are leftmost and do not overlap; those whose span is under ``min_length`` are dropped.
     So are weak ones that an earlier rule has found. A span takes part in links only if it holds a
     match of each pattern in ``needs``. ``pattern`` is ASCII and must suit both ``re`` and RE2.
+    With ``whole``, a span that has passed these tests is widened to its whole match.
     """
 
     kind: str
@@ -40,6 +41,7 @@ class Rule:
     min_length: int = 1
     weak: bool = True
     needs: tuple[str, ...] = ()
+    whole: bool = False
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -51,6 +53,7 @@ RULES = (
         rf"(?i:(password|passwd|secret|token|api_?key)){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
         min_length=12,
         weak=False,
+        whole=True,
     ),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]+", min_length=18, weak=False),
     Rule("hex", SECRET, r"[0-9a-f]{16,}", weak=False, needs=("[a-f]",)),
@@ -152,4 +155,6 @@ def _parts(text: str, rules: Sequence[tuple[int, Rule]]) -> Iterator[tuple]:
             if end - start < rule.min_length or rule.weak and (not links or (start, end) in reported):
                 continue
             reported.add((start, end))
+            if rule.whole:
+                start, end = match.span()
             yield start, number, end, bisect.bisect(scope_ends, start), links

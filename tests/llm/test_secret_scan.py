@@ -19,7 +19,7 @@ STRONG = [
 
 def strong_findings(text):
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, least) in enumerate(STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -42,6 +42,18 @@ def test_strong_findings_equal_a_plain_search(spark, sample_dir, tmp_path):
     assert in_order((*row[:4], spans) for row, spans in zip(found, strong)) == in_order(expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_the_length(spark, tmp_path):
+    cases = {
+        "token=made-up-word": "assign:0:18",
+        "token=made-up-one": "",
+        "😀 'API_KEY' : '0123456789abcdef'": "assign:3:31,hex:15:31",
+        f"secret={ACCESS_ID}": "assign:0:27,access:7:27",
+    }
+    found = secret_spans(spark, write_corpus(tmp_path, documents=enumerate(cases))).orderBy("doc_id").collect()
+    expected = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()]
+    assert [(row.spans, row.base_sha256) for row in found] == expected
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     cases = {
         f"😀 {ACCESS_ID}\n{KEY}": [("access", ACCESS_ID), ("key", KEY)],
@@ -55,7 +67,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         "pwd=t0p! pwd=other": [],
         "192.0.2.1 ordered 1234567890123456": [("hex", "1234567890123456")],
         "see db://ann:pw@db.test/x": [("url", "db://ann:pw@db.test/x"), ("url_user", "ann"), ("url_password", "pw")],
-        "login: ann, password: 'long-enough-value'": [("user", "ann"), ("assign", "long-enough-value")],
+        "login: ann, password: 'long-enough-value'": [("user", "ann"), ("assign", "password: 'long-enough-value")],
     }
     texts = list(cases)
     for doc_id, spans in scan_secrets(frame(spark, enumerate(texts))).collect():
